@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
@@ -19,37 +19,35 @@ from scorelake import schema as S
 PROFILE_AXES = ("mathematics", "literature", "foreign_language")
 
 
-def _nearest(centres: list[tuple[float, ...]], axes) -> F.Column:
-    """Cluster number (1-based) of the nearest centre; ties go to the lower number."""
-    dists = [
-        sum((F.col(a) - F.lit(float(c[i]))) * (F.col(a) - F.lit(float(c[i]))) for i, a in enumerate(axes))
-        for c in centres
-    ]
-    best = F.lit(1)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j + 1)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best
-
-
-def _assign(centres_by_group: dict, group_col: str, axes) -> F.Column:
+def _centre_array(centres_by_group: dict, group_col: str, axes) -> F.Column:
+    """Each row's group centres as an array of structs. The centres fold into array literals,
+    which generated code receives as references, so every round runs the same compiled code."""
     expr = None
     for g, centres in centres_by_group.items():
-        expr = (F.when(F.col(group_col) == g, _nearest(centres, axes)) if expr is None
-                else expr.when(F.col(group_col) == g, _nearest(centres, axes)))
+        arr = F.array(*[F.struct(*[F.lit(float(v)).alias(a) for v, a in zip(c, axes)]) for c in centres])
+        expr = F.when(F.col(group_col) == g, arr) if expr is None else expr.when(F.col(group_col) == g, arr)
     return expr
 
 
+def _with_nearest(df: DataFrame, centres: F.Column, k: int, axes, name: str) -> DataFrame:
+    """Add ``name``: the 1-based number of the nearest of ``k`` centres, ties to the lower number.
+    Distances are materialised as columns first, so the expression stays linear in ``k``."""
+    c = df.withColumn("_cs", centres)
+    for j in range(k):
+        cj = F.col("_cs")[j]
+        c = c.withColumn(f"_d{j}", sum((F.col(a) - cj.getField(a)) * (F.col(a) - cj.getField(a)) for a in axes))
+    best = F.least(*[F.col(f"_d{j}") for j in range(k)])
+    pick = None
+    for j in range(k):
+        pick = F.when(F.col(f"_d{j}") == best, F.lit(j + 1)) if pick is None else pick.when(F.col(f"_d{j}") == best, F.lit(j + 1))
+    return c.withColumn(name, pick).drop("_cs", *[f"_d{j}" for j in range(k)])
+
+
 def initial_centres(points: DataFrame, group_col: str, axes, k: int) -> dict:
     """Per group, the points of the ``k`` smallest ids having pairwise distinct points: the first
     id of each distinct point, the ``k`` smallest of those."""
-    from pyspark.sql import Window
-
-    firsts = points.groupBy(group_col, *axes).agg(F.min("id").alias("_first"))
     w = Window.partitionBy(group_col).orderBy("_first")
-    top = firsts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).orderBy(group_col, "_r")
+    top = points.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).orderBy(group_col, "_r")
     out: dict = {}
     for row in top.collect():
         out.setdefault(row[group_col], []).append(tuple(float(row[a]) for a in axes))
@@ -60,24 +58,37 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
                     axes=PROFILE_AXES) -> DataFrame:
     """Lloyd's k-means per ``group_col`` over candidates having every axis score.
 
+    Candidates with the same point always join the same cluster, so the rounds run over the
+    distinct points weighted by their number of candidates: exactly the same clustering, on a
+    table bounded by the score grid rather than by the number of candidates. Each round is one
+    aggregation that also counts the candidates whose cluster changed since the previous round.
+
     Returns one row per group and cluster: ``cluster`` (numbered by initial centre, smallest id
     first), the centre coordinates ``centre_<axis>`` and ``size``.
     """
     spark = clean.sparkSession
-    points = clean.where(F.greatest(*[F.col(a).isNull() for a in axes]) == F.lit(False)).select(
-        group_col, "id", *axes
+    has_all = F.greatest(*[F.col(a).isNull() for a in axes]) == F.lit(False)
+    points = (
+        clean.where(has_all)
+        .groupBy(group_col, *axes)
+        .agg(F.count(F.lit(1)).alias("_w"), F.min("id").alias("_first"))
+        .persist()
     )
-    points = points.persist()
     centres = initial_centres(points, group_col, axes, k)
-    previous = None
+    kk = min((len(cs) for cs in centres.values()), default=k)
+    previous: dict | None = None
     sizes: dict = {}
     for _ in range(max_rounds):
-        current = _assign(centres, group_col, axes)
-        changed = F.lit(0) if previous is None else (current != previous).cast("int")
-        stats = points.groupBy(group_col, current.alias("_cluster")).agg(
-            F.count(F.lit(1)).alias("_size"),
-            F.sum(changed).alias("_changed"),
-            *[F.sum(F.col(a).cast("decimal(20,6)")).alias(f"_sum_{a}") for a in axes],
+        assigned = _with_nearest(points, _centre_array(centres, group_col, axes), kk, axes, "_cluster")
+        if previous is None:
+            assigned = assigned.withColumn("_changed", F.lit(0))
+        else:
+            assigned = _with_nearest(assigned, _centre_array(previous, group_col, axes), kk, axes, "_prev")
+            assigned = assigned.withColumn("_changed", (F.col("_cluster") != F.col("_prev")).cast("int") * F.col("_w"))
+        stats = assigned.groupBy(group_col, "_cluster").agg(
+            F.sum("_w").alias("_size"),
+            F.sum("_changed").alias("_changed"),
+            *[F.sum(F.col(a).cast("decimal(20,6)") * F.col("_w")).alias(f"_sum_{a}") for a in axes],
         ).collect()
         moved = sum(r["_changed"] for r in stats)
         sizes = {(r[group_col], r["_cluster"]): r["_size"] for r in stats}
@@ -86,8 +97,7 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
         new = {g: list(cs) for g, cs in centres.items()}
         for r in stats:
             new[r[group_col]][r["_cluster"] - 1] = tuple(float(r[f"_sum_{a}"] / r["_size"]) for a in axes)
-        previous = current
-        centres = new
+        previous, centres = centres, new
     points.unpersist()
     rows = [
         (g, j + 1, *c, int(sizes.get((g, j + 1), 0)))
@@ -175,8 +185,6 @@ def track_classifier(clean: DataFrame, features=("mathematics", "literature", "f
             vector_to_array("probability")[1].alias("probability"),
         )
         out = scored if out is None else out.unionByName(scored)
-    from pyspark.sql import Window
-
     acc = F.avg((F.col("actual") == F.col("predicted")).cast("double")).over(Window.partitionBy("year"))
     return out.withColumn("accuracy", acc)
 

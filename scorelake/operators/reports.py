@@ -265,30 +265,36 @@ def outlier_scores(long: DataFrame, threshold: float = 3.0) -> DataFrame:
 
 
 def subject_correlations(clean: DataFrame) -> DataFrame:
-    """Pearson correlation of every pair of subjects per year over candidates who sat both, in a
-    single aggregation pass (36 pairs)."""
+    """Pearson correlation of every pair of subjects per year, over candidates who sat both.
+
+    Each candidate contributes one row per pair of subjects it sat (an explode, no join), and one
+    grouped aggregation over (year, pair) gives counts and correlations, partially aggregated
+    before the shuffle. NULL when fewer than 2 pairs or a score has no variance.
+    """
     names = sorted(S.SUBJECTS)
     pairs = [(a, b) for i, a in enumerate(names) for b in names[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [
-            F.count_if(both).alias(f"_n{i}"),
-            F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"_c{i}"),
-            F.var_pop(F.when(both, F.col(a))).alias(f"_va{i}"),
-            F.var_pop(F.when(both, F.col(b))).alias(f"_vb{i}"),
-        ]
-    g = clean.groupBy("year").agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(a).alias("subject_a"), F.lit(b).alias("subject_b"), F.col(f"_n{i}").alias("pairs"),
-            F.when(
-                (F.col(f"_n{i}") >= 2) & (F.col(f"_va{i}") > 0) & (F.col(f"_vb{i}") > 0), F.col(f"_c{i}")
-            ).alias("correlation"),
-        )
-        for i, (a, b) in enumerate(pairs)
-    ]
-    return g.select("year", F.inline(F.array(*rows)))
+    items = F.array(*[
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(a).alias("subject_a"), F.lit(b).alias("subject_b"),
+                        F.col(a).alias("x"), F.col(b).alias("y")))
+        for a, b in pairs
+    ])
+    long_pairs = clean.select("year", F.explode(F.filter(items, lambda p: p.isNotNull())).alias("p")).select(
+        "year", "p.*"
+    )
+    g = long_pairs.groupBy("year", "subject_a", "subject_b").agg(
+        F.count(F.lit(1)).alias("pairs"), F.corr("x", "y").alias("_c"),
+        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"),
+    )
+    ok = (F.col("pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    observed = g.select("year", "subject_a", "subject_b", "pairs", F.when(ok, F.col("_c")).alias("correlation"))
+    # Pairs nobody sat still get a row (pairs = 0), one per year present.
+    every = clean.select("year").distinct().select(
+        "year", F.inline(F.array(*[F.struct(F.lit(a).alias("subject_a"), F.lit(b).alias("subject_b")) for a, b in pairs]))
+    )
+    return every.join(observed, ["year", "subject_a", "subject_b"], "left").select(
+        "year", "subject_a", "subject_b", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"), "correlation"
+    )
 
 
 def identical_score_profiles(clean: DataFrame, min_scores: int = 6) -> DataFrame:

@@ -319,3 +319,48 @@ def refresh_scores_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
         dataset_path(spark, data_dir, "crawl", "feed_2023"), dataset_path(spark, data_dir, "crawl", "scores_2023"),
     )
     return _read_sorted(spark, dataset_path(spark, data_dir, "crawl", "scores_2023"))
+
+
+# ---- Refresh, reconciliation and merge --------------------------------------------------------
+
+
+def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the two score tables and the board table only when all three inputs are present."""
+    from scorelake.config import table_path
+    from scorelake.plans import refresh
+
+    inputs_ = {
+        "scores_2022": table_path(data_dir, "score_feed_2022"),
+        "scores_2023": table_path(data_dir, "score_feed_2023"),
+        "boards": table_path(data_dir, "exam_boards"),
+    }
+    targets = {name: dataset_path(spark, data_dir, "gated", name) for name in inputs_}
+    return refresh.gated_refresh(spark, inputs_, targets)
+
+
+def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score rows yielded by the stored lookups of both years, with ``year``."""
+    h = refresh_scores_from_html(spark, data_dir)
+    a = refresh_scores_from_api(spark, data_dir)
+    return h.select(F.lit(2022).alias("year"), *S.SCORE_COLUMNS).unionByName(
+        a.select(F.lit(2023).alias("year"), *S.SCORE_COLUMNS)
+    )
+
+
+def feed_crawl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's feed against what that year's stored lookups yield, candidate by candidate."""
+    from scorelake.plans import refresh
+
+    return refresh.feed_crawl_reconciliation(inputs.clean(spark, data_dir), _crawl_scores(spark, data_dir))
+
+
+def merge_recrawl_into_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the crawl results into the published clean score table."""
+    from scorelake.plans import refresh
+
+    table = dataset_path(spark, data_dir, "merged_scores")
+    clean_scores(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(table)
+    return refresh.merge_recrawl(
+        spark, table, _crawl_scores(spark, data_dir), inputs.boards(spark, data_dir),
+        dataset_path(spark, data_dir, "_staging", "merged_scores"),
+    )
