@@ -279,3 +279,111 @@ def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: i
         pick.getField("fetched_at").alias("fetched_at"),
         pick.getField("body").alias("body"),
     )
+
+
+def crawl_sessions(log: DataFrame, gap_minutes: float = 15, block_minutes: int = 60) -> DataFrame:
+    """Split each source's fetches, in time order, into sessions: a new session starts where the
+    time since the previous row exceeds the gap.
+
+    The previous row's time is found per time block of ``block_minutes`` (its own window
+    partition) and, for a block's first row, from a small table of per-block latest times, so a
+    long busy crawl never sits in one task. Returns per session its first and last fetch, rows
+    (repeats counted) and distinct candidate numbers.
+    """
+    gap_us = int(gap_minutes * 60 * 1_000_000)
+    block_us = block_minutes * 60 * 1_000_000
+    rows = log.select("source", "candidate_no", "fetched_at", F.unix_micros("fetched_at").alias("_t")).where(
+        F.col("_t").isNotNull()
+    ).withColumn("_block", F.floor(F.col("_t") / block_us))
+    in_block = Window.partitionBy("source", "_block").orderBy("_t")
+    rows = rows.withColumn("_prev", F.lag("_t").over(in_block))
+    last_in_block = rows.groupBy("source", "_block").agg(F.max("_t").alias("_last"))
+    before = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_block.select("source", "_block", F.max("_last").over(before).alias("_carry"))
+    rows = rows.join(carry, ["source", "_block"]).withColumn("_prev", F.coalesce("_prev", "_carry"))
+    rows = rows.withColumn("_starts", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us))
+    running = Window.partitionBy("source", "_block").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_lstart", F.max(F.when(F.col("_starts"), F.col("_t"))).over(running))
+    starts = rows.groupBy("source", "_block").agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_bstart"))
+    start_carry = starts.select("source", "_block", F.max("_bstart").over(before).alias("_cstart"))
+    rows = rows.join(start_carry, ["source", "_block"]).withColumn("_session", F.coalesce("_lstart", "_cstart"))
+    return rows.groupBy("source", "_session").agg(
+        F.min("fetched_at").alias("session_start"),
+        F.max("fetched_at").alias("session_end"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("candidate_no").alias("candidates"),
+    ).drop("_session")
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """Start of the ``seconds``-long UTC period holding the timestamp (independent of the session
+    time zone)."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    step = seconds * 1_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(t) / step) * step)
+
+
+def throughput_windows(log: DataFrame, minutes: int = 10) -> DataFrame:
+    """Rows per ``minutes``-long UTC window of fetch time and outcome class, per source."""
+    start = utc_floor("fetched_at", minutes * 60)
+    return log.where(F.col("fetched_at").isNotNull()).groupBy("source", start.alias("window_start")).agg(
+        *window_counts()
+    ).withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {minutes} MINUTES")).select(
+        "source", "window_start", "window_end", "found", "not_found", "server_errors", "timeouts", "rows"
+    )
+
+
+def window_counts() -> list[Column]:
+    return [
+        F.count_if(is_found()).alias("found"),
+        F.count_if(F.col("status") == 404).alias("not_found"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.count_if(F.col("status").isNull()).alias("timeouts"),
+        F.count(F.lit(1)).alias("rows"),
+    ]
+
+
+def first_found(log: DataFrame) -> DataFrame:
+    """Per source and candidate number, the earliest 2xx fetch time."""
+    return log.where(is_found() & F.col("candidate_no").isNotNull()).groupBy("source", "candidate_no").agg(
+        F.min("fetched_at").alias("first_found")
+    )
+
+
+def board_progress(first: DataFrame) -> DataFrame:
+    """New candidates found per source, board and UTC hour, from per-candidate first finds."""
+    return first.groupBy(
+        "source", board_of("candidate_no").alias("board_id"), utc_floor("first_found", 3600).alias("hour_start")
+    ).agg(F.count(F.lit(1)).alias("new_found"))
+
+
+def completion_state_aggs() -> list[Column]:
+    """Per-candidate state for completion events: outcome flags and the earliest 404 time."""
+    return [*outcome_aggs(), F.min(F.when(F.col("status") == 404, F.col("fetched_at"))).alias("first_miss_at")]
+
+
+def board_completion_events(state: DataFrame, max_misses: int = MAX_MISSES) -> DataFrame:
+    """Per source and board whose range ended: the ending ordinal, the last kept hit and when the
+    ending run of misses was complete (the latest first-404 time among its misses).
+
+    ``state`` holds one row per source and candidate number with ``_any_hit``, ``_any_miss`` and
+    ``first_miss_at`` (see :func:`completion_state_aggs`).
+    """
+    o = state.select(
+        "source", "candidate_no", board_of("candidate_no").alias("board_id"),
+        ordinal_of("candidate_no").alias("ordinal"), outcome_from_aggs().alias("outcome"), "first_miss_at",
+    )
+    r = annotate_runs(o, max_misses=max_misses).where(F.col("end_ordinal").isNotNull())
+    last_hit = r.groupBy("source", "board_id").agg(
+        F.max(F.when((F.col("outcome") == "hit") & F.col("kept"), F.col("ordinal"))).alias("last_kept_hit"),
+        F.min("end_ordinal").alias("end_ordinal"),
+    )
+    in_run = (
+        (F.col("outcome") == "miss")
+        & (F.col("ordinal") > F.coalesce("last_kept_hit", F.lit(0)))
+        & (F.col("ordinal") <= F.col("end_ordinal"))
+    )
+    ended = r.drop("end_ordinal").join(last_hit, ["source", "board_id"]).where(in_run).groupBy(
+        "source", "board_id", "end_ordinal", "last_kept_hit"
+    ).agg(F.max("first_miss_at").alias("ended_at"))
+    return ended.select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")

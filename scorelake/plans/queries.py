@@ -364,3 +364,85 @@ def merge_recrawl_into_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, table, _crawl_scores(spark, data_dir), inputs.boards(spark, data_dir),
         dataset_path(spark, data_dir, "_staging", "merged_scores"),
     )
+
+
+# ---- Incremental (streaming) jobs ------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Output table and streaming checkpoint of an incremental job over ``data_dir``.
+
+    The checkpoint is named after the output table's location, so progress recorded for one
+    output never applies to another.
+    """
+    import hashlib
+
+    from scorelake.config import checkpoint_root
+
+    out = dataset_path(spark, data_dir, "streams", name)
+    digest = hashlib.sha1(out.encode("utf-8")).hexdigest()[:16]
+    return out, f"{checkpoint_root(spark)}/streams/v1/{name}-{digest}"
+
+
+def _log_paths(data_dir: str) -> tuple[str, str]:
+    from scorelake.config import table_path
+
+    return table_path(data_dir, "html_fetches"), table_path(data_dir, "api_fetches")
+
+
+def stream_fetch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response archive (latest answered fetch per URL), kept current from both logs."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "fetch_archive")
+    return sj.stream_fetch_archive(spark, *_log_paths(data_dir), out, ckpt)
+
+
+def stream_html_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2022 score table kept current from the result-page log."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "html_scores")
+    return sj.stream_html_scores(spark, _log_paths(data_dir)[0], out, ckpt)
+
+
+def stream_clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean score table built incrementally from both feeds."""
+    from scorelake.config import table_path
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "clean_scores")
+    feeds = {y: table_path(data_dir, f"score_feed_{y}") for y in (2022, 2023)}
+    return sj.stream_clean_scores(spark, feeds, inputs.boards(spark, data_dir), out, out + "_quarantine", ckpt)
+
+
+def crawl_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches per ten-minute window and outcome class, per log, counted as they stream in."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "throughput_windows")
+    return sj.crawl_throughput_windows(spark, *_log_paths(data_dir), out, ckpt)
+
+
+def crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions of each log separated by quiet spells of more than 15 minutes."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "crawl_sessions")
+    return sj.crawl_sessions(spark, *_log_paths(data_dir), out, ckpt)
+
+
+def stream_board_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New candidates found per log, board and hour, as lookups stream in."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "board_progress")
+    return sj.stream_board_progress(spark, *_log_paths(data_dir), out, ckpt)
+
+
+def board_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and where each board's candidate range ended, per log, as lookups stream in."""
+    from scorelake.streaming import jobs as sj
+
+    out, ckpt = _stream_paths(spark, data_dir, "completion_events")
+    return sj.board_completion_events(spark, *_log_paths(data_dir), out, ckpt)
