@@ -178,21 +178,21 @@ def retry_queue(log: DataFrame) -> DataFrame:
     their latest attempt.
 
     The latest attempt is found with a hash aggregate over one packed number: the fetch time in
-    microseconds times 1,000 plus the status (0-999, with -1 for a timeout), so the maximum is the
+    microseconds times 1,024 plus the status plus one (0 for a timeout), so the maximum is the
     latest row and, among rows of that time, the largest status, a timeout counting lowest.
     """
     answered = is_found() | (F.col("status") == 404)
-    packed = F.unix_micros("fetched_at") * 1000 + F.coalesce(F.col("status"), F.lit(-1))
+    packed = F.unix_micros("fetched_at") * 1024 + F.coalesce(F.col("status") + 1, F.lit(0))
     g = log.where(F.col("candidate_no").isNotNull()).groupBy("source", "candidate_no").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(answered).alias("_answered"),
         F.max(packed).alias("_last"),
     )
-    last_status = F.pmod(F.col("_last"), F.lit(1000))
-    return g.where(~F.col("_answered")).select(
+    last_status = F.pmod(F.col("_last"), F.lit(1024)) - 1
+    return g.where(~F.coalesce("_answered", F.lit(False))).select(
         "source", "candidate_no", "attempts",
-        F.when(last_status != 999, last_status).cast("int").alias("last_status"),
-        F.timestamp_micros(F.floor(F.col("_last") / 1000)).alias("last_fetched_at"),
+        F.when(last_status >= 0, last_status).cast("int").alias("last_status"),
+        F.timestamp_micros(F.floor(F.col("_last") / 1024)).alias("last_fetched_at"),
     )
 
 
