@@ -87,7 +87,8 @@ def lookup_outcomes(log: DataFrame, keys=("source",), extra_aggs: list[Column] |
     )
 
 
-def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses: int = MAX_MISSES) -> DataFrame:
+def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses: int = MAX_MISSES,
+                  block: int = BLOCK) -> DataFrame:
     """Add the stopping rule to per-candidate outcomes.
 
     Adds ``miss_run`` (misses since the latest hit at or before the ordinal; errors neither add nor
@@ -101,7 +102,7 @@ def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses:
     """
     keys = list(keys)
     rows = outcomes.where(F.col("board_id").isNotNull() & F.col("ordinal").isNotNull()).withColumn(
-        "_block", F.floor(F.col("ordinal") / BLOCK)
+        "_block", F.floor(F.col("ordinal") / block)
     )
     hit = F.col("outcome") == "hit"
     miss = F.col("outcome") == "miss"
