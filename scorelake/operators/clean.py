@@ -16,7 +16,8 @@ from scorelake.operators.conform import is_json_object
 
 YEARS = (2022, 2023)
 
-_SCORE_STRUCT = F.struct(*[F.col(s) for s in S.SUBJECTS])
+def _score_struct() -> F.Column:
+    return F.struct(*[F.col(s) for s in S.SUBJECTS])
 
 
 def union_years(tables_by_year: dict[int, DataFrame]) -> DataFrame:
@@ -99,7 +100,7 @@ def duplicate_candidates(stacked: DataFrame) -> DataFrame:
     return (
         stacked.where(F.col("id").isNotNull())
         .groupBy("year", "id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(_SCORE_STRUCT).alias("versions"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(_score_struct()).alias("versions"))
         .where(F.col("copies") > 1)
     )
 

@@ -303,7 +303,8 @@ def crawl_sessions(log: DataFrame, gap_minutes: float = 15, block_minutes: int =
     carry = last_in_block.select("source", "_block", F.max("_last").over(before).alias("_carry"))
     rows = rows.join(carry, ["source", "_block"]).withColumn("_prev", F.coalesce("_prev", "_carry"))
     rows = rows.withColumn("_starts", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us))
-    running = Window.partitionBy("source", "_block").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in rows of equal time, so repeats of a fetch always share its session.
+    running = Window.partitionBy("source", "_block").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_lstart", F.max(F.when(F.col("_starts"), F.col("_t"))).over(running))
     starts = rows.groupBy("source", "_block").agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_bstart"))
     start_carry = starts.select("source", "_block", F.max("_bstart").over(before).alias("_cstart"))

@@ -62,7 +62,7 @@ class _TableRows(HTMLParser):
 
 
 def strip_blank(s: str) -> str:
-    return re.sub(r"^[\s ]+|[\s ]+$", "", s)
+    return re.sub(r"^[\s\u00a0]+|[\s\u00a0]+$", "", s)
 
 
 def parse_page(body: str | None):
