@@ -22,8 +22,13 @@ from scorelake.streaming.common import read_mirror, read_stream, replace, run_un
 
 
 def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None,
-                max_files: int | None = None, with_body: bool = False) -> DataFrame:
-    """Both crawl logs as one stream with ``source`` and ``candidate_no``."""
+                max_files: int | None = None, with_body: bool = False, lateness: str | None = None) -> DataFrame:
+    """Both crawl logs as one stream with ``source`` and ``candidate_no``.
+
+    With ``lateness``, each log gets its own event-time watermark before the union: the logs
+    are separate timelines (different exam years), and Spark keeps the union's watermark at the
+    lower of the two, so one log never makes the other's rows late.
+    """
     cols = ["source", "candidate_no", "url", "status", "fetched_at"] + (["body"] if with_body else [])
     parts = []
     if html_path:
@@ -34,6 +39,8 @@ def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None
             .withColumn("source", F.lit("api"))
             .withColumn("candidate_no", candidate_from_url("url"))
         )
+    if lateness:
+        parts = [p.withWatermark("fetched_at", lateness) for p in parts]
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))
@@ -148,7 +155,7 @@ def crawl_throughput_windows(spark: SparkSession, html_path: str, api_path: str,
     Windows stay open for ``lateness`` after the latest fetch time seen, so late and re-fetched
     rows are still counted; each micro-batch upserts the windows it changed.
     """
-    log = _log_stream(spark, html_path, api_path, max_files).withWatermark("fetched_at", lateness)
+    log = _log_stream(spark, html_path, api_path, max_files, lateness=lateness)
     counts = log.groupBy("source", F.window("fetched_at", f"{minutes} minutes")).agg(*crawl.window_counts())
 
     def batch(changes: DataFrame, _batch_id: int) -> None:
