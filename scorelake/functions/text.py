@@ -117,13 +117,18 @@ def trim_blank(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), _EDGE_BLANKS, "")
 
 
+# A decimal number with optional white space (no-break space included) around it; group 1 is
+# the number.
+_PADDED_DECIMAL = "^[\\s\u00a0]*([+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+))[\\s\u00a0]*$"
+
+
 def decimal_or_null(text: Column | str) -> Column:
     """The number written in ``text`` after trimming white space, else NULL (never 0).
 
-    ``"8,5"``, ``""``, ``"NaN"`` and markup give NULL.
+    ``"8,5"``, ``""``, ``"NaN"`` and markup give NULL. One regular expression per value.
     """
-    t = trim_blank(text)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    number = F.regexp_extract(_col(text), _PADDED_DECIMAL, 1)
+    return F.nullif(number, F.lit("")).try_cast("double")
 
 
 def whole_number_or_null(text: Column | str) -> Column:

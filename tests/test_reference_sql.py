@@ -10,10 +10,10 @@ import pytest
 from scorelake.plans import queries
 from scorelake.plans.reference_sql import reference_sql
 from tests.compare import diff, duckdb_over
-from tests.conftest import DATA_ROOT, data_dir
+from tests.conftest import data_dir
 
 SQL = reference_sql()
-ODD = os.path.join(os.path.dirname(DATA_ROOT.rstrip("/")), "odd")
+ODD = data_dir("odd")
 
 
 def _check(spark, folder: str, name: str) -> None:
@@ -30,7 +30,7 @@ def test_matches_reference_sql(spark, name):
     _check(spark, data_dir("sf0.01"), name)
 
 
-@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-row table copy next to the test data")
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-row table copy in the test data folder")
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql_on_odd_rows(spark, name):
     _check(spark, ODD, name)
