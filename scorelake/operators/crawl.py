@@ -28,6 +28,12 @@ def is_found(status: Column | str = "status") -> Column:
     return s.between(200, 299)
 
 
+def filter_found(responses: DataFrame) -> DataFrame:
+    """Only answered lookups that found a candidate (2xx). The stopping rule needs the misses,
+    so apply this after :func:`annotate_runs`, before parsing."""
+    return responses.where(is_found())
+
+
 def html_log(fetches: DataFrame) -> DataFrame:
     """The 2022 log with ``source = 'html'``; the candidate number is ``candidate_no``."""
     return fetches.withColumn("source", F.lit("html"))
