@@ -55,3 +55,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """The Parquet file or folder holding raw table ``name`` inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and return it with its lineage cut.
+
+    Used where a DataFrame is joined back to its own summaries: the branches then read the
+    written rows instead of each re-running the scan, the shuffle and the windows before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
+from scorelake.config import materialize
 from scorelake.functions.api import candidate_from_url
 
 BLOCK = 1024
@@ -121,6 +122,8 @@ def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses:
         .withColumn("_lh", F.max(F.when(hit, F.col("ordinal"))).over(in_block))
         .withColumn("_prev_lh", F.max(F.when(hit, F.col("ordinal"))).over(in_block.rowsBetween(Window.unboundedPreceding, -1)))
     )
+    # One row per candidate number, joined back to its own block and board summaries below.
+    rows = materialize(rows)
     blocks = rows.groupBy(*keys, "_block").agg(
         F.max("_lm").alias("_m"), F.max("_lmh").alias("_mh"), F.max("_lh").alias("_h")
     )
@@ -303,7 +306,7 @@ def crawl_sessions(log: DataFrame, gap_minutes: float = 15, block_minutes: int =
         F.col("_t").isNotNull()
     ).withColumn("_block", F.floor(F.col("_t") / block_us))
     in_block = Window.partitionBy("source", "_block").orderBy("_t")
-    rows = rows.withColumn("_prev", F.lag("_t").over(in_block))
+    rows = materialize(rows.withColumn("_prev", F.lag("_t").over(in_block)))
     last_in_block = rows.groupBy("source", "_block").agg(F.max("_t").alias("_last"))
     before = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carry = last_in_block.select("source", "_block", F.max("_last").over(before).alias("_carry"))

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorelake import schema as S
 
 PROFILE_AXES = ("mathematics", "literature", "foreign_language")
 

@@ -10,7 +10,6 @@ partition.
 
 from __future__ import annotations
 
-import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -47,6 +46,3 @@ def stratified_sample(df: DataFrame, strata: list[str], fraction: float = 0.01,
     )
     return picked.where("_whole").select(*cols).unionByName(partial.select(*cols))
 
-
-def expected_size(n: int, fraction: float) -> int:
-    return math.ceil(n * fraction)

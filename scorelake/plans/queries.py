@@ -15,9 +15,7 @@ from scorelake import schema as S
 from scorelake.config import dataset_path
 from scorelake.operators import approx, blocks, clean, crawl, extract, models, reports, sampling
 from scorelake.operators.boards import clean_board_names as _clean_board_names
-from scorelake.operators.boards import etl_boards as _etl_boards
 from scorelake.operators.conform import etl_scores_localized as _etl_localized
-from scorelake.operators.conform import etl_scores_suffixed as _etl_suffixed
 from scorelake.plans import inputs, jobs
 from scorelake.sources import read_api_fetches, read_exam_boards, read_html_fetches, read_score_feed
 
