@@ -17,10 +17,11 @@ from scorelake import schema as S
 BUCKETS = 64
 
 
-def block_scores(clean: DataFrame) -> DataFrame:
-    """Per year and candidate: the five block totals, each NULL when one of its scores is NULL."""
+def block_scores(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per year and candidate: the five block totals, each NULL when one of its scores is NULL.
+    ``keep`` names further columns of ``clean`` to carry along (such as ``province``)."""
     totals = [(F.col(a) + F.col(b) + F.col(c)).alias(name) for name, (a, b, c) in S.BLOCKS.items()]
-    return clean.select("year", "id", "board_id", *totals)
+    return clean.select("year", "id", "board_id", *keep, *totals)
 
 
 def block_totals_long(blocks: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

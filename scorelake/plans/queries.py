@@ -181,8 +181,7 @@ def block_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _blocks_with_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = inputs.clean(spark, data_dir)
-    return blocks.block_scores(c).join(c.select("year", "id", "province"), ["year", "id"])
+    return blocks.block_scores(inputs.clean(spark, data_dir), keep=("province",))
 
 
 def block_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
