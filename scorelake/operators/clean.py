@@ -72,19 +72,29 @@ def clean_versions(stacked: DataFrame) -> DataFrame:
                     *[F.col(f"_lo_{s}").alias(s) for s in S.SUBJECTS])
 
 
+def clean_from_versions(versions: DataFrame, boards: DataFrame) -> DataFrame:
+    """The clean rows of :func:`clean_versions` output, with their province."""
+    rows = versions.where("agree").select("year", "id", "board_id", *S.SUBJECTS)
+    return with_province(rows, boards).select("year", "id", "board_id", "province", *S.SUBJECTS)
+
+
+def conflicts_from_versions(versions: DataFrame) -> DataFrame:
+    """The candidates of :func:`clean_versions` output whose copies disagree."""
+    return versions.where(~F.col("agree")).select("year", "id", "board_id", "copies")
+
+
 def clean_scores(stacked: DataFrame, boards: DataFrame) -> DataFrame:
     """One trustworthy row per year and candidate.
 
     Exact repeats collapse; a candidate whose copies hold different score tuples is dropped (see
     :func:`conflicting_ids`). The province comes from the board dimension, NULL when unlisted.
     """
-    rows = clean_versions(stacked).where("agree").select("year", "id", "board_id", *S.SUBJECTS)
-    return with_province(rows, boards).select("year", "id", "board_id", "province", *S.SUBJECTS)
+    return clean_from_versions(clean_versions(stacked), boards)
 
 
 def conflicting_ids(stacked: DataFrame) -> DataFrame:
     """The quarantine of :func:`clean_scores`: candidates whose copies disagree, with their copies."""
-    return clean_versions(stacked).where(~F.col("agree")).select("year", "id", "board_id", "copies")
+    return conflicts_from_versions(clean_versions(stacked))
 
 
 def scores_long(clean: DataFrame) -> DataFrame:

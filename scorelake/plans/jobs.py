@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorelake import schema as S
 from scorelake.operators.boards import etl_boards
-from scorelake.operators.clean import clean_scores, conflicting_ids, validate_feed
+from scorelake.config import materialize
+from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, validate_feed
 from scorelake.operators.conform import etl_scores_localized, etl_scores_suffixed
 from scorelake.operators.extract import extract_api_scores, extract_html_scores, localized_feed, suffixed_feed
 from scorelake.sources import publish_partitions, publish_table
@@ -49,9 +50,11 @@ def refresh_scores_from_api(spark: SparkSession, fetches: DataFrame, feed_target
 def publish_clean_scores(spark: SparkSession, stacked: DataFrame, boards: DataFrame, target: str,
                          quarantine: str) -> DataFrame:
     """Write the clean score table partitioned by year (each year's partition replaced) and the
-    conflicting ids to a quarantine table."""
-    publish_partitions(clean_scores(stacked, boards), target, ["year"])
-    publish_partitions(conflicting_ids(stacked), quarantine, ["year"])
+    conflicting ids to a quarantine table. The per-candidate versions are computed once and
+    both tables are written from them."""
+    versions = materialize(clean_versions(stacked))
+    publish_partitions(clean_from_versions(versions, boards), target, ["year"])
+    publish_partitions(conflicts_from_versions(versions), quarantine, ["year"])
     return spark.read.parquet(target)
 
 
@@ -63,10 +66,7 @@ def validate_and_quarantine(spark: SparkSession, feeds: dict[int, DataFrame], bo
     for year, raw in sorted(feeds.items()):
         v = validate_feed(raw, year, boards)
         checked = v if checked is None else checked.unionByName(v)
-    checked = checked.persist()
-    try:
-        publish_partitions(checked.where(F.col("reason").isNotNull()), quarantine, ["year"])
-        publish_partitions(checked.where(F.col("reason").isNull()).select("year", "record"), passed, ["year"])
-    finally:
-        checked.unpersist()
+    checked = materialize(checked)
+    publish_partitions(checked.where(F.col("reason").isNotNull()), quarantine, ["year"])
+    publish_partitions(checked.where(F.col("reason").isNull()).select("year", "record"), passed, ["year"])
     return spark.read.parquet(quarantine).select("year", "record", "reason")
