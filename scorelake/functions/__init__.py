@@ -1,7 +1,8 @@
-"""Column expressions. Every function returns a Column built from Spark built-ins."""
+"""Column expressions built from Spark built-ins (and one helper that converts DataFrame columns)."""
 
 from scorelake.functions.text import (
-    board_of_id,
+    board_id_of,
+    coerce_numbers,
     decimal_or_null,
     fold_accents,
     int_or_null,
@@ -14,7 +15,8 @@ from scorelake.functions.text import (
 )
 
 __all__ = [
-    "board_of_id",
+    "board_id_of",
+    "coerce_numbers",
     "decimal_or_null",
     "fold_accents",
     "int_or_null",

@@ -8,22 +8,35 @@ from pyspark.sql import functions as F
 from scorelake import schema as S
 from scorelake.functions.text import decimal_or_null, whole_number_or_null
 
-# The envelope of a lookup response, with the score object read as text values: a string keeps
-# its text without quotes, any other value becomes its JSON text (6.0 stays "6.0").
-ENVELOPE = "struct<data: struct<scores: map<string, string>>>"
+# The score object of a lookup response is read as text values: a string keeps its text without
+# quotes, any other value becomes its JSON text (6.0 stays "6.0").
 
 # Keys left out of the score map besides null and empty values.
 DROPPED_KEYS = ("subject_group_score",)
 
 
-def score_object(body: Column | str) -> Column:
-    """The ``data.scores`` object as ``map<string,string>``; NULL when the body is not valid JSON
-    or holds no object there."""
+def _envelope(path: str) -> str:
+    schema = "map<string, string>"
+    for part in reversed(path.split(".")):
+        schema = f"struct<`{part}`: {schema}>"
+    return schema
+
+
+def score_object(body: Column | str, path: str = "data.scores") -> Column:
+    """The object at ``path`` as ``map<string,string>``; NULL when the body is not valid JSON or
+    holds no object there."""
     b = F.col(body) if isinstance(body, str) else body
-    m = F.from_json(b, ENVELOPE).getField("data").getField("scores")
+    m = F.from_json(b, _envelope(path))
+    for part in path.split("."):
+        m = m.getField(part)
     return F.when(F.try_parse_json(b).isNotNull(), m)
 
 
+def json_envelope(df, body: str = "body", path: str = "data.scores", name: str = "fields"):
+    """``df`` with column ``name``: the score object unwrapped from each API answer."""
+    return df.withColumn(name, score_object(body, path))
+
+
 def prune_fields(fields: Column, drop=DROPPED_KEYS) -> Column:
     """Remove entries whose value is null or the empty string, and the ``drop`` keys. Zero,
     white-space-only strings and unknown keys stay."""

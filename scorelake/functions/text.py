@@ -142,7 +142,7 @@ def int_or_null(text: Column | str) -> Column:
     return F.trim(_col(text)).try_cast("int")
 
 
-def board_of_id(id_col: Column | str, ordinal_digits: int = ORDINAL_DIGITS) -> Column:
+def board_id_of(id_col: Column | str, ordinal_digits: int = ORDINAL_DIGITS) -> Column:
     """The board of a candidate id: the id divided by 10^6 and rounded down, as INT.
 
     NULL when the id is NULL or the result is 0 (an id of six digits or fewer).
@@ -150,3 +150,18 @@ def board_of_id(id_col: Column | str, ordinal_digits: int = ORDINAL_DIGITS) -> C
     c = _col(id_col)
     board = F.floor(c / F.lit(10**ordinal_digits)).try_cast("int")
     return F.when(board != 0, board)
+
+
+def coerce_numbers(df, types: dict[str, str]):
+    """Convert text columns to numbers without ever raising: ``"int"``/``"bigint"`` columns must be
+    whole numbers (surrounding spaces allowed), ``"double"`` columns decimal numbers (white space
+    allowed); anything else becomes NULL, never 0."""
+    out = {}
+    for name, kind in types.items():
+        if kind in ("int", "bigint"):
+            out[name] = F.trim(F.col(name)).try_cast(kind)
+        elif kind == "double":
+            out[name] = decimal_or_null(name)
+        else:
+            raise ValueError(f"unsupported type {kind!r}")
+    return df.withColumns(out)

@@ -20,14 +20,17 @@ def conform_boards(raw: DataFrame) -> DataFrame:
     return raw.select(F.col(f"`{code}`").alias("board_code"), F.col(f"`{name}`").alias("board_name"))
 
 
-def etl_boards(raw: DataFrame) -> DataFrame:
-    """The published board table, built as the original job builds it.
+def etl_boards(raw: DataFrame, clean: bool = False) -> DataFrame:
+    """The published board table, built as the original job builds it (with ``clean=True``,
+    the tidy one-row-per-board dimension of :func:`clean_board_names` instead).
 
     One row per input row, repeats kept. ``board_id`` is the code trimmed of spaces as INT (NULL
     when it is not an integer). ``province`` is the name with Vietnamese letters folded to ASCII
     and the first seven characters cut, so ``"Sở GDĐT Hà Nội"`` gives ``" Ha Noi"`` with a leading
     space. Names are not normalised, so decomposed spellings fold differently.
     """
+    if clean:
+        return clean_board_names(raw)
     b = conform_boards(raw)
     return b.select(
         int_or_null("board_code").alias("board_id"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
-from scorelake.functions import board_of_id, decimal_or_null, whole_number_or_null
+from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_null
 from scorelake.operators.conform import is_json_object
 
 YEARS = (2022, 2023)
@@ -163,7 +163,7 @@ def validate_feed(raw: DataFrame, year: int, boards: DataFrame) -> DataFrame:
     scores = F.struct(*[n.alias(s) for n, s in zip(numbers, S.SUBJECTS)])
     parsed = parsed.select(
         "year", "record", "is_object", "id", bad_score.alias("bad_score"), scores.alias("scores"),
-        board_of_id("id").alias("board_id"),
+        board_id_of("id").alias("board_id"),
     )
     known = boards.select("board_id", F.lit(True).alias("known"))
     parsed = parsed.join(known, "board_id", "left")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
-from scorelake.functions import board_of_id, decimal_or_null, whole_number_or_null
+from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_null
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -42,7 +42,7 @@ def _conform(raw: DataFrame, record_schema, keys: list[str]) -> DataFrame:
     return p.select(
         ident.alias("id"),
         *[decimal_or_null(f"_v{i}").alias(s) for i, s in enumerate(S.SUBJECTS)],
-        board_of_id(ident).alias("board_id"),
+        board_id_of(ident).alias("board_id"),
     )
 
 

@@ -243,6 +243,20 @@ def allowed_host_fetches(log: DataFrame, hosts: dict[str, str]) -> DataFrame:
     return log.where(cond).select("source", "url", "status", "fetched_at")
 
 
+def request_urls(grid: DataFrame, template: str, allowed_hosts: tuple[str, ...] | None = None) -> DataFrame:
+    """Put each candidate number into a URL (``template`` holds ``{candidate_no}``, in the path or
+    in the query string) and, with ``allowed_hosts``, keep only URLs on those hosts or their
+    subdomains."""
+    prefix, _, suffix = template.partition("{candidate_no}")
+    out = grid.withColumn("url", F.concat(F.lit(prefix), F.col("candidate_no"), F.lit(suffix)))
+    if allowed_hosts:
+        keep = F.lit(False)
+        for host in allowed_hosts:
+            keep = keep | host_allowed("url", host)
+        out = out.where(keep)
+    return out
+
+
 def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000, chunk: int = 10_000) -> DataFrame:
     """Every board and ordinal from 1 to ``max_ordinal``, with the zero-padded candidate number
     and the request URL (``url_template`` with ``{candidate_no}`` in it).
@@ -253,7 +267,6 @@ def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000
     if not 1 <= max_ordinal <= S.MAX_ORDINAL:
         raise ValueError(f"max_ordinal must be between 1 and {S.MAX_ORDINAL}")
     n_chunks = (max_ordinal + chunk - 1) // chunk
-    prefix, _, suffix = url_template.partition("{candidate_no}")
     chunks = boards.select("board_id").where(F.col("board_id").isNotNull()).distinct().select(
         "board_id", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk")
     )
@@ -263,10 +276,10 @@ def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000
     hi = F.least(lo + chunk - 1, F.lit(max_ordinal))
     grid = chunks.select("board_id", F.explode(F.sequence(lo, hi)).alias("ordinal"))
     candidate_no = F.format_string("%02d%06d", F.col("board_id"), F.col("ordinal"))
-    return grid.select(
-        F.col("board_id").cast("int"), F.col("ordinal").cast("int"), candidate_no.alias("candidate_no"),
-        F.concat(F.lit(prefix), candidate_no, F.lit(suffix)).alias("url"),
+    numbered = grid.select(
+        F.col("board_id").cast("int"), F.col("ordinal").cast("int"), candidate_no.alias("candidate_no")
     )
+    return request_urls(numbered, url_template)
 
 
 def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: int | None = 404) -> DataFrame:

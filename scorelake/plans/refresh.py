@@ -8,7 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from scorelake import schema as S
 from scorelake.config import ensure_checkpoint_dir
-from scorelake.functions import board_of_id
+from scorelake.functions import board_id_of
 from scorelake.operators.boards import etl_boards
 from scorelake.operators.clean import with_province
 from scorelake.operators.conform import etl_scores_localized, etl_scores_suffixed
@@ -94,7 +94,7 @@ def merge_updates(existing: DataFrame, crawl: DataFrame, boards: DataFrame) -> D
     u = updates.select("year", "id", *[F.col(s).alias(f"u_{s}") for s in S.SUBJECTS], F.lit(True).alias("_u"))
     j = cur.join(u, ["year", "id"], "full")
     merged = j.select(
-        "year", "id", board_of_id("id").alias("board_id"),
+        "year", "id", board_id_of("id").alias("board_id"),
         *[F.when(F.col("_u"), F.col(f"u_{s}")).otherwise(F.col(s)).alias(s) for s in S.SUBJECTS],
         F.when(F.col("_u"), F.lit("crawl")).otherwise(F.col("origin")).alias("origin"),
     )

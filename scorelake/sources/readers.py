@@ -37,23 +37,31 @@ def _normalise_header(name: str) -> str:
     return re.sub(r"[\s\u00a0\ufeff]+", " ", name).strip()
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headered UTF-8 CSV with every column as text.
+def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a headered UTF-8 CSV, every column as text unless ``schema`` is given.
 
     Header names are normalised (byte-order mark dropped, runs of white space including no-break
     space turned into one space) so that a retyped column name resolves.
     """
-    df = spark.read.options(header=True, inferSchema=False, encoding="UTF-8").csv(path)
+    reader = spark.read.options(header=True, inferSchema=False, encoding="UTF-8")
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
     return df.toDF(*[_normalise_header(c) for c in df.columns])
 
 
-def scan_json(spark: SparkSession, path: str, schema, multiline: bool = False) -> DataFrame:
-    """Read JSON records with a declared schema; absent keys are NULL.
+def scan_json(spark: SparkSession, path: str, schema=None, multiline: bool = False) -> DataFrame:
+    """Read JSON records; absent keys are NULL.
 
-    ``multiline=True`` reads one JSON array per file (a file is then one split); the default reads
-    JSON Lines, which Spark splits across tasks. A file that is not JSON fails the read.
+    Pass a ``schema`` (the jobs always do): inference costs an extra pass and fails on a field
+    absent from every record. ``multiline=True`` reads one JSON array per file (a file is then one
+    split); the default reads JSON Lines, which Spark splits across tasks. A file that is not JSON
+    fails the read.
     """
-    return spark.read.schema(schema).options(multiLine=multiline, mode="FAILFAST").json(path)
+    reader = spark.read.options(multiLine=multiline, mode="FAILFAST")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
 
 
 def feed_records(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 from urllib.parse import urlsplit
 
 import duckdb
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -250,3 +251,33 @@ def test_sessions_windows_and_progress_equal_brute_force(spark, sf001):
     got = {(r["source"], r["board_id"], r["hour_start"]): r["new_found"]
            for r in crawl.board_progress(crawl.first_found(log_df)).collect()}
     assert got == dict(hours)
+
+
+def test_request_urls_keep_allowed_hosts_only(spark):
+    grid = spark.createDataFrame([("01000001",), ("64000123",)], "candidate_no string")
+    urls = [r["url"] for r in crawl.request_urls(grid, "https://api.tracuu.example.net/v2/lookup?id={candidate_no}",
+                                                   ("tracuu.example.net",)).collect()]
+    assert urls == ["https://api.tracuu.example.net/v2/lookup?id=01000001",
+                    "https://api.tracuu.example.net/v2/lookup?id=64000123"]
+    assert crawl.request_urls(grid, "https://elsewhere.example.org/{candidate_no}.html", ("example.net",)).count() == 0
+    one = spark.createDataFrame([(1,)], "board_id int")
+    g = crawl.candidate_grid(one, "https://x.example.vn/{candidate_no}.html", max_ordinal=3).collect()
+    assert [(r["candidate_no"], r["url"]) for r in g] == [
+        ("01000001", "https://x.example.vn/01000001.html"), ("01000002", "https://x.example.vn/01000002.html"),
+        ("01000003", "https://x.example.vn/01000003.html")]
+    with pytest.raises(ValueError):
+        crawl.candidate_grid(one, "{candidate_no}", max_ordinal=1_000_000)
+
+
+def test_second_table_and_other_envelope_paths(spark):
+    from scorelake.functions import api as A
+
+    # Made-up page with two tables and a made-up API answer with a different envelope.
+    page = ("<table><tbody><tr><td>Toán</td><td>1</td></tr></tbody></table>"
+            "<table><tbody><tr><td>Toán</td><td>9</td></tr></tbody></table>")
+    df = spark.createDataFrame([(page, '{"result": {"marks": {"id": "01", "m": 6.0}}}')], "body string, api string")
+    df = H.pairs_to_record(H.html_table_pairs(df, table_index=1), table_index=1)
+    df = A.json_envelope(df, "api", "result.marks")
+    r = df.first()
+    assert r["pairs"][0]["value"] == "9" and r["page"]["mathematics"] == 9.0
+    assert dict(r["fields"]) == {"id": "01", "m": "6.0"}

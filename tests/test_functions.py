@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scorelake.functions import board_of_id, decimal_or_null, fold_accents, strip_marks, strip_prefix, whole_number_or_null
+from scorelake.functions import board_id_of, decimal_or_null, fold_accents, strip_marks, strip_prefix, whole_number_or_null
 from scorelake.operators.boards import clean_board_names, clean_province, etl_boards
 
 
@@ -63,7 +63,7 @@ def test_numbers_and_ids(spark):
     assert _one(spark, whole_number_or_null, "01000017") == 1000017
     assert _one(spark, whole_number_or_null, "1000017.0") is None
     for value, board in ((1000001, 1), (64000123, 64), (123456, None), (None, None)):
-        assert _one(spark, board_of_id, value, "bigint") == board
+        assert _one(spark, board_id_of, value, "bigint") == board
 
 
 @settings(max_examples=25, deadline=None)
@@ -79,3 +79,16 @@ def test_clean_province_is_the_same_for_composed_and_decomposed(spark, text):
 def test_fold_accents_is_idempotent(spark, text):
     once = _one(spark, fold_accents, text)
     assert _one(spark, fold_accents, once) == once
+
+
+def test_coerce_numbers_never_raises(spark):
+    from scorelake.functions import coerce_numbers
+
+    df = spark.createDataFrame([(" 12 ", " 7.5", "x"), ("07", "8,5", "1000001")], "a string, b string, c string")
+    got = [tuple(r) for r in coerce_numbers(df, {"a": "int", "b": "double", "c": "bigint"}).collect()]
+    assert got == [(12, 7.5, None), (7, None, 1000001)]
+
+
+def test_etl_boards_clean_option_gives_the_dimension(spark):
+    raw = spark.createDataFrame([("1", "Sở GDĐT Hà Nội"), ("1", "Sở GDĐT Hà Nội")], "board_code string, board_name string")
+    assert [tuple(r) for r in etl_boards(raw, clean=True).collect()] == [(1, "Ha Noi")]
