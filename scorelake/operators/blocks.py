@@ -70,3 +70,20 @@ def block_score_distribution(blocks: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow
     )
     return h.withColumn("at_or_above", F.sum("candidates").over(w))
+
+
+def block_cutoff_bands(blocks: DataFrame, shares=(1, 5, 10, 25)) -> DataFrame:
+    """Per year and block, the total needed to be among the top X% of candidates, for each X in
+    ``shares``: the total at position ceil(X/100 * candidates) in descending order (nearest rank),
+    the cut-off universities read when they announce admission thresholds.
+
+    Computed exactly from the histogram of distinct totals (small whatever the number of
+    candidates): the cut-off is the highest total with at least that many candidates at or above it.
+    """
+    h = block_score_distribution(blocks)
+    h = h.withColumn("_n", F.sum("candidates").over(Window.partitionBy("year", "block")))
+    aggs = [F.max("_n").alias("candidates")]
+    for x in shares:
+        need = F.floor((F.col("_n") * x + 99) / 100)
+        aggs.append(F.max(F.when(F.col("at_or_above") >= need, F.col("total"))).alias(f"top_{x}"))
+    return h.groupBy("year", "block").agg(*aggs)

@@ -196,6 +196,11 @@ def block_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.block_score_distribution(blocks.block_scores(inputs.clean(spark, data_dir)))
 
 
+def block_cutoff_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals needed to be in the top 1%, 5%, 10% and 25% of each year's admission block."""
+    return blocks.block_cutoff_bands(blocks.block_scores(inputs.clean(spark, data_dir)))
+
+
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_score_quantiles(inputs.long(spark, data_dir))
 

@@ -256,6 +256,14 @@ BLOCK_SCORE_DISTRIBUTION_SQL = (
     "AND b.total >= h.total) AS at_or_above FROM h"
 )
 
+BLOCK_CUTOFF_BANDS_SQL = (
+    f"WITH b AS ({_BLOCKS_LONG}), r AS (SELECT year, block, total, row_number() OVER "
+    "(PARTITION BY year, block ORDER BY total DESC) AS pos, count(*) OVER (PARTITION BY year, block) AS n FROM b) "
+    "SELECT year, block, max(n) AS candidates, "
+    + ", ".join(f"max(total) FILTER (WHERE pos = CAST(ceil({x} * n / 100) AS BIGINT)) AS top_{x}" for x in (1, 5, 10, 25))
+    + " FROM r GROUP BY year, block"
+)
+
 _PAIRS = [(a, b) for i, a in enumerate(sorted(S.SUBJECTS)) for b in sorted(S.SUBJECTS)[i + 1:]]
 
 SUBJECT_CORRELATIONS_SQL = (
@@ -419,6 +427,7 @@ def reference_sql() -> dict[str, str]:
         "block_top_candidates": BLOCK_TOP_CANDIDATES_SQL,
         "province_top_scorers": PROVINCE_TOP_SCORERS_SQL,
         "block_score_distribution": BLOCK_SCORE_DISTRIBUTION_SQL,
+        "block_cutoff_bands": BLOCK_CUTOFF_BANDS_SQL,
         "subject_correlations": SUBJECT_CORRELATIONS_SQL,
         "miss_run_cutoff": MISS_RUN_CUTOFF_SQL,
         "response_stats": RESPONSE_STATS_SQL,
