@@ -341,9 +341,15 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score rows yielded by the stored lookups of both years, with ``year``."""
-    h = refresh_scores_from_html(spark, data_dir)
-    a = refresh_scores_from_api(spark, data_dir)
+    """Score rows yielded by the stored lookups of both years, with ``year``: the rows the two
+    refresh jobs publish, conformed straight from the extraction (the JSON feed in between
+    carries every value unchanged), without writing anything."""
+    from scorelake.functions import board_id_of
+    from scorelake.functions.api import fields_scores
+
+    h = extract.extract_html_scores(read_html_fetches(spark, data_dir)).withColumn("board_id", board_id_of("id"))
+    a = extract.extract_api_scores(read_api_fetches(spark, data_dir))
+    a = a.select(*fields_scores(F.col("fields"))).withColumn("board_id", board_id_of("id"))
     return h.select(F.lit(2022).alias("year"), *S.SCORE_COLUMNS).unionByName(
         a.select(F.lit(2023).alias("year"), *S.SCORE_COLUMNS)
     )
