@@ -21,7 +21,7 @@ def conform_boards(raw: DataFrame) -> DataFrame:
 
 
 def etl_boards(raw: DataFrame, clean: bool = False) -> DataFrame:
-    """The published board table, built as the original job builds it (with ``clean=True``,
+    """The published board table in its legacy layout (with ``clean=True``,
     the tidy one-row-per-board dimension of :func:`clean_board_names` instead).
 
     One row per input row, repeats kept. ``board_id`` is the code trimmed of spaces as INT (NULL

@@ -41,7 +41,7 @@ def clean_board_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_boards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The board list published as the original job does (id, folded name with 7 characters cut)."""
+    """The board list in its legacy published layout (id, folded name with 7 characters cut)."""
     return jobs.publish_boards(spark, read_exam_boards(spark, data_dir), dataset_path(spark, data_dir, "boards"))
 
 

@@ -46,7 +46,7 @@ _BASES = VIETNAMESE_BASES
 SCORES_2022_SQL = _conformed("score_feed_2022", S.LOCALIZED_LABELS)
 SCORES_2023_SQL = _conformed("score_feed_2023", S.SUFFIXED_KEYS)
 
-# The board list as the original job publishes it.
+# The board list in its legacy published layout.
 ETL_BOARDS_SQL = (
     f"SELECT TRY_CAST(trim(board_code, ' ') AS INTEGER) AS board_id, "
     f"substr(translate(board_name, '{_LETTERS}{FOLDED_MARKS}', '{_BASES}'), 8) AS province FROM exam_boards"

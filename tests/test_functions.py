@@ -35,7 +35,7 @@ def test_prefix_is_cut_by_position_by_default(spark):
     assert _one(spark, lambda c: strip_prefix(c, clean=True), "Cuc Nha truong") == "Cuc Nha truong"
 
 
-def test_etl_boards_reproduces_the_original_job(spark):
+def test_etl_boards_keeps_the_legacy_layout(spark):
     raw = spark.createDataFrame(
         [("1", "Sở GDĐT Hà Nội"), (" 07 ", "Cục Nhà trường - Bộ Quốc phòng"), ("x", None), ("1", "Sở GDĐT Hà Nội")],
         "board_code string, board_name string",

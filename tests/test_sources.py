@@ -14,7 +14,7 @@ from tests.compare import multiset
 
 
 def test_board_csv_with_bom_and_no_break_space_header(spark, tmp_path):
-    # A made-up board list in the original file's layout: byte-order mark, a no-break space inside
+    # A made-up board list in the board file's layout: byte-order mark, a no-break space inside
     # the first header, plain spaces in the second.
     path = tmp_path / "boards.csv"
     header = "\ufeffMã Hội\u00a0đồng thi,Tên Hội đồng thi\n"
