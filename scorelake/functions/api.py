@@ -56,3 +56,25 @@ def candidate_from_url(url: Column | str) -> Column:
     """The ``id`` query parameter of a lookup URL (NULL when the URL cannot be parsed)."""
     u = F.col(url) if isinstance(url, str) else url
     return F.try_parse_url(u, F.lit("QUERY"), F.lit("id"))
+
+
+def score_values(body: Column | str, path: str = "data.scores") -> Column:
+    """``struct<id, mathematics, ..., civic_education>`` read from the score object at ``path``,
+    converted as the 2023 feed is; NULL when the body is not valid JSON or holds no object there.
+
+    One ``from_json`` with a struct schema: cheaper than building and pruning the whole map when
+    only the id and the nine scores are needed (null and blank values convert to NULL anyway).
+    """
+    b = F.col(body) if isinstance(body, str) else body
+    fields = ", ".join(f"`{k}`: string" for k in ["id", *S.SUFFIXED_KEYS])
+    schema = f"struct<{fields}>"
+    for part in reversed(path.split(".")):
+        schema = f"struct<`{part}`: {schema}>"
+    obj = F.from_json(b, schema)
+    for part in path.split("."):
+        obj = obj.getField(part)
+    values = F.struct(
+        whole_number_or_null(obj.getField("id")).alias("id"),
+        *[decimal_or_null(obj.getField(k)).alias(s) for k, s in zip(S.SUFFIXED_KEYS, S.SUBJECTS)],
+    )
+    return F.when(F.try_parse_json(b).isNotNull() & obj.isNotNull(), values)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pytest
@@ -136,5 +137,35 @@ def test_recheck_changes_equals_brute_force(spark, sf001):
         for s in S.SUBJECTS:
             if s0.get(s) != s1.get(s):
                 expected.add(("html", cand, s, s0.get(s), s1.get(s), t0, t1))
-    got = {tuple(r) for r in queries.recheck_changes(spark, sf001).collect() if r["source"] == "html"}
+    api = con.sql(f"SELECT url, status, fetched_at::TIMESTAMP, body FROM '{sf001}/api_fetches.parquet'").fetchall()
+    firsts, lasts = {}, {}
+    for url, status, ts, body in api:
+        m = re.search(r"[?&]id=([^&#]*)", url)
+        cand = m.group(1) if m else None
+        if cand and status is not None and 200 <= status <= 299:
+            if cand not in firsts or (ts, url) < firsts[cand][0]:
+                firsts[cand] = ((ts, url), body)
+            if cand not in lasts or (ts, url) > lasts[cand][0]:
+                lasts[cand] = ((ts, url), body)
+
+    def api_scores(body):
+        obj = brute.score_object(body)
+        if obj is None:
+            return None
+        out = {}
+        for k, s in zip(S.SUFFIXED_KEYS, S.SUBJECTS):
+            v = obj.get(k)
+            out[s] = float(brute.strip_blank(v)) if v is not None and brute.DECIMAL.fullmatch(brute.strip_blank(v)) else None
+        return out
+
+    for cand in firsts:
+        (t0, _), b0 = firsts[cand]
+        (t1, _), b1 = lasts[cand]
+        s0, s1 = api_scores(b0), api_scores(b1)
+        if t0 == t1 or s0 is None or s1 is None:
+            continue
+        for s in S.SUBJECTS:
+            if s0[s] != s1[s]:
+                expected.add(("api", cand, s, s0[s], s1[s], t0, t1))
+    got = {tuple(r) for r in queries.recheck_changes(spark, sf001).collect()}
     assert got == expected
