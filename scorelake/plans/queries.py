@@ -8,16 +8,21 @@ publish write under :func:`scorelake.config.dataset_path` and return what they p
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
-from scorelake.config import dataset_path
+from scorelake.config import checkpoint_root, dataset_path, table_path
+from scorelake.functions import board_id_of
+from scorelake.functions.api import fields_scores
 from scorelake.operators import approx, blocks, clean, crawl, extract, models, reports, sampling
 from scorelake.operators.boards import clean_board_names as _clean_board_names
 from scorelake.operators.conform import etl_scores_localized as _etl_localized
-from scorelake.plans import inputs, jobs
-from scorelake.sources import read_api_fetches, read_exam_boards, read_html_fetches, read_score_feed
+from scorelake.plans import inputs, jobs, refresh
+from scorelake.sources import export_json_feed, read_api_fetches, read_exam_boards, read_html_fetches, read_score_feed
+from scorelake.streaming import jobs as sj
 
 # The crawled sites: the 2022 result-page site and the 2023 lookup API.
 HTML_HOST = "diemthi.example.vn"
@@ -113,70 +118,87 @@ def province_candidates_math(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Takers, mean, median, minimum and maximum per year, subject and province, plus national rows."""
     return reports.subject_summary(inputs.long(spark, data_dir))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score histogram per year and subject in quarter-point bins: the season's score-spectrum charts."""
     return reports.score_distribution(inputs.long(spark, data_dir))
 
 
 def province_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten provinces by mean score per year and subject, ties to the smaller board id."""
     return reports.province_ranking(inputs.long(spark, data_dir))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in mean score and takers per subject and province from 2022 to 2023."""
     return reports.year_over_year(inputs.long(spark, data_dir))
 
 
 def subject_participation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each province's candidates who sat each subject, per year."""
     return reports.subject_participation(inputs.clean(spark, data_dir))
 
 
 def exam_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates per province and year by combined paper: natural, social, both or core only."""
     return reports.exam_track_split(inputs.clean(spark, data_dir))
 
 
 def perfect_and_failing_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perfect tens and eliminating marks (at most 1.0) per year, subject and province."""
     return reports.perfect_and_failing_scores(inputs.long(spark, data_dir))
 
 
 def score_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank percentiles (10, 25, 50, 75, 90) per year and subject."""
     return reports.score_percentiles(inputs.long(spark, data_dir))
 
 
 def province_subject_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per year and province with the mean of every subject."""
     return reports.province_subject_pivot(inputs.clean(spark, data_dir))
 
 
 def subject_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of subjects per year, over candidates who sat both."""
     return reports.subject_correlations(inputs.clean(spark, data_dir))
 
 
 def candidate_percentile_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's share of the year's takers of a subject who scored lower."""
     return reports.candidate_percentile_rank(inputs.long(spark, data_dir))
 
 
 def score_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent score per year and subject (lowest on ties)."""
     return reports.score_mode(inputs.long(spark, data_dir))
 
 
 def distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest gap between each subject's 2022 and 2023 cumulative score shares (KS distance)."""
     return reports.distribution_shift(inputs.long(spark, data_dir))
 
 
 def score_equating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 2022 score mapped to the 2023 score at the same national percentile, per subject."""
     return reports.score_equating(inputs.long(spark, data_dir))
 
 
 def identical_score_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates of one board and year with identical full score sheets, for review."""
     return reports.identical_score_profiles(inputs.clean(spark, data_dir))
 
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores more than three standard deviations from their board's mean in that subject and year."""
     return reports.outlier_scores(inputs.long(spark, data_dir))
 
 
 def block_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's totals for the five common admission subject combinations."""
     return blocks.block_scores(inputs.clean(spark, data_dir))
 
 
@@ -185,14 +207,17 @@ def _blocks_with_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_top_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National top 100 candidates per year and admission block, ties to the smaller id."""
     return blocks.block_top_candidates(_blocks_with_province(spark, data_dir))
 
 
 def province_top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top scorer of each province, year and admission block, ties all kept."""
     return blocks.province_top_scorers(_blocks_with_province(spark, data_dir))
 
 
 def block_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates with exactly, and with at least, each block total: the cut-off table."""
     return blocks.block_score_distribution(blocks.block_scores(inputs.clean(spark, data_dir)))
 
 
@@ -202,10 +227,12 @@ def block_cutoff_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate national deciles per year and subject in one pass (rank error under 1%)."""
     return approx.approx_score_quantiles(inputs.long(spark, data_dir))
 
 
 def approx_province_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median per year, subject and province (rank error under 1%)."""
     return approx.approx_province_medians(inputs.long(spark, data_dir))
 
 
@@ -222,18 +249,22 @@ def stratified_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01
 
 
 def score_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five k-means score profiles per year over mathematics, literature and foreign language."""
     return models.kmeans_profiles(inputs.clean(spark, data_dir))
 
 
 def language_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of foreign-language scores on mathematics and literature, per year."""
     return models.ols_fit(inputs.clean(spark, data_dir))
 
 
 def track_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression predicting the natural or social track, scored on held-out candidates."""
     return models.track_classifier(inputs.clean(spark, data_dir))
 
 
 def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted foreign-language scores for candidates without one, with filled block totals."""
     return models.impute_foreign_language(inputs.clean(spark, data_dir))
 
 
@@ -253,45 +284,52 @@ def resolve_responses(spark: SparkSession, data_dir: str, max_ordinal: int = 100
 
 
 def miss_run_cutoff(spark: SparkSession, data_dir: str, max_misses: int = 20) -> DataFrame:
+    """The stopping rule over the 2022 log: each candidate's outcome, miss run and whether it is kept."""
     return crawl.miss_run_cutoff(read_html_fetches(spark, data_dir), max_misses)
 
 
 def response_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and board: outcome counts, longest miss run, where the range ends, dropped late hits."""
     return crawl.response_stats(_logs(spark, data_dir))
 
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups that never got an answer (only 5xx or timeouts), for a follow-up crawl."""
     return crawl.retry_queue(_logs(spark, data_dir))
 
 
 def ordinal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holes inside each board's candidate range, per log."""
     return crawl.ordinal_gaps(_logs(spark, data_dir))
 
 
 def fetch_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of each log: volume, repeats, distinct lookups and outcome classes."""
     return crawl.fetch_log_quality(_logs(spark, data_dir))
 
 
 def allowed_host_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups made against the expected site or API host or their subdomains."""
     return crawl.allowed_host_fetches(_logs(spark, data_dir), {"html": HTML_HOST, "api": API_HOST})
 
 
 def html_label_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subject labels the 2022 result pages carry, to catch label or layout drift."""
     return extract.html_label_inventory(read_html_fetches(spark, data_dir))
 
 
 def api_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value kinds inside the 2023 API's score object."""
     return extract.api_key_inventory(read_api_fetches(spark, data_dir))
 
 
 def recheck_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates whose scores changed between their first and last found lookup, per subject."""
     return extract.recheck_changes(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
 
 
 def extract_html_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored result pages to the raw 2022 feed, written as JSON Lines keyed by the site's labels."""
-    from scorelake.sources.sinks import export_json_feed
-
     rows = extract.extract_html_scores(read_html_fetches(spark, data_dir))
     target = dataset_path(spark, data_dir, "crawl", "feed_2022")
     export_json_feed(extract.localized_feed(rows), target)
@@ -308,6 +346,7 @@ def extract_api_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_scores_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end for 2022: result pages, raw feed, published score table."""
     jobs.refresh_scores_from_html(
         spark, read_html_fetches(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2022"), dataset_path(spark, data_dir, "crawl", "scores_2022"),
@@ -316,6 +355,7 @@ def refresh_scores_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_scores_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end for 2023: API lookups, raw feed, published score table."""
     jobs.refresh_scores_from_api(
         spark, read_api_fetches(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2023"), dataset_path(spark, data_dir, "crawl", "scores_2023"),
@@ -328,9 +368,6 @@ def refresh_scores_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the two score tables and the board table only when all three inputs are present."""
-    from scorelake.config import table_path
-    from scorelake.plans import refresh
-
     inputs_ = {
         "scores_2022": table_path(data_dir, "score_feed_2022"),
         "scores_2023": table_path(data_dir, "score_feed_2023"),
@@ -344,9 +381,6 @@ def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows yielded by the stored lookups of both years, with ``year``: the rows the two
     refresh jobs publish, conformed straight from the extraction (the JSON feed in between
     carries every value unchanged), without writing anything."""
-    from scorelake.functions import board_id_of
-    from scorelake.functions.api import fields_scores
-
     h = extract.extract_html_scores(read_html_fetches(spark, data_dir)).withColumn("board_id", board_id_of("id"))
     a = extract.extract_api_scores(read_api_fetches(spark, data_dir))
     a = a.select(*fields_scores(F.col("fields"))).withColumn("board_id", board_id_of("id"))
@@ -357,15 +391,11 @@ def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_crawl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's feed against what that year's stored lookups yield, candidate by candidate."""
-    from scorelake.plans import refresh
-
     return refresh.feed_crawl_reconciliation(inputs.clean(spark, data_dir), _crawl_scores(spark, data_dir))
 
 
 def merge_recrawl_into_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the crawl results into the published clean score table."""
-    from scorelake.plans import refresh
-
     table = dataset_path(spark, data_dir, "merged_scores")
     clean_scores(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(table)
     return refresh.merge_recrawl(
@@ -383,42 +413,29 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     The checkpoint is named after the output table's location, so progress recorded for one
     output never applies to another.
     """
-    import hashlib
-
-    from scorelake.config import checkpoint_root
-
     out = dataset_path(spark, data_dir, "streams", name)
     digest = hashlib.sha1(out.encode("utf-8")).hexdigest()[:16]
     return out, f"{checkpoint_root(spark)}/streams/v1/{name}-{digest}"
 
 
 def _log_paths(data_dir: str) -> tuple[str, str]:
-    from scorelake.config import table_path
-
     return table_path(data_dir, "html_fetches"), table_path(data_dir, "api_fetches")
 
 
 def stream_fetch_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response archive (latest answered fetch per URL), kept current from both logs."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "fetch_archive")
     return sj.stream_fetch_archive(spark, *_log_paths(data_dir), out, ckpt)
 
 
 def stream_html_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2022 score table kept current from the result-page log."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "html_scores")
     return sj.stream_html_scores(spark, _log_paths(data_dir)[0], out, ckpt)
 
 
 def stream_clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean score table built incrementally from both feeds."""
-    from scorelake.config import table_path
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "clean_scores")
     feeds = {y: table_path(data_dir, f"score_feed_{y}") for y in (2022, 2023)}
     return sj.stream_clean_scores(spark, feeds, inputs.boards(spark, data_dir), out, out + "_quarantine", ckpt)
@@ -426,31 +443,23 @@ def stream_clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_throughput_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches per ten-minute window and outcome class, per log, counted as they stream in."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "throughput_windows")
     return sj.crawl_throughput_windows(spark, *_log_paths(data_dir), out, ckpt)
 
 
 def crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity sessions of each log separated by quiet spells of more than 15 minutes."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "crawl_sessions")
     return sj.crawl_sessions(spark, *_log_paths(data_dir), out, ckpt)
 
 
 def stream_board_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """New candidates found per log, board and hour, as lookups stream in."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "board_progress")
     return sj.stream_board_progress(spark, *_log_paths(data_dir), out, ckpt)
 
 
 def board_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each board's candidate range ended, per log, as lookups stream in."""
-    from scorelake.streaming import jobs as sj
-
     out, ckpt = _stream_paths(spark, data_dir, "completion_events")
     return sj.board_completion_events(spark, *_log_paths(data_dir), out, ckpt)
