@@ -76,13 +76,18 @@ def bucket_of(keys: list[str], buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str], buckets: int = BUCKETS) -> None:
-    """Insert or replace rows of ``table`` by ``keys``, rewriting only the buckets that change."""
+def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str], buckets: int = BUCKETS,
+           bucket: F.Column | None = None) -> list:
+    """Insert or replace rows of ``table`` by ``keys``, rewriting only the buckets that change.
+
+    Buckets are hash buckets of the keys unless ``bucket`` gives another partitioning (such as the
+    board a candidate belongs to). Returns the buckets that were rewritten.
+    """
     ensure_checkpoint_dir(spark)
-    changes = changes.withColumn("_bucket", bucket_of(keys, buckets))
+    changes = changes.withColumn("_bucket", bucket if bucket is not None else bucket_of(keys, buckets))
     touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
     if not touched:
-        return
+        return touched
     if table_exists(spark, table):
         current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
         kept = current.join(changes.select(*keys), keys, "left_anti")
@@ -96,6 +101,36 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
         .partitionBy("_bucket")
         .parquet(table)
     )
+    return touched
+
+
+def read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame:
+    """The rows of the given buckets of a mirror (partition pruning reads only those)."""
+    return spark.read.parquet(table).where(F.col("_bucket").isin(buckets))
+
+
+def replace_buckets(df: DataFrame, table: str, buckets: list) -> None:
+    """Replace the given buckets of a derived table with the rows of ``df`` (which carries
+    ``_bucket``). Each bucket also gets a marker row, so a bucket whose rows all disappear is
+    still rewritten (to the marker alone) instead of keeping stale rows."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    bucket_type = df.schema["_bucket"].dataType.simpleString()
+    markers = spark.createDataFrame([(b,) for b in buckets], f"_bucket {bucket_type}").withColumn(
+        "_marker", F.lit(True)
+    )
+    rows = df.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
+    (
+        rows.checkpoint(eager=True).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(table)
+    )
+
+
+def read_derived(spark: SparkSession, table: str) -> DataFrame:
+    """A table written with :func:`replace_buckets`, without its markers."""
+    return spark.read.parquet(table).where(~F.col("_marker")).drop("_marker", "_bucket")
 
 
 def read_mirror(spark: SparkSession, table: str) -> DataFrame:

@@ -18,7 +18,16 @@ from scorelake.functions.api import candidate_from_url
 from scorelake.operators import crawl
 from scorelake.operators.clean import _in_range, with_province
 from scorelake.operators.conform import conform_localized, conform_suffixed
-from scorelake.streaming.common import read_mirror, read_stream, replace, run_until_caught_up, upsert
+from scorelake.streaming.common import (
+    read_buckets,
+    read_derived,
+    read_mirror,
+    read_stream,
+    replace,
+    replace_buckets,
+    run_until_caught_up,
+    upsert,
+)
 
 
 def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None,
@@ -47,6 +56,16 @@ def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None
     return out
 
 
+def _board_bucket() -> F.Column:
+    """Mirror and result partitions of the crawl jobs: one per log and board."""
+    return F.concat_ws("_", F.col("source"), F.coalesce(crawl.board_of("candidate_no"), F.lit(-1)).cast("string"))
+
+
+def _board_bucket_of_board() -> F.Column:
+    """The partition of a per-board result row (same values as :func:`_board_bucket`)."""
+    return F.concat_ws("_", F.col("source"), F.coalesce(F.col("board_id"), F.lit(-1)).cast("string"))
+
+
 def stream_fetch_archive(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
                          max_files: int | None = None) -> DataFrame:
     """The response archive: per URL (compared exactly), its answered fetch with the latest time.
@@ -84,23 +103,26 @@ def stream_html_scores(spark: SparkSession, html_path: str, out: str, checkpoint
 
     def batch(changes: DataFrame, _batch_id: int) -> None:
         s = changes.sparkSession
-        upsert(s, changes, mirror, ["source", "candidate_no"])
-        cands = read_mirror(s, mirror)
+        touched = upsert(s, changes, mirror, ["source", "candidate_no"], bucket=_board_bucket())
+        if not touched:
+            return
+        cands = read_buckets(s, mirror, touched)
         outcomes = cands.select(
-            "source", "candidate_no", crawl.board_of("candidate_no").alias("board_id"),
+            "_bucket", "source", "candidate_no", crawl.board_of("candidate_no").alias("board_id"),
             crawl.ordinal_of("candidate_no").alias("ordinal"), crawl.outcome_from_aggs().alias("outcome"), "_page",
         )
         kept = crawl.annotate_runs(outcomes, max_misses=max_misses).where(
             (F.col("outcome") == "hit") & F.col("kept") & F.col("_page").getField("ok")
         )
         scores = kept.select(
+            "_bucket",
             F.col("candidate_no").try_cast("bigint").alias("id"),
             *[F.col("_page").getField(x).alias(x) for x in S.SUBJECTS],
         ).withColumn("board_id", F.floor(F.col("id") / 1_000_000).cast("int"))
-        replace(scores, out)
+        replace_buckets(scores, out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return spark.read.parquet(out).select(*S.SCORE_COLUMNS)
+    return read_derived(spark, out).select(*S.SCORE_COLUMNS)
 
 
 def stream_clean_scores(spark: SparkSession, feed_paths: dict[int, str], boards: DataFrame, out: str,
@@ -207,11 +229,14 @@ def stream_board_progress(spark: SparkSession, html_path: str, api_path: str, ou
 
     def batch(changes: DataFrame, _batch_id: int) -> None:
         s = changes.sparkSession
-        upsert(s, changes, mirror, ["source", "candidate_no"])
-        replace(crawl.board_progress(read_mirror(s, mirror)), out)
+        touched = upsert(s, changes, mirror, ["source", "candidate_no"], bucket=_board_bucket())
+        if not touched:
+            return
+        progress = crawl.board_progress(read_buckets(s, mirror, touched)).withColumn("_bucket", _board_bucket_of_board())
+        replace_buckets(progress, out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return spark.read.parquet(out).select("source", "board_id", "hour_start", "new_found")
+    return read_derived(spark, out).select("source", "board_id", "hour_start", "new_found")
 
 
 def board_completion_events(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
@@ -229,8 +254,11 @@ def board_completion_events(spark: SparkSession, html_path: str, api_path: str,
 
     def batch(changes: DataFrame, _batch_id: int) -> None:
         s = changes.sparkSession
-        upsert(s, changes, mirror, ["source", "candidate_no"])
-        replace(crawl.board_completion_events(read_mirror(s, mirror), max_misses), out)
+        touched = upsert(s, changes, mirror, ["source", "candidate_no"], bucket=_board_bucket())
+        if not touched:
+            return
+        events = crawl.board_completion_events(read_buckets(s, mirror, touched), max_misses)
+        replace_buckets(events.withColumn("_bucket", _board_bucket_of_board()), out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return spark.read.parquet(out).select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")
+    return read_derived(spark, out).select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")

@@ -122,3 +122,38 @@ def test_log_reports_stream_match_batch(spark, sf0001, arriving):
         *crawl.completion_state_aggs()
     )
     assert multiset(got["completion"]) == multiset(crawl.board_completion_events(state).collect())
+
+
+def test_a_board_whose_hits_are_dropped_later_ends_up_empty(spark, tmp_path):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    # Made-up lookups: first a lone hit at ordinal 30 of board 01 and a hit on board 02; later,
+    # 21 misses at ordinals 1-21 of board 01 arrive, which end board 01 before ordinal 30.
+    page = "<table><tbody><tr><td>Toán</td><td>8</td></tr></tbody></table>"
+    t0 = dt.datetime(2022, 7, 24, 6, 0)
+
+    def rows(items):
+        cols = {"url": [], "candidate_no": [], "status": [], "fetched_at": [], "body": []}
+        for i, (cand, status) in enumerate(items):
+            cols["url"].append(f"https://diemthi.example.vn/giao-duc/diem-thi/2022/{cand}.html")
+            cols["candidate_no"].append(cand)
+            cols["status"].append(status)
+            cols["fetched_at"].append(t0 + dt.timedelta(seconds=i))
+            cols["body"].append(page if status == 200 else "")
+        return pa.table({
+            "url": pa.array(cols["url"]), "candidate_no": pa.array(cols["candidate_no"]),
+            "status": pa.array(cols["status"], pa.int32()), "fetched_at": pa.array(cols["fetched_at"], pa.timestamp("us", tz="UTC")),
+            "body": pa.array(cols["body"]),
+        })
+
+    live = tmp_path / "log"
+    live.mkdir()
+    pq.write_table(rows([("01000030", 200), ("02000001", 200)]), live / "part-0.parquet")
+    out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
+    first = {r["id"] for r in sj.stream_html_scores(spark, str(live), out, ckpt).collect()}
+    assert first == {1000030, 2000001}
+    pq.write_table(rows([(f"01{o:06d}", 404) for o in range(1, 22)]), live / "part-1.parquet")
+    second = {r["id"] for r in sj.stream_html_scores(spark, str(live), out, ckpt).collect()}
+    assert second == {2000001}
