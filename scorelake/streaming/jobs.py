@@ -150,24 +150,32 @@ def stream_clean_scores(spark: SparkSession, feed_paths: dict[int, str], boards:
     state = rows.groupBy("year", "id", "board_id").agg(*aggs)
     mirror = out + "_versions"
 
+    # Mirror and outputs are partitioned by year and a hash bucket of the id; a micro-batch
+    # re-derives only the buckets it touched.
+    bucket = F.col("year") * 100 + F.pmod(F.xxhash64("id"), F.lit(16))
+
     def batch(changes: DataFrame, _batch_id: int) -> None:
         s = changes.sparkSession
-        upsert(s, changes, mirror, ["year", "id"])
-        v = read_mirror(s, mirror)
+        touched = upsert(s, changes, mirror, ["year", "id"], bucket=bucket)
+        if not touched:
+            return
+        v = read_buckets(s, mirror, touched)
         agree = F.lit(True)
         for x in S.SUBJECTS:
             agree = agree & ((F.col(f"_n_{x}") == 0) | (
                 (F.col(f"_n_{x}") == F.col("copies")) & (F.col(f"_lo_{x}") == F.col(f"_hi_{x}"))))
         v = v.withColumn("_agree", agree)
         clean = with_province(
-            v.where("_agree").select("year", "id", "board_id", *[F.col(f"_lo_{x}").alias(x) for x in S.SUBJECTS]),
+            v.where("_agree").select("_bucket", "year", "id", "board_id",
+                                     *[F.col(f"_lo_{x}").alias(x) for x in S.SUBJECTS]),
             boards,
         )
-        replace(clean.select("year", "id", "board_id", "province", *S.SUBJECTS), out, ["year"])
-        replace(v.where(~F.col("_agree")).select("year", "id", "board_id", "copies"), quarantine, ["year"])
+        replace_buckets(clean.select("_bucket", "year", "id", "board_id", "province", *S.SUBJECTS), out, touched)
+        replace_buckets(v.where(~F.col("_agree")).select("_bucket", "year", "id", "board_id", "copies"),
+                        quarantine, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return spark.read.parquet(out).select("year", "id", "board_id", "province", *S.SUBJECTS)
+    return read_derived(spark, out).select("year", "id", "board_id", "province", *S.SUBJECTS)
 
 
 def crawl_throughput_windows(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
