@@ -94,7 +94,8 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
         merged = kept.unionByName(changes.select(*current.columns))
     else:
         merged = changes
-    merged = merged.checkpoint(eager=True)
+    # One file per bucket: at most 999,999 candidates per board, or a sixteenth of a year.
+    merged = merged.repartition("_bucket").checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -121,7 +122,7 @@ def replace_buckets(df: DataFrame, table: str, buckets: list) -> None:
     )
     rows = df.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
     (
-        rows.checkpoint(eager=True).write.mode("overwrite")
+        rows.repartition("_bucket").checkpoint(eager=True).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket")
         .parquet(table)
