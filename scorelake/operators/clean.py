@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from scorelake import schema as S
 from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_null
-from scorelake.operators.conform import is_json_object
+from scorelake.operators.conform import parse_records
 
 YEARS = (2022, 2023)
 
@@ -145,13 +145,12 @@ def validate_feed(raw: DataFrame, year: int, boards: DataFrame) -> DataFrame:
     record_schema, keys = (
         (S.LOCALIZED_RECORD, S.LOCALIZED_LABELS) if year == 2022 else (S.SUFFIXED_RECORD, S.SUFFIXED_KEYS)
     )
-    j = F.from_json(F.col("record"), record_schema)
-    parsed = raw.select(
+    parsed = parse_records(raw, record_schema, keys).select(
         F.lit(year).cast("int").alias("year"),
         "record",
-        is_json_object("record").alias("is_object"),
-        whole_number_or_null(j.getField("id")).alias("id"),
-        *[j.getField(k).alias(f"_v{i}") for i, k in enumerate(keys)],
+        F.col("_is_object").alias("is_object"),
+        whole_number_or_null("_id_text").alias("id"),
+        *[f"_v{i}" for i in range(len(keys))],
     )
     values = [F.col(f"_v{i}") for i in range(len(keys))]
     numbers = [decimal_or_null(v) for v in values]

@@ -8,29 +8,29 @@ mapping, not a new job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelake import schema as S
 from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_null
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is valid JSON and its top-level value is an object."""
-    c = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(c).isNotNull() & F.ltrim(c).startswith("{")
-
-
 def parse_records(raw: DataFrame, record_schema, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record once: ``_is_object``, ``_id_text`` and the raw text ``_v0..`` of ``keys``.
 
-    The struct is materialised in its own projection so every field comes from one parse.
+    The declared schema gets a corrupt-record field: a record that is not valid JSON, or whose
+    top-level value is not an object (an array, a string, a number), lands there, so one parse
+    both reads the values and tells objects from everything else. The struct is materialised in
+    its own projection so every field comes from that one parse.
     """
-    staged = raw.select(*keep, "record", F.from_json(F.col("record"), record_schema).alias("_j"))
+    schema = T.StructType(list(record_schema.fields) + [T.StructField("_corrupt", T.StringType())])
+    parsed = F.from_json(F.col("record"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
+    staged = raw.select(*keep, "record", parsed.alias("_j"))
     return staged.select(
         *keep,
         "record",
-        is_json_object("record").alias("_is_object"),
+        (F.col("_j").isNotNull() & F.col("_j").getField("_corrupt").isNull()).alias("_is_object"),
         F.col("_j").getField("id").alias("_id_text"),
         *[F.col("_j").getField(k).alias(f"_v{i}") for i, k in enumerate(keys)],
     )
