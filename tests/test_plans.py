@@ -1,12 +1,16 @@
-"""Plan shape: what Spark will run at scale, read from the physical plans."""
+"""Plan shape: what Spark will run at scale, read from ``DataFrame.explain`` output."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
 
+from scorelake.operators import extract
 from scorelake.plans import queries
+from scorelake.sources import read_api_fetches, read_html_fetches
 
 LAZY = [
     "clean_board_names", "union_years", "with_province", "scores_long", "duplicate_candidates", "board_coverage",
@@ -14,68 +18,57 @@ LAZY = [
     "subject_participation", "exam_track_split", "perfect_and_failing_scores", "score_percentiles",
     "province_subject_pivot", "subject_correlations", "candidate_percentile_rank", "score_mode",
     "distribution_shift", "score_equating", "identical_score_profiles", "outlier_scores", "block_scores",
-    "block_top_candidates", "province_top_scorers", "block_score_distribution", "approx_score_quantiles",
-    "approx_province_medians", "approx_distinct_candidates", "stratified_sample", "candidate_grid",
-    "resolve_responses", "miss_run_cutoff", "response_stats", "retry_queue", "ordinal_gaps",
+    "block_top_candidates", "province_top_scorers", "block_score_distribution", "block_cutoff_bands",
+    "approx_score_quantiles", "approx_province_medians", "approx_distinct_candidates", "stratified_sample",
+    "candidate_grid", "resolve_responses", "miss_run_cutoff", "response_stats", "retry_queue", "ordinal_gaps",
     "fetch_log_quality", "allowed_host_fetches", "html_label_inventory", "api_key_inventory", "recheck_changes",
 ]
 
 
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString() + df._jdf.queryExecution().toString()
+def _explain(df, mode: str = "formatted") -> str:
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode=mode)
+    return buf.getvalue()
+
+
+def _node_inputs(plan: str, node: str) -> list[str]:
+    """The ``Input [..]`` lists of every node called ``node`` in a formatted plan."""
+    out = []
+    for block in re.split(r"\n(?=\(\d+\) )", plan):
+        if re.match(rf"\(\d+\) {node}\b", block):
+            m = re.search(r"Input \[\d+\]: \[(.*)\]", block)
+            out.append(m.group(1) if m else "")
+    return out
 
 
 @pytest.mark.parametrize("name", LAZY)
 def test_no_row_at_a_time_python(spark, sf001, name):
-    plan = _plan(getattr(queries, name)(spark, sf001))
+    plan = _explain(getattr(queries, name)(spark, sf001))
     assert "BatchEvalPython" not in plan
 
 
-def _exchange_inputs(df) -> list[str]:
-    text = df._jdf.queryExecution().executedPlan().treeString()
-    return [line for line in text.splitlines() if "Exchange" in line]
-
-
 def test_page_bodies_are_parsed_before_any_shuffle(spark, sf001):
-    from scorelake.operators import extract
-    from scorelake.sources import read_api_fetches, read_html_fetches
-
     for df in (extract.extract_html_scores(read_html_fetches(spark, sf001)),
                extract.extract_api_scores(read_api_fetches(spark, sf001))):
-        plan = df._jdf.queryExecution().executedPlan()
-        exchanges = [n for n in _nodes(plan) if "Exchange" in n.nodeName()]
+        exchanges = _node_inputs(_explain(df), "Exchange")
         assert exchanges
-        for e in exchanges:
-            names = [a.name() for a in _seq(e.output())]
-            assert "body" not in names
-
-
-def _seq(s):
-    it = s.iterator()
-    out = []
-    while it.hasNext():
-        out.append(it.next())
-    return out
-
-
-def _nodes(plan):
-    out, stack = [], [plan]
-    while stack:
-        n = stack.pop()
-        if n.nodeName() == "AdaptiveSparkPlan":
-            stack.append(n.executedPlan())
-            continue
-        out.append(n)
-        stack.extend(_seq(n.children()))
-    return out
+        assert not any(re.search(r"\bbody#", cols) for cols in exchanges)
 
 
 def test_board_dimension_is_broadcast_to_the_fact_rows(spark, sf001):
-    df = queries.province_candidates_math(spark, sf001)
-    assert "BroadcastHashJoin" in df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in _explain(queries.province_candidates_math(spark, sf001))
 
 
 def test_scans_read_only_the_columns_they_need(spark, sf001):
-    plan = queries.retry_queue(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    schemas = re.findall(r"ReadSchema: (struct<[^>]*>)", plan) or re.findall(r"struct<[^>]*>", plan)
+    plan = _explain(queries.retry_queue(spark, sf001))
+    schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
     assert schemas and all("body" not in s for s in schemas)
+
+
+def test_stopping_rule_windows_never_span_a_whole_board(spark, sf001):
+    # Row-level windows run per block (when the per-candidate rows are materialised); the windows
+    # left in the plan carry running values across blocks, over one row per block.
+    plan = _explain(queries.miss_run_cutoff(spark, sf001), "simple")
+    windows = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
+    assert windows and all("_block" in w for w in windows)
