@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 PROFILE_AXES = ("mathematics", "literature", "foreign_language")
 
 
-def _centre_array(centres_by_group: dict, group_col: str, axes) -> F.Column:
-    """Each row's group centres as an array of structs. The centres fold into array literals,
-    which generated code receives as references, so every round runs the same compiled code."""
-    expr = None
-    for g, centres in centres_by_group.items():
-        arr = F.array(*[F.struct(*[F.lit(float(v)).alias(a) for v, a in zip(c, axes)]) for c in centres])
-        expr = F.when(F.col(group_col) == g, arr) if expr is None else expr.when(F.col(group_col) == g, arr)
-    return expr
+def _centre_table(spark, centres: dict, previous: dict | None, group_col: str, axes) -> DataFrame:
+    """One row per group with the current and the previous centres as arrays of structs. The
+    centres travel as data (a broadcast of a few rows), so every round runs the same plan and the
+    same compiled code."""
+    struct = ", ".join(f"{a}: double" for a in axes)
+    rows = [(g, [tuple(c) for c in cs], [tuple(c) for c in (previous or centres)[g]]) for g, cs in centres.items()]
+    return spark.createDataFrame(rows, f"{group_col} int, _cur array<struct<{struct}>>, _prevc array<struct<{struct}>>")
 
 
 def _with_nearest(df: DataFrame, centres: F.Column, k: int, axes, name: str) -> DataFrame:
@@ -78,11 +77,12 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
     previous: dict | None = None
     sizes: dict = {}
     for _ in range(max_rounds):
-        assigned = _with_nearest(points, _centre_array(centres, group_col, axes), kk, axes, "_cluster")
+        table = _centre_table(spark, centres, previous, group_col, axes)
+        assigned = _with_nearest(points.join(F.broadcast(table), group_col), F.col("_cur"), kk, axes, "_cluster")
         if previous is None:
             assigned = assigned.withColumn("_changed", F.lit(0))
         else:
-            assigned = _with_nearest(assigned, _centre_array(previous, group_col, axes), kk, axes, "_prev")
+            assigned = _with_nearest(assigned, F.col("_prevc"), kk, axes, "_prev")
             assigned = assigned.withColumn("_changed", (F.col("_cluster") != F.col("_prev")).cast("int") * F.col("_w"))
         stats = assigned.groupBy(group_col, "_cluster").agg(
             F.sum("_w").alias("_size"),
