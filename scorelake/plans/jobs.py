@@ -9,7 +9,7 @@ from scorelake import schema as S
 from scorelake.operators.boards import etl_boards
 from scorelake.config import materialize
 from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, validate_feed
-from scorelake.operators.conform import etl_scores_localized, etl_scores_suffixed
+from scorelake.operators.conform import conform_year, sort_by_id
 from scorelake.operators.extract import extract_api_scores, extract_html_scores, localized_feed, suffixed_feed
 from scorelake.sources import publish_partitions, publish_table
 from scorelake.sources.readers import feed_records
@@ -17,9 +17,13 @@ from scorelake.sources.sinks import export_json_feed
 
 
 def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str) -> DataFrame:
-    """Conform a raw feed of ``year`` and replace the published score table at ``target``."""
-    table = etl_scores_localized(raw) if year == 2022 else etl_scores_suffixed(raw)
-    publish_table(table, target)
+    """Conform a raw feed of ``year`` and replace the published score table at ``target``.
+
+    The conformed rows are materialised before the global sort: the sort samples its input to
+    choose id ranges, and would otherwise parse every JSON record twice.
+    """
+    conformed = materialize(conform_year(raw, year))
+    publish_table(sort_by_id(conformed), target)
     return spark.read.schema(S.SCORE_TABLE).parquet(target)
 
 

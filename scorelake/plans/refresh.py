@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from scorelake import schema as S
-from scorelake.config import ensure_checkpoint_dir
+from scorelake.config import materialize
 from scorelake.functions import board_id_of
 from scorelake.operators.boards import etl_boards
 from scorelake.operators.clean import with_province
-from scorelake.operators.conform import etl_scores_localized, etl_scores_suffixed
+from scorelake.operators.conform import conform_localized, conform_suffixed, sort_by_id
 from scorelake.sources import publish_partitions, publish_table
 
 
@@ -34,18 +34,18 @@ def gated_refresh(spark: SparkSession, inputs: dict[str, str], targets: dict[str
     three inputs are checked before anything is written: when one is missing or empty, nothing
     is published and earlier tables stay as they were; an input that exists but cannot be parsed
     fails the run before any write. The three tables are first computed into the checkpoint
-    folder, so a failure while building any of them leaves every published table untouched.
+    folder (each feed parsed once), so a failure while building any of them leaves every
+    published table untouched; the score tables are sorted by id as they are published.
     Returns ``(dataset, present, row_count, published)``.
     """
     schemas = {"scores_2022": S.SCORE_FEED, "scores_2023": S.SCORE_FEED, "boards": S.EXAM_BOARDS}
-    builders = {"scores_2022": etl_scores_localized, "scores_2023": etl_scores_suffixed, "boards": etl_boards}
+    builders = {"scores_2022": conform_localized, "scores_2023": conform_suffixed, "boards": etl_boards}
     probes = {name: _probe(spark, inputs[name], schemas[name]) for name in ("scores_2022", "scores_2023", "boards")}
     publish = all(present and count for present, count, _ in probes.values())
     if publish:
-        ensure_checkpoint_dir(spark)
-        staged = {name: builders[name](df).checkpoint(eager=True) for name, (_, _, df) in probes.items()}
+        staged = {name: materialize(builders[name](df)) for name, (_, _, df) in probes.items()}
         for name, df in staged.items():
-            publish_table(df, targets[name])
+            publish_table(df if name == "boards" else sort_by_id(df), targets[name])
     rows = [(name, present, count, publish) for name, (present, count, _) in probes.items()]
     return spark.createDataFrame(rows, "dataset string, present boolean, row_count bigint, published boolean")
 
