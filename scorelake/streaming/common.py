@@ -84,18 +84,23 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
     board a candidate belongs to). Returns the buckets that were rewritten.
     """
     ensure_checkpoint_dir(spark)
-    changes = changes.withColumn("_bucket", bucket if bucket is not None else bucket_of(keys, buckets))
-    touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
-    if not touched:
-        return touched
-    if table_exists(spark, table):
-        current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-        kept = current.join(changes.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changes.select(*current.columns))
-    else:
-        merged = changes
-    # One file per bucket: at most 999,999 candidates per board, or a sixteenth of a year.
-    merged = merged.repartition("_bucket").checkpoint(eager=True)
+    # The micro-batch is read twice below (its buckets, then the merge); keeping it avoids running
+    # the batch's stateful aggregation, and any parsing before it, a second time.
+    changes = changes.withColumn("_bucket", bucket if bucket is not None else bucket_of(keys, buckets)).persist()
+    try:
+        touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
+        if not touched:
+            return touched
+        if table_exists(spark, table):
+            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
+            kept = current.join(changes.select(*keys), keys, "left_anti")
+            merged = kept.unionByName(changes.select(*current.columns))
+        else:
+            merged = changes
+        # One file per bucket: at most 999,999 candidates per board, or a sixteenth of a year.
+        merged = merged.repartition("_bucket").checkpoint(eager=True)
+    finally:
+        changes.unpersist()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
