@@ -9,6 +9,8 @@ and returns the published result; calling it again later processes only new inpu
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from scorelake.streaming.common import (
     replace,
     replace_buckets,
     run_until_caught_up,
+    table_exists,
     upsert,
 )
 
@@ -205,24 +208,67 @@ def crawl_sessions(spark: SparkSession, html_path: str, api_path: str, out: str,
                    max_files: int | None = None, gap_minutes: float = 15) -> DataFrame:
     """Activity sessions of each log, kept current as fetches arrive.
 
-    Each micro-batch appends its fetch times to a compact landing table (one partition per batch,
-    so a replayed batch replaces itself), and the sessions are recomputed from it: a late row can
-    join or split sessions anywhere, and the landing table holds three small columns per fetch.
+    Each micro-batch lands its fetch times in a compact table partitioned by log, UTC day and
+    batch (a replayed batch replaces itself). A new fetch can only change the sessions within
+    ``gap_minutes`` of it, so per log the batch recomputes sessions over one time range: its own
+    span widened to the existing sessions it touches, reading only the landed days in that range.
+    Sessions outside the range are kept as they are.
     """
     log = _log_stream(spark, html_path, api_path, max_files)
     landing = out + "_fetch_times"
+    gap = F.expr(f"INTERVAL {int(gap_minutes * 60 * 1_000_000)} MICROSECONDS")
+    cols = ["source", "session_start", "session_end", "rows", "candidates"]
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         s = rows.sparkSession
+        landed = rows.select("source", "candidate_no", "fetched_at").where(F.col("fetched_at").isNotNull()).withColumns(
+            {"day": F.to_date(crawl.utc_floor("fetched_at", 86400)), "batch": F.lit(batch_id)}
+        )
         (
-            rows.select("source", "candidate_no", "fetched_at").withColumn("batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
-            .parquet(landing)
+            landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source", "day", "batch").parquet(landing)
         )
-        replace(crawl.crawl_sessions(s.read.parquet(landing), gap_minutes), out)
+        spans = s.read.parquet(landing).where(F.col("batch") == batch_id).groupBy("source").agg(
+            F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")
+        )
+        old = s.read.parquet(out).select(*cols) if table_exists(s, out) else None
+        if old is not None:
+            touched = old.join(spans, "source").where(
+                (F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap)
+            )
+            widened = touched.groupBy("source").agg(
+                F.min("session_start").alias("s_lo"), F.max("session_end").alias("s_hi")
+            )
+            spans = spans.join(widened, "source", "left").select(
+                "source", F.least("lo", F.coalesce("s_lo", "lo")).alias("lo"),
+                F.greatest("hi", F.coalesce("s_hi", "hi")).alias("hi"),
+            )
+        ranges = [(r["source"], r["lo"], r["hi"]) for r in spans.collect()]
+        if not ranges:
+            return
+        parts = []
+        for source, lo, hi in ranges:
+            # Days only prune the read (widened by a day against time-zone edges); the time
+            # range selects the rows.
+            day_lo, day_hi = lo.date() - datetime.timedelta(days=1), hi.date() + datetime.timedelta(days=1)
+            part = s.read.parquet(landing).where(
+                (F.col("source") == source) & F.col("day").between(day_lo, day_hi)
+                & F.col("fetched_at").between(lo, hi)
+            )
+            parts.append(part.select("source", "candidate_no", "fetched_at"))
+        fresh = parts[0]
+        for p in parts[1:]:
+            fresh = fresh.unionByName(p)
+        sessions = crawl.crawl_sessions(fresh, gap_minutes).select(*cols)
+        if old is not None:
+            keep = F.lit(True)
+            for source, lo, hi in ranges:
+                keep = keep & ~((F.col("source") == source) & F.col("session_start").between(lo, hi))
+            sessions = old.where(keep).unionByName(sessions)
+        replace(sessions, out)
 
     run_until_caught_up(log, checkpoint, batch, output_mode="append")
-    return spark.read.parquet(out).select("source", "session_start", "session_end", "rows", "candidates")
+    return spark.read.parquet(out).select(*cols)
 
 
 def stream_board_progress(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
