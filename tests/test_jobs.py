@@ -169,3 +169,22 @@ def test_recheck_changes_equals_brute_force(spark, sf001):
                 expected.add(("api", cand, s, s0[s], s1[s], t0, t1))
     got = {tuple(r) for r in queries.recheck_changes(spark, sf001).collect()}
     assert got == expected
+
+
+def test_validation_passes_the_other_records_on_unchanged(spark, sf001):
+    failing = queries.validate_score_feeds(spark, sf001).collect()
+    passed = spark.read.parquet(queries.dataset_path(spark, sf001, "feed_validated")).collect()
+    raw = []
+    for year in (2022, 2023):
+        raw += [(year, r["record"]) for r in spark.read.parquet(f"{sf001}/score_feed_{year}.parquet").collect()]
+    assert multiset([(r["year"], r["record"]) for r in failing] + [(r["year"], r["record"]) for r in passed]) == multiset(raw)
+    assert all(r["reason"] is not None for r in failing)
+
+
+def test_clean_scores_quarantine_holds_exactly_the_conflicting_ids(spark, sf001):
+    clean_rows = queries.clean_scores(spark, sf001).collect()
+    quarantine = spark.read.parquet(queries.dataset_path(spark, sf001, "clean_scores_quarantine")).collect()
+    dups = {(r["year"], r["id"]): r["versions"] for r in queries.duplicate_candidates(spark, sf001).collect()}
+    conflicting = {k for k, v in dups.items() if v > 1}
+    assert {(r["year"], r["id"]) for r in quarantine} <= conflicting
+    assert not ({(r["year"], r["id"]) for r in clean_rows} & {(r["year"], r["id"]) for r in quarantine})
