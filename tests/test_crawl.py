@@ -49,7 +49,8 @@ def test_gap_of_twenty_is_crossed_and_twenty_one_ends_the_board(spark):
 def test_blocked_scan_equals_a_plain_loop(spark, rows):
     outcomes = {(b, o): out for b, o, out in rows}
     expected = brute.stopping_rule({f"{b:02d}{o:06d}": out for (b, o), out in outcomes.items()})
-    assert _runs(spark, outcomes, block=7) == expected if outcomes else True
+    if outcomes:
+        assert _runs(spark, outcomes, block=7) == expected
 
 
 def _html_rows(folder):
