@@ -12,6 +12,7 @@ from scorelake.sources import read_exam_boards, read_score_feed
 
 
 def boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board dimension: one row per board with its clean ASCII province name."""
     return clean_board_names(read_exam_boards(spark, data_dir))
 
 
@@ -26,8 +27,10 @@ def stacked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean score table (one row per year and candidate), built lazily from the feeds."""
     return clean_scores(stacked_scores(spark, data_dir), boards(spark, data_dir))
 
 
 def long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean scores with one row per year, candidate and subject taken."""
     return scores_long(clean(spark, data_dir))
