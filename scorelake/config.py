@@ -16,11 +16,13 @@ OUTPUT_DIR_KEY = "scorelake.output.dir"
 
 
 def output_root(spark: SparkSession) -> str:
+    """The root under which scorelake writes: ``scorelake.output.dir`` or the warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
+    """A path under the output root, inside a ``scorelake`` folder."""
     return "/".join([output_root(spark), "scorelake", *parts])
 
 

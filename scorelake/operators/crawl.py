@@ -25,6 +25,7 @@ MAX_MISSES = 20
 
 
 def is_found(status: Column | str = "status") -> Column:
+    """True for a 2xx status (a found candidate)."""
     s = F.col(status) if isinstance(status, str) else status
     return s.between(200, 299)
 
@@ -46,15 +47,18 @@ def api_log(fetches: DataFrame) -> DataFrame:
 
 
 def both_logs(html: DataFrame, api: DataFrame, cols=("source", "candidate_no", "url", "status", "fetched_at")) -> DataFrame:
+    """Both crawl logs stacked with ``source`` and ``candidate_no``, in the given columns."""
     return html_log(html).select(*cols).unionByName(api_log(api).select(*cols))
 
 
 def board_of(candidate_no: Column | str) -> Column:
+    """The board of a candidate number: its first two digits, as INT."""
     c = F.col(candidate_no) if isinstance(candidate_no, str) else candidate_no
     return F.substring(c, 1, 2).try_cast("int")
 
 
 def ordinal_of(candidate_no: Column | str) -> Column:
+    """The ordinal of a candidate number: its last six digits, as INT."""
     c = F.col(candidate_no) if isinstance(candidate_no, str) else candidate_no
     return F.substring(c, -S.ORDINAL_DIGITS, S.ORDINAL_DIGITS).try_cast("int")
 
@@ -69,6 +73,7 @@ def outcome_aggs() -> list[Column]:
 
 
 def outcome_from_aggs() -> Column:
+    """The outcome ('hit', 'miss' or 'error') from the aggregates of :func:`outcome_aggs`."""
     return (
         F.when(F.coalesce("_any_hit", F.lit(False)), "hit")
         .when(F.coalesce("_any_miss", F.lit(False)), "miss")
@@ -358,6 +363,7 @@ def throughput_windows(log: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def window_counts() -> list[Column]:
+    """Row counts by outcome class: found, not found, server errors, timeouts, all rows."""
     return [
         F.count_if(is_found()).alias("found"),
         F.count_if(F.col("status") == 404).alias("not_found"),

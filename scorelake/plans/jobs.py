@@ -28,6 +28,7 @@ def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str)
 
 
 def publish_boards(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """Replace the published board table (legacy layout) at ``target``."""
     publish_table(etl_boards(raw), target)
     return spark.read.schema(S.BOARD_TABLE).parquet(target)
 

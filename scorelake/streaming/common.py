@@ -65,6 +65,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch: Callable[[Dat
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
     try:
         spark.read.parquet(path).schema
         return True
@@ -73,6 +74,7 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def bucket_of(keys: list[str], buckets: int = BUCKETS) -> F.Column:
+    """A hash bucket (0 to ``buckets`` - 1) of the key columns."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
@@ -140,6 +142,7 @@ def read_derived(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_mirror(spark: SparkSession, table: str) -> DataFrame:
+    """A mirror table without its bucket column."""
     return spark.read.parquet(table).drop("_bucket")
 
 
