@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.config import table_path
-from scorelake.llm import byte_pairs, languages, simhash, token_counts
+from scorelake.llm import byte_pairs, languages, repeats, simhash, token_counts
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -39,3 +39,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language mixture of every document, learnt from the labelled ones that are not held out."""
     return languages.identify(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one has."""
+    return repeats.without_repeats(read(spark, data_dir, "documents"))
