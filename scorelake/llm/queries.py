@@ -7,7 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.config import table_path
-from scorelake.llm import byte_pairs, languages, repeats, simhash, token_counts
+from scorelake.llm import (
+    byte_pairs,
+    credentials,
+    languages,
+    leaks,
+    repeats,
+    simhash,
+    token_counts,
+)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,3 +52,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the 50-word passages that an earlier one has."""
     return repeats.without_repeats(read(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that stands in a document."""
+    return leaks.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every secret in the documents: where it first stands, its first characters and its score."""
+    found = credentials.find_secrets(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "start", "length", credentials.masked("secret").alias("secret"), "score")
