@@ -24,8 +24,8 @@ from scorelake.llm.pretokens import portions
 
 WORD = re.compile(r"\w+")
 #: Items in one index. More items take several indexes, each with a pass of its own.
-ITEMS = 5000
-BLOCK = 16
+ITEMS = 500
+BLOCK = 4
 SHINGLE = 5
 FOUND = "array<struct<item_id:bigint,score:double,question:double,answer:double>>"
 
@@ -60,46 +60,46 @@ class Index:
         within = Counter(w for c in counts for w in c)
         rarity = {w: log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in within.items()}
         self.terms = {w: i for i, w in enumerate(within)}
-        self.weights: list[dict[int, float]] = []
-        # The last row, without weight, stands for words that no item has.
-        self.most = np.zeros((len(within) + 1, ceil(len(items) / BLOCK)), np.float32)
+        blocks = ceil(len(items) / BLOCK)
+        self.weights = np.zeros((len(within), blocks * BLOCK), np.float32)
         for i, (count, size) in enumerate(zip(counts, sizes)):
             norm = k1 * (1 - b + b * size / mean)
             score = {w: rarity[w] * n * (k1 + 1) / (n + norm) for w, n in count.items()}
             total = sum(score.values())
-            self.weights.append({self.terms[w]: s / total for w, s in score.items()})
-            for term, weight in self.weights[-1].items():
-                self.most[term, i // BLOCK] = max(self.most[term, i // BLOCK], weight)
+            for word, weight in score.items():
+                self.weights[self.terms[word], i] = weight / total
+        self.most = self.weights.reshape(len(within), blocks, BLOCK).max(2) if items else None
 
     def search(self, texts: list[str], threshold: float, overlap: float) -> list[list[tuple]]:
         """The leaks in each text, the best passage of each item."""
         found: list[dict[int, tuple]] = [{} for _ in texts]
         if not self.ids:
             return [[] for _ in texts]
-        other, get = len(self.terms), self.terms.get
+        size, get = len(self.terms), self.terms.get
         # Passages of twice the longest item, half overlapping, have every occurrence whole.
         half = self.longest
         for at, text in enumerate(texts):
             words = words_of(text)
-            if not words:
-                continue
-            terms = np.array([get(w, other) for w in words])
-            known = np.flatnonzero(terms != other)
+            terms = np.array([get(w, -1) for w in words], np.int64)
+            known = np.flatnonzero(terms >= 0)
             if not len(known):
                 continue
-            cells, first = np.unique(known // half, return_index=True)
-            sums = np.zeros((cells[-1] + 2, self.most.shape[1]), np.float32)
-            sums[cells] = np.add.reduceat(self.most[terms[known]], first)
-            bounds = sums[:-1] + sums[1:]
-            for passage, block in zip(*np.nonzero(bounds >= threshold)):
-                start = int(passage) * half
-                here = set(terms[start : start + 2 * half].tolist())
-                for item in range(block * BLOCK, min((block + 1) * BLOCK, len(self.ids))):
-                    score = sum(w for t, w in self.weights[item].items() if t in here)
-                    if score < threshold or found[at].get(item, (0, 0))[1] >= score:
+            # Each half passage's different terms.
+            half_terms = np.unique(known // half * size + terms[known])
+            cell, term = np.divmod(half_terms, size)
+            first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            sums = np.zeros((cell[-1] + 2, self.most.shape[1]), np.float32)
+            sums[cell[first]] = np.add.reduceat(self.most[term], first)
+            for passage, block in zip(*np.nonzero(sums[:-1] + sums[1:] >= threshold)):
+                here = np.unique(term[slice(*np.searchsorted(cell, [passage, passage + 2]))])
+                items = slice(block * BLOCK, (block + 1) * BLOCK)
+                scores = self.weights[here, items].sum(0)
+                for i in np.flatnonzero(scores >= threshold).tolist():
+                    item, score = items.start + i, float(scores[i])
+                    if found[at].get(item, (0, 0))[1] >= score:
                         continue
+                    passage_words = words[passage * half : (passage + 2) * half]
                     question, answer = self.parts[item]
-                    passage_words = words[start : start + 2 * half]
                     asked = shingles(question)
                     same = len(asked & shingles(passage_words)) / len(asked)
                     told = len(set(answer) & set(passage_words)) / max(len(set(answer)), 1)
@@ -116,7 +116,7 @@ def indexes(benchmark: DataFrame) -> list[Index]:
     return [Index([tuple(r) for r in rows.where(part == i).collect()]) for i in range(parts)]
 
 
-def leaks(text: Column, index: Index, threshold: float = 0.5, overlap: float = 0.8) -> Column:
+def leaks(text: Column, index: Index, threshold: float = 0.6, overlap: float = 0.8) -> Column:
     """The items found in a text, as an array; empty for a null text."""
 
     @F.pandas_udf(FOUND)
