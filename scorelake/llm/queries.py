@@ -12,6 +12,7 @@ from scorelake.llm import (
     credentials,
     languages,
     leaks,
+    neighbours,
     repeats,
     simhash,
     token_counts,
@@ -63,3 +64,8 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every secret in the documents: where it first stands, its first characters and its score."""
     found = credentials.find_secrets(read(spark, data_dir, "documents"))
     return found.select("doc_id", "start", "length", credentials.masked("secret").alias("secret"), "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return neighbours.nearest(read(spark, data_dir, "embeddings"))
