@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.config import table_path
 from scorelake.llm import (
+    articles,
     byte_pairs,
     credentials,
     languages,
     leaks,
+    licenses,
     neighbours,
     repeats,
     simhash,
@@ -69,3 +71,13 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return neighbours.nearest(read(spark, data_dir, "embeddings"))
+
+
+def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return articles.extract(read(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place."""
+    return licenses.find_notices(read(spark, data_dir, "documents"))
