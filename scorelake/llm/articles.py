@@ -77,6 +77,8 @@ LABELLED = """
   8   0   50   0   60   0  0 0  1
   6   0   70   5   90   0  0 0  1
  30   0    2 100   50   0  0 0  1
+  2   0    1 100   60   0  0 0  1
+  6   0    0   0   90   0  0 0  1
   1 100    1 100    1 100  0 0  0
   2 100   40   0    2 100  0 0  0
   5  80    3 100    6  90  0 0  0
