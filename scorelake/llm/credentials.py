@@ -62,7 +62,10 @@ def candidates(docs: DataFrame) -> DataFrame:
 
 def with_features(found: DataFrame) -> DataFrame:
     size = F.length("secret")
-    share = lambda pattern: F.regexp_count("secret", F.lit(pattern)) / size
+
+    def share(pattern: str) -> Column:
+        return F.regexp_count("secret", F.lit(pattern)) / size
+
     plain = F.regexp_replace(F.lower("secret"), "|".join(sorted(WORDS, key=len, reverse=True)), "")
     near = F.lower(F.substring(F.col("before"), -30, 30))
     return found.withColumns(
