@@ -9,7 +9,11 @@ from scorelake import schema as S
 from scorelake.functions.text import decimal_or_null, whole_number_or_null
 
 # The score object of a lookup response is read as text values: a string keeps its text without
-# quotes, any other value becomes its JSON text (6.0 stays "6.0").
+# quotes, any other value becomes its JSON text as written (6.00 stays "6.00"). Spark rewrites
+# numbers that it reads as text, so those that follow a key are put in quotes first.
+_NUMBER_VALUE = (
+    '("(?:[^"\\\\]|\\\\.)*"\\s*:\\s*)(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\\s*[,}])'
+)
 
 # Keys left out of the score map besides null and empty values.
 DROPPED_KEYS = ("subject_group_score",)
@@ -22,14 +26,21 @@ def _envelope(path: str) -> str:
     return schema
 
 
+def _sole_object(body: Column, schema: str) -> Column:
+    """``body`` parsed as exactly one JSON object, of whose repeated keys the last counts; NULL for
+    anything else. Parsed as the sole item of an array, so text after the object is seen too."""
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, items[0])
+
+
 def score_object(body: Column | str, path: str = "data.scores") -> Column:
     """The object at ``path`` as ``map<string,string>``; NULL when the body is not valid JSON or
     holds no object there."""
     b = F.col(body) if isinstance(body, str) else body
-    m = F.from_json(b, _envelope(path))
+    m = _sole_object(F.regexp_replace(b, _NUMBER_VALUE, '$1"$2"'), _envelope(path))
     for part in path.split("."):
         m = m.getField(part)
-    return F.when(F.try_parse_json(b).isNotNull(), m)
+    return m
 
 
 def json_envelope(df, body: str = "body", path: str = "data.scores", name: str = "fields"):
@@ -70,11 +81,11 @@ def score_values(body: Column | str, path: str = "data.scores") -> Column:
     schema = f"struct<{fields}>"
     for part in reversed(path.split(".")):
         schema = f"struct<`{part}`: {schema}>"
-    obj = F.from_json(b, schema)
+    obj = _sole_object(b, schema)
     for part in path.split("."):
         obj = obj.getField(part)
     values = F.struct(
         whole_number_or_null(obj.getField("id")).alias("id"),
         *[decimal_or_null(obj.getField(k)).alias(s) for k, s in zip(S.SUFFIXED_KEYS, S.SUBJECTS)],
     )
-    return F.when(F.try_parse_json(b).isNotNull() & obj.isNotNull(), values)
+    return F.when(obj.isNotNull(), values)

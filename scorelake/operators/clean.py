@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
-from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_null
+from scorelake.functions import board_id_of, decimal_or_null, trim_blank, whole_number_or_null
 from scorelake.operators.conform import parse_records
 
 YEARS = (2022, 2023)
@@ -87,16 +87,11 @@ def clean_scores(stacked: DataFrame, boards: DataFrame) -> DataFrame:
     """One trustworthy row per year and candidate.
 
     Exact repeats collapse; a candidate whose copies hold different score tuples is dropped (see
-    :func:`conflicting_ids`). The province comes from the board dimension, NULL when unlisted.
+    :func:`conflicts_from_versions`). The province comes from the board dimension, NULL when unlisted.
     """
     return clean_from_versions(clean_versions(stacked), boards)
 
 
-def conflicting_ids(stacked: DataFrame) -> DataFrame:
-    """The quarantine of :func:`clean_scores`: candidates whose copies disagree, with their copies."""
-    return conflicts_from_versions(clean_versions(stacked))
-
-
 def scores_long(clean: DataFrame) -> DataFrame:
     """One row per year, candidate and subject taken (a score of 0 is kept)."""
     return (
@@ -154,11 +149,11 @@ def validate_feed(raw: DataFrame, year: int, boards: DataFrame) -> DataFrame:
     )
     values = [F.col(f"_v{i}") for i in range(len(keys))]
     numbers = [decimal_or_null(v) for v in values]
-    blank = [F.trim(F.regexp_replace(v, "\\u00a0", " ")) == "" for v in values]
+    blank = [trim_blank(v) == "" for v in values]
     bad_score = F.lit(False)
     for v, n, b in zip(values, numbers, blank):
         ok = v.isNull() | b | n.between(0.0, 10.0)
-        bad_score = bad_score | ~ok
+        bad_score = bad_score | ~F.coalesce(ok, F.lit(False))
     scores = F.struct(*[n.alias(s) for n, s in zip(numbers, S.SUBJECTS)])
     parsed = parsed.select(
         "year", "record", "is_object", "id", bad_score.alias("bad_score"), scores.alias("scores"),

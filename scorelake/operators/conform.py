@@ -19,18 +19,25 @@ from scorelake.functions import board_id_of, decimal_or_null, whole_number_or_nu
 def parse_records(raw: DataFrame, record_schema, keys: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse each record once: ``_is_object``, ``_id_text`` and the raw text ``_v0..`` of ``keys``.
 
-    The declared schema gets a corrupt-record field: a record that is not valid JSON, or whose
-    top-level value is not an object (an array, a string, a number), lands there, so one parse
-    both reads the values and tells objects from everything else. The struct is materialised in
-    its own projection so every field comes from that one parse.
+    ``raw`` holds the records as JSON text in ``record``, or, as :func:`scan_json` reads them, already
+    in columns named by their keys.
+
+    A record counts as an object only if it is exactly one JSON object. It is parsed as the sole
+    item of an array, so text after the object is seen as well as a fault inside it. The struct is
+    materialised in its own projection so every field comes from that one parse.
     """
-    schema = T.StructType(list(record_schema.fields) + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(F.col("record"), schema, {"columnNameOfCorruptRecord": "_corrupt"})
-    staged = raw.select(*keep, "record", parsed.alias("_j"))
+    if "record" not in raw.columns:
+        text = {k: F.col(f"`{k}`").cast("string") if k in raw.columns else F.lit(None).cast("string") for k in ["id", *keys]}
+        values = [text[k].alias(f"_v{i}") for i, k in enumerate(keys)]
+        return raw.select(*keep, F.lit(True).alias("_is_object"), text["id"].alias("_id_text"), *values)
+    items = F.from_json(
+        F.concat(F.lit("["), F.col("record"), F.lit("]")), T.ArrayType(record_schema), {"allowSingleQuotes": "false"}
+    )
+    staged = raw.select(*keep, "record", F.when(F.size(items) == 1, items[0]).alias("_j"))
     return staged.select(
         *keep,
         "record",
-        (F.col("_j").isNotNull() & F.col("_j").getField("_corrupt").isNull()).alias("_is_object"),
+        F.col("_j").isNotNull().alias("_is_object"),
         F.col("_j").getField("id").alias("_id_text"),
         *[F.col("_j").getField(k).alias(f"_v{i}") for i, k in enumerate(keys)],
     )

@@ -220,7 +220,8 @@ def fetch_log_quality(log: DataFrame, window_hours: int = 36) -> DataFrame:
     """
     first = log.groupBy("source").agg(F.min("fetched_at").alias("_first"))
     late = F.col("fetched_at") > F.col("_first") + F.expr(f"INTERVAL {window_hours} HOURS")
-    return log.join(first, "source").groupBy("source").agg(
+    # One row for each log, so it is broadcast.
+    return log.join(F.broadcast(first), "source").groupBy("source").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.count(F.lit(1)) - F.count_distinct("url", "fetched_at")).alias("repeated_rows"),
         F.count_distinct("url").alias("distinct_urls"),

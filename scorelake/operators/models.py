@@ -14,16 +14,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelake import schema as S
 
 PROFILE_AXES = ("mathematics", "literature", "foreign_language")
 
 
-def _centre_table(spark, centres: dict, previous: dict | None, group_col: str, axes) -> DataFrame:
-    """One row per group with the current and the previous centres as arrays of structs. The
+def _centre_table(spark, centres: dict, previous: dict | None, group_col: str, axes, k: int) -> DataFrame:
+    """One row per group with the current and the previous centres as arrays of ``k`` structs; a
+    group with fewer distinct points has NULL for the missing ones. The
     centres travel as data (a broadcast of a few rows), so every round runs the same plan and the
     same compiled code."""
     struct = ", ".join(f"{a}: double" for a in axes)
-    rows = [(g, [tuple(c) for c in cs], [tuple(c) for c in (previous or centres)[g]]) for g, cs in centres.items()]
+
+    def padded(cs: list) -> list:
+        return [tuple(c) for c in cs] + [None] * (k - len(cs))
+
+    rows = [(g, padded(cs), padded((previous or centres)[g])) for g, cs in centres.items()]
     return spark.createDataFrame(rows, f"{group_col} int, _cur array<struct<{struct}>>, _prevc array<struct<{struct}>>")
 
 
@@ -73,16 +79,15 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
         .persist()
     )
     centres = initial_centres(points, group_col, axes, k)
-    kk = min((len(cs) for cs in centres.values()), default=k)
     previous: dict | None = None
     sizes: dict = {}
     for _ in range(max_rounds):
-        table = _centre_table(spark, centres, previous, group_col, axes)
-        assigned = _with_nearest(points.join(F.broadcast(table), group_col), F.col("_cur"), kk, axes, "_cluster")
+        table = _centre_table(spark, centres, previous, group_col, axes, k)
+        assigned = _with_nearest(points.join(F.broadcast(table), group_col), F.col("_cur"), k, axes, "_cluster")
         if previous is None:
             assigned = assigned.withColumn("_changed", F.lit(0))
         else:
-            assigned = _with_nearest(assigned, F.col("_prevc"), kk, axes, "_prev")
+            assigned = _with_nearest(assigned, F.col("_prevc"), k, axes, "_prev")
             assigned = assigned.withColumn("_changed", (F.col("_cluster") != F.col("_prev")).cast("int") * F.col("_w"))
         stats = assigned.groupBy(group_col, "_cluster").agg(
             F.sum("_w").alias("_size"),
@@ -184,31 +189,42 @@ def track_classifier(clean: DataFrame, features=("mathematics", "literature", "f
             vector_to_array("probability")[1].alias("probability"),
         )
         out = scored if out is None else out.unionByName(scored)
-    acc = F.avg((F.col("actual") == F.col("predicted")).cast("double")).over(Window.partitionBy("year"))
-    return out.withColumn("accuracy", acc)
+    accuracy = out.groupBy("year").agg(
+        F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy")
+    )
+    # One row a year, so it is broadcast.
+    return out.join(F.broadcast(accuracy), "year").select(*out.columns, "accuracy")
 
 
-def impute_foreign_language(clean: DataFrame, features=("mathematics", "literature")) -> DataFrame:
-    """Predict the foreign-language score of candidates who have none, per year, by linear
-    regression on their other compulsory scores, clipped to 0-10; and fill the two block totals
-    that use it (a01, d01).
+def impute_foreign_language(clean: DataFrame) -> DataFrame:
+    """Predict the foreign-language score of every candidate who has none, per year, by linear
+    regression on the other eight subjects, clipped to 0-10; and fill the two block totals that
+    use it (a01, d01).
 
-    Returns one row per candidate without a foreign-language score but with every feature:
-    year, id, board_id, predicted_foreign_language, a01_filled, d01_filled, and the year's
-    hold-out error ``holdout_rmse`` measured on a fifth of the candidates who have the score.
+    Each other subject gives two features: its score, 0 where it was not taken, and whether it was
+    taken. So no candidate is left out, whatever papers they sat. Returns year, id, board_id,
+    predicted_foreign_language, a01_filled, d01_filled (NULL where another part of the total is
+    missing), and the year's hold-out error ``holdout_rmse``, measured on a fifth of the
+    candidates who have the score.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    have = F.greatest(*[F.col(f).isNull() for f in features]) == F.lit(False)
-    base = clean.where(have)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    others = [s for s in S.SUBJECTS if s != "foreign_language"]
+    base = clean.withColumns(
+        {f"_{s}": F.coalesce(F.col(s), F.lit(0.0)) for s in others}
+        | {f"_has_{s}": F.col(s).isNotNull().cast("double") for s in others}
+    )
+    columns = [f"{prefix}{s}" for s in others for prefix in ("_", "_has_")]
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
     out = None
-    years = [r["year"] for r in base.select("year").distinct().orderBy("year").collect()]
+    years = [r["year"] for r in base.where("foreign_language is not null").select("year").distinct().orderBy("year").collect()]
     for y in years:
         part = assembler.transform(base.where(F.col("year") == y))
         known = part.where(F.col("foreign_language").isNotNull()).withColumn("_test", _holdout())
-        model = LinearRegression(labelCol="foreign_language", regParam=0.0).fit(known.where(~F.col("_test")))
+        # Papers are taken in fixed groups, so some features repeat others; a slight penalty keeps
+        # the solution unique.
+        model = LinearRegression(labelCol="foreign_language", regParam=1e-4).fit(known.where(~F.col("_test")))
         rmse = model.evaluate(known.where("_test")).rootMeanSquaredError
         pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(10.0))
         filled = model.transform(part.where(F.col("foreign_language").isNull())).select(

@@ -56,9 +56,12 @@ def province_ranking(long: DataFrame, k: int = 10) -> DataFrame:
     per_board = (
         long.where(F.col("province").isNotNull())
         .groupBy("year", "subject", "board_id", "province")
-        .agg(F.avg("score").alias("mean_score"), F.count(F.lit(1)).alias("takers"))
+        .agg(F.sum(F.col("score").cast("decimal(20,6)")).alias("_total"), F.count(F.lit(1)).alias("takers"))
+        # Exact sums, so that boards with equal means tie whatever order their scores are added in.
+        .withColumn("_mean", F.col("_total") / F.col("takers"))
+        .withColumn("mean_score", F.col("_mean").cast("double"))
     )
-    w = Window.partitionBy("year", "subject").orderBy(F.col("mean_score").desc(), F.col("board_id").asc())
+    w = Window.partitionBy("year", "subject").orderBy(F.col("_mean").desc(), F.col("board_id").asc())
     return (
         per_board.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

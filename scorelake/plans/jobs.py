@@ -11,9 +11,10 @@ from scorelake.config import materialize
 from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, validate_feed
 from scorelake.operators.conform import conform_year, sort_by_id
 from scorelake.operators.extract import extract_api_scores, extract_html_scores, localized_feed, suffixed_feed
-from scorelake.sources import publish_partitions, publish_table
+from scorelake.sources import publish_table
 from scorelake.sources.readers import feed_records
 from scorelake.sources.sinks import export_json_feed
+from scorelake.sources.versions import publish, read_current
 
 
 def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str) -> DataFrame:
@@ -52,26 +53,27 @@ def refresh_scores_from_api(spark: SparkSession, fetches: DataFrame, feed_target
     return publish_scores(spark, read_text_feed(spark, feed_target), 2023, table_target)
 
 
-def publish_clean_scores(spark: SparkSession, stacked: DataFrame, boards: DataFrame, target: str,
-                         quarantine: str) -> DataFrame:
-    """Write the clean score table partitioned by year (each year's partition replaced) and the
-    conflicting ids to a quarantine table. The per-candidate versions are computed once and
-    both tables are written from them."""
+def publish_clean_scores(spark: SparkSession, stacked: DataFrame, boards: DataFrame, target: str) -> DataFrame:
+    """Publish the clean score table (``scores``) and the conflicting ids (``quarantine``) under
+    ``target``, both partitioned by year and together. The per-candidate versions are computed
+    once and both tables come from them."""
     versions = materialize(clean_versions(stacked))
-    publish_partitions(clean_from_versions(versions, boards), target, ["year"])
-    publish_partitions(conflicts_from_versions(versions), quarantine, ["year"])
-    return spark.read.parquet(target)
+    tables = {"scores": clean_from_versions(versions, boards), "quarantine": conflicts_from_versions(versions)}
+    publish(tables, target, by="year")
+    return read_current(spark, target, "scores")
 
 
 def validate_and_quarantine(spark: SparkSession, feeds: dict[int, DataFrame], boards: DataFrame,
-                            quarantine: str, passed: str) -> DataFrame:
-    """Validate the raw feeds record by record: failing records go to ``quarantine`` with their
-    first failing reason, the others on unchanged to ``passed`` (both partitioned by year)."""
+                            target: str) -> DataFrame:
+    """Validate the raw feeds record by record. Under ``target``, failing records go to
+    ``quarantine`` with their first failing reason, the others on unchanged to ``passed``, both
+    partitioned by year and published together. Returns the failing records of this run."""
     checked = None
     for year, raw in sorted(feeds.items()):
         v = validate_feed(raw, year, boards)
         checked = v if checked is None else checked.unionByName(v)
     checked = materialize(checked)
-    publish_partitions(checked.where(F.col("reason").isNotNull()), quarantine, ["year"])
-    publish_partitions(checked.where(F.col("reason").isNull()).select("year", "record"), passed, ["year"])
-    return spark.read.parquet(quarantine).select("year", "record", "reason")
+    failed = checked.where(F.col("reason").isNotNull()).select("year", "record", "reason")
+    passed = checked.where(F.col("reason").isNull()).select("year", "record")
+    publish({"quarantine": failed, "passed": passed}, target, by="year")
+    return read_current(spark, target, "quarantine")

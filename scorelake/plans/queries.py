@@ -81,7 +81,7 @@ def clean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ids go to a quarantine table."""
     return jobs.publish_clean_scores(
         spark, inputs.stacked_scores(spark, data_dir), inputs.boards(spark, data_dir),
-        dataset_path(spark, data_dir, "clean_scores"), dataset_path(spark, data_dir, "clean_scores_quarantine"),
+        dataset_path(spark, data_dir, "clean"),
     ).select("year", "id", "board_id", "province", *S.SUBJECTS)
 
 
@@ -95,7 +95,7 @@ def validate_score_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = {y: read_score_feed(spark, data_dir, y) for y in (2022, 2023)}
     return jobs.validate_and_quarantine(
         spark, feeds, inputs.boards(spark, data_dir),
-        dataset_path(spark, data_dir, "feed_quarantine"), dataset_path(spark, data_dir, "feed_validated"),
+        dataset_path(spark, data_dir, "validated"),
     )
 
 
@@ -373,8 +373,7 @@ def gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "scores_2023": table_path(data_dir, "score_feed_2023"),
         "boards": table_path(data_dir, "exam_boards"),
     }
-    targets = {name: dataset_path(spark, data_dir, "gated", name) for name in inputs_}
-    return refresh.gated_refresh(spark, inputs_, targets)
+    return refresh.gated_refresh(spark, inputs_, dataset_path(spark, data_dir, "gated"))
 
 
 def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,12 +394,10 @@ def feed_crawl_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_recrawl_into_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the crawl results into the published clean score table."""
-    table = dataset_path(spark, data_dir, "merged_scores")
-    clean_scores(spark, data_dir).write.mode("overwrite").partitionBy("year").parquet(table)
+    """Upsert the crawl results into the score table that earlier merges left."""
     return refresh.merge_recrawl(
-        spark, table, _crawl_scores(spark, data_dir), inputs.boards(spark, data_dir),
-        dataset_path(spark, data_dir, "_staging", "merged_scores"),
+        spark, dataset_path(spark, data_dir, "merged"), inputs.clean(spark, data_dir),
+        _crawl_scores(spark, data_dir), inputs.boards(spark, data_dir),
     )
 
 
@@ -415,7 +412,7 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     """
     out = dataset_path(spark, data_dir, "streams", name)
     digest = hashlib.sha1(out.encode("utf-8")).hexdigest()[:16]
-    return out, f"{checkpoint_root(spark)}/streams/v1/{name}-{digest}"
+    return out, f"{checkpoint_root(spark)}/streams/v2/{name}-{digest}"
 
 
 def _log_paths(data_dir: str) -> tuple[str, str]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from scorelake import schema as S
 from scorelake.config import materialize
@@ -12,41 +11,31 @@ from scorelake.functions import board_id_of
 from scorelake.operators.boards import etl_boards
 from scorelake.operators.clean import with_province
 from scorelake.operators.conform import conform_localized, conform_suffixed, sort_by_id
-from scorelake.sources import publish_partitions, publish_table
-
-
-def _probe(spark: SparkSession, path: str, schema) -> tuple[bool, int | None, DataFrame | None]:
-    """Whether an input exists and can be read, its row count, and the DataFrame. A file that
-    exists but cannot be parsed raises."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
-            return False, None, None
-        raise
-    return True, df.count(), df
-
-
-def gated_refresh(spark: SparkSession, inputs: dict[str, str], targets: dict[str, str]) -> DataFrame:
-    """Publish the 2022 and 2023 score tables and the board table, all or none.
-
-    ``inputs`` and ``targets`` map ``scores_2022``, ``scores_2023`` and ``boards`` to paths. All
-    three inputs are checked before anything is written: when one is missing or empty, nothing
-    is published and earlier tables stay as they were; an input that exists but cannot be parsed
-    fails the run before any write. The three tables are first computed into the checkpoint
-    folder (each feed parsed once), so a failure while building any of them leaves every
-    published table untouched; the score tables are sorted by id as they are published.
+from scorelake.sources.readers import read_any
+from scorelake.sources.versions import publish, read_current
+
+
+def gated_refresh(spark: SparkSession, inputs: dict[str, str], target: str) -> DataFrame:
+    """Publish the 2022 and 2023 score tables and the board table under ``target``, all or none.
+
+    ``inputs`` maps ``scores_2022``, ``scores_2023`` and ``boards`` to paths: Parquet, JSON (an array
+    or JSON Lines) for the scores, or CSV for the boards, told by the path's ending. All three are
+    checked before anything is written: when one is missing or empty, nothing is published; an
+    input that exists but cannot be parsed fails the run before any write. The new tables become
+    current together, so a failure on the way leaves the earlier ones in place.
     Returns ``(dataset, present, row_count, published)``.
     """
-    schemas = {"scores_2022": S.SCORE_FEED, "scores_2023": S.SCORE_FEED, "boards": S.EXAM_BOARDS}
-    builders = {"scores_2022": conform_localized, "scores_2023": conform_suffixed, "boards": etl_boards}
-    probes = {name: _probe(spark, inputs[name], schemas[name]) for name in ("scores_2022", "scores_2023", "boards")}
-    publish = all(present and count for present, count, _ in probes.values())
-    if publish:
-        staged = {name: materialize(builders[name](df)) for name, (_, _, df) in probes.items()}
-        for name, df in staged.items():
-            publish_table(df if name == "boards" else sort_by_id(df), targets[name])
-    rows = [(name, present, count, publish) for name, (present, count, _) in probes.items()]
+    readers = {
+        "scores_2022": (S.SCORE_FEED, S.LOCALIZED_RECORD, lambda df: sort_by_id(materialize(conform_localized(df)))),
+        "scores_2023": (S.SCORE_FEED, S.SUFFIXED_RECORD, lambda df: sort_by_id(materialize(conform_suffixed(df)))),
+        "boards": (S.EXAM_BOARDS, None, etl_boards),
+    }
+    found = {name: read_any(spark, inputs[name], *schemas) for name, (*schemas, _) in readers.items()}
+    counts = {name: None if df is None else df.count() for name, df in found.items()}
+    published = all(counts.values())
+    if published:
+        publish({name: build(found[name]) for name, (*_, build) in readers.items()}, target)
+    rows = [(name, count is not None, count, published) for name, count in counts.items()]
     return spark.createDataFrame(rows, "dataset string, present boolean, row_count bigint, published boolean")
 
 
@@ -101,18 +90,30 @@ def merge_updates(existing: DataFrame, crawl: DataFrame, boards: DataFrame) -> D
     return with_province(merged, boards).select("year", "id", "board_id", "province", *S.SUBJECTS, "origin")
 
 
-def merge_recrawl(spark: SparkSession, table: str, crawl: DataFrame, boards: DataFrame, staging: str) -> DataFrame:
-    """Merge crawl results into the published table at ``table`` (partitioned by year).
+#: Ids are stored in slices of this many, so that a merge rewrites only the slices it changes.
+SLICE = 100_000
+
+
+def _slice() -> F.Column:
+    return F.concat_ws("_", "year", F.floor(F.col("id") / SLICE))
+
+
+def merge_recrawl(spark: SparkSession, target: str, published: DataFrame, crawl: DataFrame, boards: DataFrame) -> DataFrame:
+    """Merge crawl results into the table ``scores`` under ``target``.
 
-    Only the year partitions the crawl touches are rewritten. The merged partitions are first
-    written to ``staging``; the published table is replaced from there only once they are
-    complete, so a failure part way leaves it unchanged. Merging the same crawl twice gives the
-    same table as once.
+    The first merge starts from ``published``, the clean scores; later ones from what the merges
+    before them left. Only slices of ids that the crawl touches are rewritten, and they become
+    current together, so a failure part way leaves the table unchanged. Merging the same crawl
+    twice gives the same table as once.
     """
-    existing = spark.read.parquet(table)
-    years = [r["year"] for r in crawl.where(F.col("id").isNotNull()).select("year").distinct().collect()]
-    touched = existing.where(F.col("year").isin(years))
-    merged = merge_updates(touched, crawl.where(F.col("year").isin(years)), boards)
-    publish_partitions(merged, staging, ["year"])
-    publish_partitions(spark.read.parquet(staging), table, ["year"])
-    return spark.read.parquet(table).select("year", "id", "board_id", "province", *S.SUBJECTS, "origin")
+    columns = ["year", "id", "board_id", "province", *S.SUBJECTS, "origin"]
+    if read_current(spark, target, "scores") is None:
+        start = published.withColumn("origin", F.lit("feed")).select(*columns, _slice().alias("slice"))
+        publish({"scores": start.repartition("slice")}, target, by="slice")
+    existing = read_current(spark, target, "scores")
+    updates = materialize(crawl.where(F.col("id").isNotNull()).withColumn("slice", _slice()))
+    touched = [r["slice"] for r in updates.select("slice").distinct().collect()]
+    merged = merge_updates(existing.where(F.col("slice").isin(touched)), updates, boards)
+    merged = merged.select(*columns, _slice().alias("slice")).repartition("slice")
+    publish({"scores": merged}, target, by="slice", parts=touched)
+    return read_current(spark, target, "scores").select(*columns)

@@ -22,7 +22,6 @@ SUBJECTS = [
 # Sử = history, Địa = geography, Sinh = biology, GDCD = civic education).
 LOCALIZED_LABELS = ["Toán", "Lí", "Hóa", "Ngoại ngữ", "Văn", "Sử", "Địa", "Sinh", "GDCD"]
 
-LABEL_TO_SUBJECT = dict(zip(LOCALIZED_LABELS, SUBJECTS))
 
 # Keys of the 2023 API and feed: the subject name with a "_score" suffix.
 SUFFIXED_KEYS = [f"{s}_score" for s in SUBJECTS]

@@ -10,19 +10,15 @@ from scorelake.sources.readers import (
 )
 from scorelake.sources.sinks import (
     export_json_feed,
-    publish_partitions,
     publish_table,
-    read_published,
 )
 
 __all__ = [
     "export_json_feed",
-    "publish_partitions",
     "publish_table",
     "read_api_fetches",
     "read_exam_boards",
     "read_html_fetches",
-    "read_published",
     "read_score_feed",
     "scan_csv",
     "scan_json",

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,20 @@ def scan_json(spark: SparkSession, path: str, schema=None, multiline: bool = Fal
 def feed_records(df: DataFrame) -> DataFrame:
     """Feed rows as text records, whatever form they were read in."""
     return df.select(F.col("record").cast("string").alias("record"))
+
+
+def read_any(spark: SparkSession, path: str, schema, json_schema=None) -> DataFrame | None:
+    """A table in the form that its path's ending names: CSV, JSON or else Parquet; None if there is
+    nothing at ``path``. A JSON file may hold an array or an object on each line. A file that
+    cannot be read in its form raises."""
+    try:
+        if path.endswith(".csv"):
+            return scan_csv(spark, path)
+        if path.endswith(".json"):
+            first = spark.read.text(path).where("trim(value) != ''").first()
+            return scan_json(spark, path, json_schema, multiline=bool(first) and first[0].lstrip().startswith("["))
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

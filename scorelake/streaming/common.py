@@ -7,8 +7,8 @@ published result is then derived from the mirror. Replaying a micro-batch after
 upserts the same values again, so the result is the same as if the batch had run once.
 
 The mirror is partitioned into hash buckets of its key; an upsert reads and rewrites only the
-buckets holding changed keys (dynamic partition overwrite), and cuts lineage through a reliable
-checkpoint before it overwrites what it read.
+buckets holding changed keys, as a new version that becomes current in one step. A run that stops
+in between leaves the version before it.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from scorelake.config import ensure_checkpoint_dir
+from scorelake.sources.versions import publish, read_current
 
 BUCKETS = 16
+#: The name under which a table's versions are published in its folder.
+ROWS = "rows"
 
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,15 +65,6 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, batch: Callable[[Dat
         raise query.exception()
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def bucket_of(keys: list[str], buckets: int = BUCKETS) -> F.Column:
     """A hash bucket (0 to ``buckets`` - 1) of the key columns."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
@@ -85,7 +77,6 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
     Buckets are hash buckets of the keys unless ``bucket`` gives another partitioning (such as the
     board a candidate belongs to). Returns the buckets that were rewritten.
     """
-    ensure_checkpoint_dir(spark)
     # The micro-batch is read twice below (its buckets, then the merge); keeping it avoids running
     # the batch's stateful aggregation, and any parsing before it, a second time.
     changes = changes.withColumn("_bucket", bucket if bucket is not None else bucket_of(keys, buckets)).persist()
@@ -93,65 +84,28 @@ def upsert(spark: SparkSession, changes: DataFrame, table: str, keys: list[str],
         touched = [r["_bucket"] for r in changes.select("_bucket").distinct().collect()]
         if not touched:
             return touched
-        if table_exists(spark, table):
-            current = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-            kept = current.join(changes.select(*keys), keys, "left_anti")
+        merged = changes
+        current = read_current(spark, table, ROWS)
+        if current is not None:
+            kept = current.where(F.col("_bucket").isin(touched)).join(changes.select(*keys), keys, "left_anti")
             merged = kept.unionByName(changes.select(*current.columns))
-        else:
-            merged = changes
-        # One file per bucket: at most 999,999 candidates per board, or a sixteenth of a year.
-        merged = merged.repartition("_bucket").checkpoint(eager=True)
+        replace_buckets(merged, table, touched)
     finally:
         changes.unpersist()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table)
-    )
     return touched
 
 
 def read_buckets(spark: SparkSession, table: str, buckets: list) -> DataFrame:
     """The rows of the given buckets of a mirror (partition pruning reads only those)."""
-    return spark.read.parquet(table).where(F.col("_bucket").isin(buckets))
+    return read_current(spark, table, ROWS).where(F.col("_bucket").isin(buckets))
 
 
 def replace_buckets(df: DataFrame, table: str, buckets: list) -> None:
-    """Replace the given buckets of a derived table with the rows of ``df`` (which carries
-    ``_bucket``). Each bucket also gets a marker row, so a bucket whose rows all disappear is
-    still rewritten (to the marker alone) instead of keeping stale rows."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    bucket_type = df.schema["_bucket"].dataType.simpleString()
-    markers = spark.createDataFrame([(b,) for b in buckets], f"_bucket {bucket_type}").withColumn(
-        "_marker", F.lit(True)
-    )
-    rows = df.withColumn("_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
-    (
-        rows.repartition("_bucket").checkpoint(eager=True).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(table)
-    )
-
-
-def read_derived(spark: SparkSession, table: str) -> DataFrame:
-    """A table written with :func:`replace_buckets`, without its markers."""
-    return spark.read.parquet(table).where(~F.col("_marker")).drop("_marker", "_bucket")
+    """Replace the given buckets of a table with the rows of ``df`` (which carries ``_bucket``), all
+    at once. A bucket without rows becomes empty."""
+    publish({ROWS: df.repartition("_bucket")}, table, by="_bucket", parts=buckets)
 
 
 def read_mirror(spark: SparkSession, table: str) -> DataFrame:
-    """A mirror table without its bucket column."""
-    return spark.read.parquet(table).drop("_bucket")
-
-
-def replace(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-    """Replace a derived table in full (cutting lineage first, as it may read the mirror that the
-    same run just wrote)."""
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    out = df.checkpoint(eager=True).write.mode("overwrite")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(table)
+    """A table in buckets, without its bucket column."""
+    return read_current(spark, table, ROWS).drop("_bucket")

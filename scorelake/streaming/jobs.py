@@ -21,26 +21,20 @@ from scorelake.operators import crawl
 from scorelake.operators.clean import _in_range, with_province
 from scorelake.operators.conform import conform_localized, conform_suffixed
 from scorelake.streaming.common import (
+    ROWS,
     read_buckets,
-    read_derived,
     read_mirror,
     read_stream,
-    replace,
     replace_buckets,
     run_until_caught_up,
-    table_exists,
     upsert,
 )
+from scorelake.sources.versions import publish, read_current
 
 
 def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None,
-                max_files: int | None = None, with_body: bool = False, lateness: str | None = None) -> DataFrame:
-    """Both crawl logs as one stream with ``source`` and ``candidate_no``.
-
-    With ``lateness``, each log gets its own event-time watermark before the union: the logs
-    are separate timelines (different exam years), and Spark keeps the union's watermark at the
-    lower of the two, so one log never makes the other's rows late.
-    """
+                max_files: int | None = None, with_body: bool = False) -> DataFrame:
+    """Both crawl logs as one stream with ``source`` and ``candidate_no``."""
     cols = ["source", "candidate_no", "url", "status", "fetched_at"] + (["body"] if with_body else [])
     parts = []
     if html_path:
@@ -51,8 +45,6 @@ def _log_stream(spark: SparkSession, html_path: str | None, api_path: str | None
             .withColumn("source", F.lit("api"))
             .withColumn("candidate_no", candidate_from_url("url"))
         )
-    if lateness:
-        parts = [p.withWatermark("fetched_at", lateness) for p in parts]
     out = parts[0].select(*cols)
     for p in parts[1:]:
         out = out.unionByName(p.select(*cols))
@@ -73,17 +65,31 @@ def stream_fetch_archive(spark: SparkSession, html_path: str, api_path: str, out
                          max_files: int | None = None) -> DataFrame:
     """The response archive: per URL (compared exactly), its answered fetch with the latest time.
 
-    Rows with a NULL status never enter the archive; exact repeats collapse.
+    Rows with a NULL status never enter the archive; exact repeats collapse. The archive itself is
+    the only memory between micro-batches, so no page body is kept in streaming state. Its buckets
+    hold the URLs of at most 10,000 candidate numbers each, and a micro-batch rewrites only those
+    it has fetches for.
     """
     log = _log_stream(spark, html_path, api_path, max_files, with_body=True).where(F.col("status").isNotNull())
-    latest = log.groupBy("url").agg(
-        F.max_by(F.struct("source", "status", "fetched_at", "body"), "fetched_at").alias("_latest")
-    )
+    number = F.regexp_extract("url", "[0-9]{8}", 0)
+    other = F.concat(F.lit("other"), F.pmod(F.xxhash64("url"), F.lit(64)))
+    log = log.withColumn("_bucket", F.when(number != "", F.concat(F.lit("c"), F.left(number, F.lit(4)))).otherwise(other))
+    fetch = F.struct("source", "status", "fetched_at", "body")
 
-    def batch(changes: DataFrame, _batch_id: int) -> None:
-        upsert(changes.sparkSession, changes.select("url", "_latest.*"), out, ["url"])
+    def batch(rows: DataFrame, _batch_id: int) -> None:
+        s = rows.sparkSession
+        touched = [r["_bucket"] for r in rows.select("_bucket").distinct().collect()]
+        if not touched:
+            return
+        fetches = rows.select("_bucket", "url", fetch.alias("_f"))
+        archive = read_current(s, out, ROWS)
+        if archive is not None:
+            known = archive.where(F.col("_bucket").isin(touched))
+            fetches = fetches.unionByName(known.select("_bucket", "url", fetch.alias("_f")))
+        latest = fetches.groupBy("_bucket", "url").agg(F.max_by("_f", F.col("_f.fetched_at")).alias("_f"))
+        replace_buckets(latest.select("_bucket", "url", "_f.*"), out, touched)
 
-    run_until_caught_up(latest, checkpoint, batch)
+    run_until_caught_up(log, checkpoint, batch, output_mode="append")
     return read_mirror(spark, out).select("source", "url", "status", "fetched_at", "body")
 
 
@@ -125,7 +131,7 @@ def stream_html_scores(spark: SparkSession, html_path: str, out: str, checkpoint
         replace_buckets(scores, out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return read_derived(spark, out).select(*S.SCORE_COLUMNS)
+    return read_mirror(spark, out).select(*S.SCORE_COLUMNS)
 
 
 def stream_clean_scores(spark: SparkSession, feed_paths: dict[int, str], boards: DataFrame, out: str,
@@ -178,17 +184,17 @@ def stream_clean_scores(spark: SparkSession, feed_paths: dict[int, str], boards:
                         quarantine, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return read_derived(spark, out).select("year", "id", "board_id", "province", *S.SUBJECTS)
+    return read_mirror(spark, out).select("year", "id", "board_id", "province", *S.SUBJECTS)
 
 
 def crawl_throughput_windows(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
-                             max_files: int | None = None, minutes: int = 10, lateness: str = "30 days") -> DataFrame:
+                             max_files: int | None = None, minutes: int = 10) -> DataFrame:
     """Fetches per ten-minute UTC window and outcome class, per log.
 
-    Windows stay open for ``lateness`` after the latest fetch time seen, so late and re-fetched
-    rows are still counted; each micro-batch upserts the windows it changed.
+    Windows never close, so a row counts however late it arrives: the state is one small row for
+    each log and window. Each micro-batch upserts the windows it changed.
     """
-    log = _log_stream(spark, html_path, api_path, max_files, lateness=lateness)
+    log = _log_stream(spark, html_path, api_path, max_files)
     counts = log.groupBy("source", F.window("fetched_at", f"{minutes} minutes")).agg(*crawl.window_counts())
 
     def batch(changes: DataFrame, _batch_id: int) -> None:
@@ -231,7 +237,7 @@ def crawl_sessions(spark: SparkSession, html_path: str, api_path: str, out: str,
         spans = s.read.parquet(landing).where(F.col("batch") == batch_id).groupBy("source").agg(
             F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")
         )
-        old = s.read.parquet(out).select(*cols) if table_exists(s, out) else None
+        old = read_current(s, out, ROWS)
         if old is not None:
             touched = old.join(spans, "source").where(
                 (F.col("session_end") >= F.col("lo") - gap) & (F.col("session_start") <= F.col("hi") + gap)
@@ -265,10 +271,10 @@ def crawl_sessions(spark: SparkSession, html_path: str, api_path: str, out: str,
             for source, lo, hi in ranges:
                 keep = keep & ~((F.col("source") == source) & F.col("session_start").between(lo, hi))
             sessions = old.where(keep).unionByName(sessions)
-        replace(sessions, out)
+        publish({ROWS: sessions}, out)
 
     run_until_caught_up(log, checkpoint, batch, output_mode="append")
-    return spark.read.parquet(out).select(*cols)
+    return read_current(spark, out, ROWS).select(*cols)
 
 
 def stream_board_progress(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
@@ -290,7 +296,7 @@ def stream_board_progress(spark: SparkSession, html_path: str, api_path: str, ou
         replace_buckets(progress, out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return read_derived(spark, out).select("source", "board_id", "hour_start", "new_found")
+    return read_mirror(spark, out).select("source", "board_id", "hour_start", "new_found")
 
 
 def board_completion_events(spark: SparkSession, html_path: str, api_path: str, out: str, checkpoint: str,
@@ -315,4 +321,4 @@ def board_completion_events(spark: SparkSession, html_path: str, api_path: str,
         replace_buckets(events.withColumn("_bucket", _board_bucket_of_board()), out, touched)
 
     run_until_caught_up(state, checkpoint, batch)
-    return read_derived(spark, out).select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")
+    return read_mirror(spark, out).select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")

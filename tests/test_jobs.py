@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from scorelake import schema as S
 from scorelake.plans import queries, refresh
+from scorelake.sources.versions import read_current
 from tests import brute
 from tests.compare import multiset
 
@@ -23,32 +24,32 @@ def _inputs(folder):
     }
 
 
-def _targets(tmp_path):
-    return {n: str(tmp_path / "published" / n) for n in ("scores_2022", "scores_2023", "boards")}
+def _target(tmp_path):
+    return str(tmp_path / "published")
 
 
 def _copy_inputs(src, dest):
     os.makedirs(dest, exist_ok=True)
     for name in ("score_feed_2022", "score_feed_2023", "exam_boards"):
-        shutil.copy(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
+        shutil.copyfile(f"{src}/{name}.parquet", f"{dest}/{name}.parquet")
     return _inputs(dest)
 
 
 def test_gate_publishes_all_three_when_all_are_present(spark, sf0001, tmp_path):
-    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, _inputs(sf0001), _targets(tmp_path)).collect()}
+    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, _inputs(sf0001), _target(tmp_path)).collect()}
     assert all(r["present"] and r["published"] and r["row_count"] > 0 for r in report.values())
-    targets = _targets(tmp_path)
-    assert spark.read.parquet(targets["boards"]).count() == report["boards"]["row_count"]
+    target = _target(tmp_path)
+    assert read_current(spark, target, "boards").count() == report["boards"]["row_count"]
     for name in ("scores_2022", "scores_2023"):
         # Records that are not JSON objects are skipped, every other record is kept.
-        published = spark.read.parquet(targets[name]).count()
+        published = read_current(spark, target, name).count()
         assert 0 < published <= report[name]["row_count"]
 
 
 def test_gate_skips_everything_when_an_input_is_missing(spark, sf0001, tmp_path):
     paths = _copy_inputs(sf0001, str(tmp_path / "in"))
     os.remove(paths["scores_2023"])
-    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, paths, _targets(tmp_path)).collect()}
+    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, paths, _target(tmp_path)).collect()}
     assert not report["scores_2023"]["present"] and report["scores_2023"]["row_count"] is None
     assert not any(r["published"] for r in report.values())
     assert not os.path.exists(tmp_path / "published")
@@ -58,7 +59,7 @@ def test_gate_skips_everything_when_an_input_is_empty(spark, sf0001, tmp_path):
     paths = _copy_inputs(sf0001, str(tmp_path / "in"))
     spark.createDataFrame([], "record string").coalesce(1).write.mode("overwrite").parquet(str(tmp_path / "empty"))
     paths["scores_2022"] = str(tmp_path / "empty")
-    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, paths, _targets(tmp_path)).collect()}
+    report = {r["dataset"]: r for r in refresh.gated_refresh(spark, paths, _target(tmp_path)).collect()}
     assert report["scores_2022"]["present"] and report["scores_2022"]["row_count"] == 0
     assert not any(r["published"] for r in report.values())
     assert not os.path.exists(tmp_path / "published")
@@ -70,7 +71,7 @@ def test_gate_fails_before_any_write_on_an_unparseable_input(spark, sf0001, tmp_
     with open(paths["boards"], "w") as f:
         f.write("version https://example.invalid/spec/v1\noid sha256:0\nsize 1\n")
     with pytest.raises(Exception):
-        refresh.gated_refresh(spark, paths, _targets(tmp_path))
+        refresh.gated_refresh(spark, paths, _target(tmp_path))
     assert not os.path.exists(tmp_path / "published")
 
 
@@ -78,10 +79,10 @@ def test_merge_twice_equals_merge_once(spark, sf001):
     once = multiset(queries.merge_recrawl_into_scores(spark, sf001).collect())
     twice_table = refresh.merge_recrawl(
         spark,
-        queries.dataset_path(spark, sf001, "merged_scores"),
+        queries.dataset_path(spark, sf001, "merged"),
+        queries.inputs.clean(spark, sf001),
         queries._crawl_scores(spark, sf001),
         queries.inputs.boards(spark, sf001),
-        queries.dataset_path(spark, sf001, "_staging", "merged_scores_again"),
     )
     assert multiset(twice_table.collect()) == once
     origins = {r[-1] for r in once}
@@ -173,7 +174,7 @@ def test_recheck_changes_equals_brute_force(spark, sf001):
 
 def test_validation_passes_the_other_records_on_unchanged(spark, sf001):
     failing = queries.validate_score_feeds(spark, sf001).collect()
-    passed = spark.read.parquet(queries.dataset_path(spark, sf001, "feed_validated")).collect()
+    passed = read_current(spark, queries.dataset_path(spark, sf001, "validated"), "passed").collect()
     raw = []
     for year in (2022, 2023):
         raw += [(year, r["record"]) for r in spark.read.parquet(f"{sf001}/score_feed_{year}.parquet").collect()]
@@ -183,7 +184,7 @@ def test_validation_passes_the_other_records_on_unchanged(spark, sf001):
 
 def test_clean_scores_quarantine_holds_exactly_the_conflicting_ids(spark, sf001):
     clean_rows = queries.clean_scores(spark, sf001).collect()
-    quarantine = spark.read.parquet(queries.dataset_path(spark, sf001, "clean_scores_quarantine")).collect()
+    quarantine = read_current(spark, queries.dataset_path(spark, sf001, "clean"), "quarantine").collect()
     dups = {(r["year"], r["id"]): r["versions"] for r in queries.duplicate_candidates(spark, sf001).collect()}
     conflicting = {k for k, v in dups.items() if v > 1}
     assert {(r["year"], r["id"]) for r in quarantine} <= conflicting

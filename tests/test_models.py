@@ -158,8 +158,7 @@ def test_approx_distinct_within_five_percent_and_exact_when_small(spark, sf001):
 def test_imputation_beats_the_mean_on_held_out_candidates(spark, sf001, clean_rows):
     rows = queries.missing_score_imputation(spark, sf001).collect()
     assert rows and all(0.0 <= r["predicted_foreign_language"] <= 10.0 for r in rows)
-    missing = {(r["year"], r["id"]) for r in clean_rows if r["foreign_language"] is None
-               and r["mathematics"] is not None and r["literature"] is not None}
+    missing = {(r["year"], r["id"]) for r in clean_rows if r["foreign_language"] is None}
     assert {(r["year"], r["id"]) for r in rows} == missing
     for year in (2022, 2023):
         fl = np.array([r["foreign_language"] for r in clean_rows if r["year"] == year and r["foreign_language"] is not None])
