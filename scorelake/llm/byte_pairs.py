@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from scorelake.llm.pretokens import cuts, pieces, portions
 
 #: Cuts whose ids a worker keeps; beyond that it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+#: Characters whose new pieces are merged together.
+PORTION = 3_000_000
 
 
 class RankQueue:
@@ -196,7 +198,7 @@ def token_ids(text: Column, rank_file: bytes) -> Column:
         bpe = encoder(rank_file)
         for texts in batches:
             yield pd.Series(
-                [np.frombuffer(i, "<i4") for part in portions(texts) for i in bpe.encode(part)]
+                [np.frombuffer(i, "<i4") for part in portions(texts, PORTION) for i in bpe.encode(part)]
             )
 
     return encode(text)
@@ -216,7 +218,7 @@ def encoding_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
         for texts in batches:
             rows = [
                 (len(i) // 4, hashlib.sha256(i).hexdigest(), hashlib.sha256(bpe.decode(i)).hexdigest())
-                for part in portions(texts)
+                for part in portions(texts, PORTION)
                 for i in bpe.encode(part)
             ]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])

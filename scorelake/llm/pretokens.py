@@ -42,7 +42,7 @@ def pieces(cut: str) -> list[str]:
     return PIECES.findall(cut)
 
 
-def portions(texts: Iterable[str | None], chars: int = 4_000_000) -> Iterator[list[str]]:
+def portions(texts: Iterable[str | None], chars: int = 2_000_000) -> Iterator[list[str]]:
     """The texts in order, null ones as empty, in lists of about ``chars`` characters."""
     part, size = [], 0
     for text in texts:

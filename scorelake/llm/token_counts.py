@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from scorelake.llm.pretokens import cuts, pieces
 
 #: What a worker keeps of cuts and of transitions; beyond that it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 CHUNK = 4096
 BYTES = [bytes([b]) for b in range(256)]
 
