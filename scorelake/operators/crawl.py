@@ -139,7 +139,9 @@ def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses:
         .withColumn("_ch", F.last("_h", True).over(before))
         .select(*keys, "_block", "_cm", "_cmh", "_ch")
     )
-    rows = rows.join(blocks, [*keys, "_block"])
+    # Candidate numbers bound the blocks (see above) and the boards, so both are broadcast: a join
+    # on the board would put a large one into one task.
+    rows = rows.join(F.broadcast(blocks), [*keys, "_block"])
     m_at = F.col("_cm") + F.col("_lm")
     m_at_hit = F.when(F.col("_lmh").isNotNull(), F.col("_cm") + F.col("_lmh")).otherwise(F.coalesce("_cmh", F.lit(0)))
     rows = rows.withColumn("miss_run", (m_at - m_at_hit).cast("int")).withColumn(
@@ -148,7 +150,7 @@ def annotate_runs(outcomes: DataFrame, keys=("source", "board_id"), max_misses:
     ends = rows.groupBy(*keys).agg(
         F.min(F.when(miss & (F.col("miss_run") > max_misses), F.col("ordinal"))).alias("end_ordinal")
     )
-    rows = rows.join(ends, keys).withColumn(
+    rows = rows.join(F.broadcast(ends), keys).withColumn(
         "kept", F.col("end_ordinal").isNull() | (F.col("ordinal") < F.col("end_ordinal"))
     )
     return rows.drop("_block", "_lm", "_lmh", "_lh", "_prev_lh", "_cm", "_cmh", "_ch")
@@ -310,39 +312,31 @@ def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: i
     )
 
 
-def crawl_sessions(log: DataFrame, gap_minutes: float = 15, block_minutes: int = 60) -> DataFrame:
+def crawl_sessions(log: DataFrame, gap_minutes: float = 15) -> DataFrame:
     """Split each source's fetches, in time order, into sessions: a new session starts where the
     time since the previous row exceeds the gap.
 
-    The previous row's time is found per time block of ``block_minutes`` (its own window
-    partition) and, for a block's first row, from a small table of per-block latest times, so a
-    long busy crawl never sits in one task. Returns per session its first and last fetch, rows
-    (repeats counted) and distinct candidate numbers.
+    Fetches are first counted in time slots as long as the gap. No session can end inside a slot,
+    so sessions are found on the slots, of which there are few however busy the crawl was.
+    Returns per session its first and last fetch, rows (repeats counted) and distinct candidate
+    numbers.
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    block_us = block_minutes * 60 * 1_000_000
-    rows = log.select("source", "candidate_no", "fetched_at", F.unix_micros("fetched_at").alias("_t")).where(
-        F.col("_t").isNotNull()
-    ).withColumn("_block", F.floor(F.col("_t") / block_us))
-    in_block = Window.partitionBy("source", "_block").orderBy("_t")
-    rows = materialize(rows.withColumn("_prev", F.lag("_t").over(in_block)))
-    last_in_block = rows.groupBy("source", "_block").agg(F.max("_t").alias("_last"))
-    before = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_block.select("source", "_block", F.max("_last").over(before).alias("_carry"))
-    rows = rows.join(carry, ["source", "_block"]).withColumn("_prev", F.coalesce("_prev", "_carry"))
-    rows = rows.withColumn("_starts", F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") > gap_us))
-    # A range frame takes in rows of equal time, so repeats of a fetch always share its session.
-    running = Window.partitionBy("source", "_block").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_lstart", F.max(F.when(F.col("_starts"), F.col("_t"))).over(running))
-    starts = rows.groupBy("source", "_block").agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_bstart"))
-    start_carry = starts.select("source", "_block", F.max("_bstart").over(before).alias("_cstart"))
-    rows = rows.join(start_carry, ["source", "_block"]).withColumn("_session", F.coalesce("_lstart", "_cstart"))
-    return rows.groupBy("source", "_session").agg(
-        F.min("fetched_at").alias("session_start"),
+    time = F.unix_micros("fetched_at")
+    rows = log.where(F.col("fetched_at").isNotNull()).select(
+        "source", "candidate_no", "fetched_at", (time - F.pmod(time, F.lit(max(gap_us, 1)))).alias("_slot")
+    )
+    slots = rows.groupBy("source", "_slot").agg(F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last"))
+    in_time = Window.partitionBy("source").orderBy("_slot")
+    quiet = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_time))
+    slots = slots.withColumn("_starts", F.coalesce(quiet > gap_us, F.lit(True))).select(
+        "source", "_slot", F.max(F.when(F.col("_starts"), F.col("_first"))).over(in_time).alias("session_start")
+    )
+    return rows.join(slots, ["source", "_slot"]).groupBy("source", "session_start").agg(
         F.max("fetched_at").alias("session_end"),
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("candidate_no").alias("candidates"),
-    ).drop("_session")
+    )
 
 
 def utc_floor(ts: Column | str, seconds: int) -> Column:
@@ -414,7 +408,7 @@ def board_completion_events(state: DataFrame, max_misses: int = MAX_MISSES) -> D
         & (F.col("ordinal") > F.coalesce("last_kept_hit", F.lit(0)))
         & (F.col("ordinal") <= F.col("end_ordinal"))
     )
-    ended = r.drop("end_ordinal").join(last_hit, ["source", "board_id"]).where(in_run).groupBy(
+    ended = r.drop("end_ordinal").join(F.broadcast(last_hit), ["source", "board_id"]).where(in_run).groupBy(
         "source", "board_id", "end_ordinal", "last_kept_hit"
     ).agg(F.max("first_miss_at").alias("ended_at"))
     return ended.select("source", "board_id", "end_ordinal", "last_kept_hit", "ended_at")

@@ -280,7 +280,9 @@ def candidate_grid(spark: SparkSession, data_dir: str, year: int = 2022, max_ord
 def resolve_responses(spark: SparkSession, data_dir: str, max_ordinal: int = 1000) -> DataFrame:
     """Each 2022 request of the candidate grid with its stored response."""
     grid = candidate_grid(spark, data_dir, 2022, max_ordinal)
-    return crawl.resolve_responses(grid, read_html_fetches(spark, data_dir))
+    # Pages outside the grid are left out before any page body is shuffled.
+    asked = crawl.ordinal_of("candidate_no").between(1, max_ordinal)
+    return crawl.resolve_responses(grid, read_html_fetches(spark, data_dir).where(asked))
 
 
 def miss_run_cutoff(spark: SparkSession, data_dir: str, max_misses: int = 20) -> DataFrame:

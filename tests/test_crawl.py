@@ -234,7 +234,7 @@ def test_sessions_windows_and_progress_equal_brute_force(spark, sf001):
             if c is not None:
                 cands.add(c)
         expected.add((source, start, last, n, len(cands)))
-    got = {tuple(r) for r in crawl.crawl_sessions(log_df, block_minutes=7).collect()}
+    got = {tuple(r) for r in crawl.crawl_sessions(log_df).collect()}
     assert got == expected
     # Ten-minute windows.
     win = Counter()

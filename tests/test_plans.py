@@ -72,3 +72,12 @@ def test_stopping_rule_windows_never_span_a_whole_board(spark, sf001):
     plan = _explain(queries.miss_run_cutoff(spark, sf001), "simple")
     windows = re.findall(r"windowspecdefinition\(([^)]*)\)", plan)
     assert windows and all("_block" in w for w in windows)
+
+
+def test_no_candidate_is_shuffled_by_board(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _explain(queries.miss_run_cutoff(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
