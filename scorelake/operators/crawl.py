@@ -251,12 +251,17 @@ def allowed_host_fetches(log: DataFrame, hosts: dict[str, str]) -> DataFrame:
     return log.where(cond).select("source", "url", "status", "fetched_at")
 
 
-def request_urls(grid: DataFrame, template: str, allowed_hosts: tuple[str, ...] | None = None) -> DataFrame:
-    """Put each candidate number into a URL (``template`` holds ``{candidate_no}``, in the path or
-    in the query string) and, with ``allowed_hosts``, keep only URLs on those hosts or their
-    subdomains."""
+def request_url(template: str) -> Column:
+    """The URL of ``candidate_no``; ``template`` holds ``{candidate_no}``, in the path or in the query
+    string."""
     prefix, _, suffix = template.partition("{candidate_no}")
-    out = grid.withColumn("url", F.concat(F.lit(prefix), F.col("candidate_no"), F.lit(suffix)))
+    return F.concat(F.lit(prefix), F.col("candidate_no"), F.lit(suffix))
+
+
+def request_urls(grid: DataFrame, template: str, allowed_hosts: tuple[str, ...] | None = None) -> DataFrame:
+    """Add each candidate number's URL (see :func:`request_url`) and, with ``allowed_hosts``, keep only
+    URLs on those hosts or their subdomains."""
+    out = grid.withColumn("url", request_url(template))
     if allowed_hosts:
         keep = F.lit(False)
         for host in allowed_hosts:
@@ -265,29 +270,28 @@ def request_urls(grid: DataFrame, template: str, allowed_hosts: tuple[str, ...]
     return out
 
 
-def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000, chunk: int = 10_000) -> DataFrame:
-    """Every board and ordinal from 1 to ``max_ordinal``, with the zero-padded candidate number
-    and the request URL (``url_template`` with ``{candidate_no}`` in it).
+def numbered(boards: DataFrame, last: str, chunk: int = 10_000) -> DataFrame:
+    """One row per row of ``boards`` and ordinal from 1 to its column ``last``, with the zero-padded
+    ``candidate_no``.
 
-    ``boards`` needs a ``board_id`` column. Ordinals are generated in chunks, and the chunks are
-    spread over tasks before they are expanded, so a large bound does not end up in one task.
+    Ordinals are generated in chunks, and the chunks are spread over tasks before they are expanded,
+    so a large board does not end up in one task.
     """
+    starts = boards.where(F.col(last) >= 1).withColumn("_start", F.explode(F.sequence(F.lit(1), F.col(last), F.lit(chunk))))
+    ordinals = F.sequence(F.col("_start"), F.least(F.col("_start") + chunk - 1, F.col(last)))
+    rows = starts.repartition("board_id", "_start").withColumn("ordinal", F.explode(ordinals)).drop("_start")
+    return rows.withColumn("candidate_no", F.format_string("%02d%06d", F.col("board_id"), F.col("ordinal")))
+
+
+def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000) -> DataFrame:
+    """Every board and ordinal from 1 to ``max_ordinal``, with the zero-padded candidate number
+    and the request URL (``url_template`` with ``{candidate_no}`` in it). ``boards`` needs a
+    ``board_id`` column."""
     if not 1 <= max_ordinal <= S.MAX_ORDINAL:
         raise ValueError(f"max_ordinal must be between 1 and {S.MAX_ORDINAL}")
-    n_chunks = (max_ordinal + chunk - 1) // chunk
-    chunks = boards.select("board_id").where(F.col("board_id").isNotNull()).distinct().select(
-        "board_id", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("_chunk")
-    )
-    if n_chunks > 1:
-        chunks = chunks.repartition("board_id", "_chunk")
-    lo = F.col("_chunk") * chunk + 1
-    hi = F.least(lo + chunk - 1, F.lit(max_ordinal))
-    grid = chunks.select("board_id", F.explode(F.sequence(lo, hi)).alias("ordinal"))
-    candidate_no = F.format_string("%02d%06d", F.col("board_id"), F.col("ordinal"))
-    numbered = grid.select(
-        F.col("board_id").cast("int"), F.col("ordinal").cast("int"), candidate_no.alias("candidate_no")
-    )
-    return request_urls(numbered, url_template)
+    asked = boards.select(F.col("board_id").cast("int")).where(F.col("board_id").isNotNull()).distinct()
+    grid = numbered(asked.withColumn("_last", F.lit(max_ordinal)), "_last")
+    return request_urls(grid.select("board_id", "ordinal", "candidate_no"), url_template)
 
 
 def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: int | None = 404) -> DataFrame:

@@ -317,3 +317,61 @@ def identical_score_profiles(clean: DataFrame, min_scores: int = 6) -> DataFrame
         .where(F.col("group_size") >= 2)
     )
     return rows.join(groups, keys).select("year", "id", "board_id", "group_size", "group_id")
+
+
+def board_dashboard(clean: DataFrame, long: DataFrame, before: int = 2022, after: int = 2023) -> DataFrame:
+    """Every figure of the dashboard per year, board and subject, from the clean scores and their long
+    form: takers, mean, median, perfect and eliminating marks, the national mean, the board's rank
+    among listed boards and its change from the year ``before``.
+
+    All come from one histogram per board. Means are exact decimals (19 places tell any two means of
+    up to a million scores apart), so boards with equal means tie whatever the order of their scores.
+    """
+    keys = ["year", "board_id", "province", "subject"]
+    h = score_histogram(long, keys)
+
+    def at(position) -> F.Column:
+        return F.min(F.when(F.col("at_most") >= position, F.col("score")))
+
+    takers = F.col("takers")
+    boards = h.groupBy(*keys).agg(
+        F.max("takers").alias("takers"),
+        F.sum(F.col("score").cast("decimal(8,6)") * F.col("n")).cast("decimal(18,6)").alias("_total"),
+        ((at(F.floor((takers + 1) / 2)) + at(F.floor(takers / 2) + 1)) / 2).alias("median_score"),
+        F.sum(F.when(F.col("score") == 10.0, F.col("n")).otherwise(0)).alias("perfect"),
+        F.sum(F.when(F.col("score") <= 1.0, F.col("n")).otherwise(0)).alias("failing"),
+    ).withColumn("_mean", F.col("_total") / takers.cast("decimal(12,0)"))
+    nation = Window.partitionBy("year", "subject")
+    listed = F.col("province").isNotNull()
+    place = Window.partitionBy("year", "subject", listed).orderBy(F.col("_mean").desc(), "board_id")
+    earlier = F.max(F.when(F.col("year") == before, F.col("_mean"))).over(Window.partitionBy("board_id", "subject"))
+    candidates = clean.groupBy("year", "board_id").agg(F.count(F.lit(1)).alias("candidates"))
+    return boards.join(candidates, ["year", "board_id"]).select(
+        "year", "board_id", "subject", "province", "candidates", "takers", F.col("_mean").cast("double").alias("mean_score"),
+        "median_score", "perfect", "failing",
+        (F.sum("_total").over(nation).cast("double") / F.sum("takers").over(nation)).alias("national_mean"),
+        F.when(listed, F.row_number().over(place)).alias("rank"),
+        F.when(F.col("year") == after, F.col("_mean") - earlier).cast("double").alias("mean_change"),
+    )
+
+
+def suspicious_top_scores(long: DataFrame, top: float = 9.0) -> DataFrame:
+    """Each board's share of scores of at least ``top`` against the rest of the country, with the
+    z-value of a two-proportion test. A large positive ``z`` calls for a closer look.
+
+    ``z`` is NULL where there is nothing to compare: no other board, or no (or only) top scores.
+    """
+    boards = long.groupBy("year", "subject", "board_id", "province").agg(
+        F.count(F.lit(1)).alias("takers"), F.count_if(F.col("score") >= top).alias("high")
+    )
+    nation = Window.partitionBy("year", "subject")
+    rows = boards.withColumn("_all", F.sum("takers").over(nation)).withColumn("_high", F.sum("high").over(nation))
+    takers, high = F.col("takers"), F.col("high")
+    others, others_high = F.col("_all") - takers, F.col("_high") - high
+    share, elsewhere, p = F.try_divide(high, takers), F.try_divide(others_high, others), F.col("_high") / F.col("_all")
+    z = (share - elsewhere) / F.sqrt(p * (1 - p) * (1 / takers + F.try_divide(F.lit(1), others)))
+    comparable = (others > 0) & (F.col("_high") > 0) & (F.col("_high") < F.col("_all"))
+    return rows.select(
+        "year", "subject", "board_id", "province", "takers", "high", share.alias("share"), elsewhere.alias("share_elsewhere"),
+        F.when(comparable, F.when(high * others == others_high * takers, 0.0).otherwise(z)).alias("z"),
+    )

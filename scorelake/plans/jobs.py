@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from scorelake import schema as S
 from scorelake.operators.boards import etl_boards
 from scorelake.config import materialize
-from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, validate_feed
+from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, scores_long, validate_feed
 from scorelake.operators.conform import conform_year, sort_by_id
 from scorelake.operators.extract import extract_api_scores, extract_html_scores, localized_feed, suffixed_feed
+from scorelake.operators.reports import board_dashboard, score_distribution
 from scorelake.sources import publish_table
 from scorelake.sources.readers import feed_records
 from scorelake.sources.sinks import export_json_feed
@@ -63,6 +64,14 @@ def publish_clean_scores(spark: SparkSession, stacked: DataFrame, boards: DataFr
     return read_current(spark, target, "scores")
 
 
+def publish_dashboard(published: DataFrame, target: str) -> DataFrame:
+    """Replace the tables ``dashboard`` and ``score_distribution`` under ``target``, together, with
+    figures of the published clean scores."""
+    long = scores_long(published)
+    publish({"dashboard": board_dashboard(published, long), "score_distribution": score_distribution(long)}, target)
+    return read_current(published.sparkSession, target, "dashboard")
+
+
 def validate_and_quarantine(spark: SparkSession, feeds: dict[int, DataFrame], boards: DataFrame,
                             target: str) -> DataFrame:
     """Validate the raw feeds record by record. Under ``target``, failing records go to

@@ -17,7 +17,7 @@ from scorelake import schema as S
 from scorelake.config import checkpoint_root, dataset_path, table_path
 from scorelake.functions import board_id_of
 from scorelake.functions.api import fields_scores
-from scorelake.operators import approx, blocks, clean, crawl, extract, models, reports, sampling
+from scorelake.operators import approx, blocks, clean, crawl, extract, follow_up, models, reports, sampling
 from scorelake.operators.boards import clean_board_names as _clean_board_names
 from scorelake.operators.conform import etl_scores_localized as _etl_localized
 from scorelake.plans import inputs, jobs, refresh
@@ -197,6 +197,16 @@ def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.outlier_scores(inputs.long(spark, data_dir))
 
 
+def suspicious_top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each board's share of top scores against the rest of the country, to expose tampered results."""
+    return reports.suspicious_top_scores(inputs.long(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the clean scores once, then the dashboard and the histogram from that table."""
+    return jobs.publish_dashboard(clean_scores(spark, data_dir), dataset_path(spark, data_dir, "dashboard"))
+
+
 def block_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's totals for the five common admission subject combinations."""
     return blocks.block_scores(inputs.clean(spark, data_dir))
@@ -271,10 +281,34 @@ def missing_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- Crawl logs -------------------------------------------------------------------------------
 
 
+def _listed_boards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_exam_boards(spark, data_dir).select(F.trim("board_code").try_cast("int").alias("board_id"))
+
+
 def candidate_grid(spark: SparkSession, data_dir: str, year: int = 2022, max_ordinal: int = 1000) -> DataFrame:
     """Every lookup a crawl of ``year`` must make, up to ``max_ordinal`` per board."""
-    b = read_exam_boards(spark, data_dir).select(F.trim("board_code").try_cast("int").alias("board_id"))
-    return crawl.candidate_grid(b, URL_TEMPLATES[year], max_ordinal)
+    return crawl.candidate_grid(_listed_boards(spark, data_dir), URL_TEMPLATES[year], max_ordinal)
+
+
+def resume_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup a stopped crawl still has to make: failed, skipped and next ones."""
+    templates = {"html": URL_TEMPLATES[2022], "api": URL_TEMPLATES[2023]}
+    return follow_up.resume_crawl(_logs(spark, data_dir), _listed_boards(spark, data_dir), templates)
+
+
+def recrawl_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boards ranked for a follow-up crawl by unanswered lookups, dropped late hits and holes."""
+    return follow_up.recrawl_priority(_logs(spark, data_dir))
+
+
+def lost_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidates the sites know but whose scores reach no score table, and why."""
+    return follow_up.lost_candidates(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
+
+
+def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each candidate's scores with the time it held."""
+    return extract.score_history(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
 
 
 def resolve_responses(spark: SparkSession, data_dir: str, max_ordinal: int = 1000) -> DataFrame:

@@ -228,6 +228,30 @@ OUTLIER_SCORES_SQL = (
     "SELECT year, subject, id, board_id, score, z FROM s WHERE sd > 0 AND abs(z) > 3"
 )
 
+DASHBOARD_REFRESH_SQL = (
+    f"WITH c AS ({CLEAN_SCORES_SQL}), l AS ({SCORES_LONG_SQL}), "
+    "g AS (SELECT year, board_id, subject, province, count(*) AS takers, round(avg(score), 12) AS mean_score, "
+    "median(score) AS median_score, count(*) FILTER (WHERE score = 10) AS perfect, count(*) FILTER (WHERE score <= 1) AS failing "
+    "FROM l GROUP BY ALL) SELECT g.*, "
+    "(SELECT count(*) FROM c WHERE c.year = g.year AND c.board_id = g.board_id) AS candidates, "
+    "(SELECT avg(score) FROM l WHERE l.year = g.year AND l.subject = g.subject) AS national_mean, "
+    "CASE WHEN province IS NOT NULL THEN row_number() OVER (PARTITION BY year, subject, province IS NULL "
+    "ORDER BY mean_score DESC, board_id) END AS rank, "
+    "CASE WHEN year = 2023 THEN mean_score - (SELECT b.mean_score FROM g b WHERE b.year = 2022 AND b.board_id = g.board_id "
+    "AND b.subject = g.subject) END AS mean_change FROM g"
+)
+
+SUSPICIOUS_TOP_SCORES_SQL = (
+    f"WITH l AS ({SCORES_LONG_SQL}), g AS (SELECT year, subject, board_id, province, count(*) AS takers, "
+    "count(*) FILTER (WHERE score >= 9) AS high FROM l GROUP BY ALL), "
+    "o AS (SELECT *, (SELECT count(*) FROM l WHERE l.year = g.year AND l.subject = g.subject AND l.board_id <> g.board_id) AS others, "
+    "(SELECT avg((score >= 9)::INT) FROM l WHERE l.year = g.year AND l.subject = g.subject AND l.board_id <> g.board_id) AS share_elsewhere, "
+    "(SELECT avg((score >= 9)::INT) FROM l WHERE l.year = g.year AND l.subject = g.subject) AS p FROM g) "
+    "SELECT year, subject, board_id, province, takers, high, high / takers AS share, share_elsewhere, "
+    "CASE WHEN others > 0 AND p > 0 AND p < 1 THEN (high / takers - share_elsewhere) / sqrt(p * (1 - p) * (1 / takers + 1 / others)) END AS z "
+    "FROM o"
+)
+
 _BLOCKS = ", ".join(f"{a} + {b} + {c} AS {name}" for name, (a, b, c) in S.BLOCKS.items())
 
 BLOCK_SCORES_SQL = f"SELECT year, id, board_id, {_BLOCKS} FROM ({CLEAN_SCORES_SQL})"
@@ -366,6 +390,35 @@ RESOLVE_RESPONSES_SQL = (
     "r.fetched_at, r.body FROM g LEFT JOIN n USING (candidate_no) LEFT JOIN r ON r.candidate_no = g.candidate_no AND r.rk = 1"
 )
 
+RECRAWL_PRIORITY_SQL = (
+    f"WITH s AS ({RESPONSE_STATS_SQL}), g AS ({ORDINAL_GAPS_SQL}), q AS ({RETRY_QUEUE_SQL}), "
+    "f AS (SELECT source, board_id, dropped_hits, "
+    "(SELECT count(*) FROM q WHERE q.source = s.source AND TRY_CAST(substr(q.candidate_no, 1, 2) AS INTEGER) = s.board_id) AS unanswered, "
+    "(SELECT coalesce(sum(length), 0) FROM g WHERE g.source = s.source AND g.board_id = s.board_id) AS missing_ordinals FROM s) "
+    "SELECT *, row_number() OVER (PARTITION BY source ORDER BY unanswered DESC, dropped_hits DESC, missing_ordinals DESC, board_id) "
+    "AS rank FROM f"
+)
+
+RESUME_CRAWL_SQL = (
+    _runs(LOGS_SQL)
+    + ", e AS (SELECT source, board_id, min(end_ordinal) AS stop, max(ordinal) AS top, arg_max(miss_run, ordinal) AS run "
+    "FROM runs GROUP BY ALL), "
+    "asked AS (SELECT source, TRY_CAST(trim(board_code, ' ') AS INTEGER) AS board_id FROM exam_boards, (VALUES ('html'), ('api')) v(source) "
+    "WHERE TRY_CAST(trim(board_code, ' ') AS INTEGER) IS NOT NULL UNION SELECT source, board_id FROM e), "
+    "p AS (SELECT k.source, k.board_id, coalesce(stop, top, 0) AS last, "
+    "CASE WHEN stop IS NULL THEN 21 - coalesce(run, 0) ELSE 0 END AS more "
+    "FROM asked k LEFT JOIN e ON e.source = k.source AND e.board_id = k.board_id), "
+    "n AS (SELECT source, board_id, last, CAST(unnest(range(1, CAST(least(last + more, 999999) + 1 AS BIGINT))) AS INTEGER) AS ordinal FROM p), "
+    "m AS (SELECT *, lpad(CAST(board_id AS VARCHAR), 2, '0') || lpad(CAST(ordinal AS VARCHAR), 6, '0') AS no FROM n) "
+    "SELECT n.source, n.board_id, n.ordinal, "
+    "n.no AS candidate_no, "
+    "CASE n.source WHEN 'html' THEN 'https://diemthi.example.vn/giao-duc/diem-thi/2022/' || n.no || '.html' "
+    "ELSE 'https://api.tracuu.example.net/v2/lookup?id=' || n.no END AS url, "
+    "CASE WHEN n.ordinal > last THEN 'next' WHEN r.outcome IS NULL THEN 'skipped' ELSE 'retry' END AS reason "
+    "FROM m n LEFT JOIN runs r ON r.source = n.source AND r.board_id = n.board_id AND r.ordinal = n.ordinal "
+    "WHERE r.outcome IS NULL OR r.outcome = 'error'"
+)
+
 VALIDATE_SCORE_FEEDS_SQL = " UNION ALL ".join(
     (
         f"SELECT * FROM (WITH p AS (SELECT record, CASE WHEN json_valid(record) THEN json_type(record) END = 'OBJECT' AS obj "
@@ -423,6 +476,8 @@ def reference_sql() -> dict[str, str]:
         "score_equating": SCORE_EQUATING_SQL,
         "identical_score_profiles": IDENTICAL_SCORE_PROFILES_SQL,
         "outlier_scores": OUTLIER_SCORES_SQL,
+        "dashboard_refresh": DASHBOARD_REFRESH_SQL,
+        "suspicious_top_scores": SUSPICIOUS_TOP_SCORES_SQL,
         "block_scores": BLOCK_SCORES_SQL,
         "block_top_candidates": BLOCK_TOP_CANDIDATES_SQL,
         "province_top_scorers": PROVINCE_TOP_SCORERS_SQL,
@@ -432,6 +487,8 @@ def reference_sql() -> dict[str, str]:
         "miss_run_cutoff": MISS_RUN_CUTOFF_SQL,
         "response_stats": RESPONSE_STATS_SQL,
         "ordinal_gaps": ORDINAL_GAPS_SQL,
+        "recrawl_priority": RECRAWL_PRIORITY_SQL,
+        "resume_crawl": RESUME_CRAWL_SQL,
         "retry_queue": RETRY_QUEUE_SQL,
         "fetch_log_quality": FETCH_LOG_QUALITY_SQL,
         "candidate_grid": CANDIDATE_GRID_SQL,

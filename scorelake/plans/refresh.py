@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelake import schema as S
 from scorelake.config import materialize
@@ -39,6 +40,18 @@ def gated_refresh(spark: SparkSession, inputs: dict[str, str], target: str) -> D
     return spark.createDataFrame(rows, "dataset string, present boolean, row_count bigint, published boolean")
 
 
+def refreshed_tables(spark: SparkSession, inputs: dict[str, str], target: str) -> DataFrame:
+    """Run :func:`gated_refresh` and return the three published tables stacked, named in ``dataset``;
+    no rows if nothing was published."""
+    published = gated_refresh(spark, inputs, target).first()["published"]
+    scores = [read_current(spark, target, name).withColumn("dataset", F.lit(name)) for name in inputs] if published else []
+    columns = T.StructType([T.StructField("dataset", T.StringType()), *S.SCORE_TABLE, S.BOARD_TABLE["province"]])
+    out = spark.createDataFrame([], columns)
+    for table in scores:
+        out = out.unionByName(table, allowMissingColumns=True)
+    return out
+
+
 def crawl_versions(crawl: DataFrame) -> DataFrame:
     """Crawl rows per year and id: whether they agree, and their scores (from the lowest)."""
     rows = crawl.where(F.col("id").isNotNull())

@@ -41,10 +41,11 @@ def _normalise_header(name: str) -> str:
 def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a headered UTF-8 CSV, every column as text unless ``schema`` is given.
 
-    Header names are normalised (byte-order mark dropped, runs of white space including no-break
+    A quoted value may hold commas, line breaks and doubled quotes; as a line break may be inside a
+    value, each file is read by one task. Header names are normalised (byte-order mark dropped, runs of white space including no-break
     space turned into one space) so that a retyped column name resolves.
     """
-    reader = spark.read.options(header=True, inferSchema=False, encoding="UTF-8")
+    reader = spark.read.options(header=True, inferSchema=False, encoding="UTF-8", multiLine=True, escape='"')
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.csv(path)
