@@ -82,8 +82,8 @@ class Scanner:
     def scan(self, text: str, least: float) -> list[tuple[str, float, int, int]]:
         """Notices with the share of the template found and their span in characters. Of notices
         that overlap, the one with the most template words stays."""
-        lower = text.lower()
-        words = WORD.findall(lower)
+        # Words are lowered one by one: lower-casing can change a text's length, and so their places.
+        words = [word.lower() for word in WORD.findall(text)]
         cut = shingles(words)
         if self.marked.isdisjoint(cut):
             return []
@@ -102,8 +102,7 @@ class Scanner:
         for hit in sorted(found, key=lambda h: (-h[1] * h[0], h[2:])):
             if all(hit[4] < other[3] or hit[3] > other[4] for other in kept):
                 kept.append(hit)
-        # Lower-casing can change a text's length, so places are looked up in the text itself.
-        spans = [m.span() for m in WORD.finditer(text if len(text) == len(lower) else lower)]
+        spans = [m.span() for m in WORD.finditer(text)]
         return [(n, share, spans[a][0], spans[b][1]) for _, share, n, a, b in sorted(kept, key=lambda h: h[3])]
 
 

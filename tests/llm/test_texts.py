@@ -139,7 +139,7 @@ def test_mixed_and_wordless_texts(spark):
 
 def test_license_notices(spark):
     grant = licenses.TEMPLATES["MIT-grant"].replace("software", "program").replace("\n", " ")
-    texts = [(1, f"So it is. {grant} and more"), (2, "Licensed under CC BY-NC 4.0."), *odd_texts()[2:]]
+    texts = [(1, f"İ: so it is. {grant} and more"), (2, "Licensed under CC BY-NC 4.0."), *odd_texts()[2:]]
     found = licenses.find_notices(documents(spark, texts)).collect()
     assert [(r["doc_id"], r["license"]) for r in found] == [(1, "MIT-grant"), (2, "CC-BY-NC-4.0")]
     assert texts[0][1][found[0]["start"] : found[0]["stop"]] == grant
