@@ -26,23 +26,22 @@ def province_candidates_math(clean: DataFrame) -> DataFrame:
 
 def subject_summary(long: DataFrame) -> DataFrame:
     """Count, mean, exact median, min and max per year, subject and province, plus a national row
-    per year and subject, in one pass with grouping sets (NULL province is its own group)."""
-    g = long.groupingSets(
-        [[F.col("year"), F.col("subject"), F.col("province")], [F.col("year"), F.col("subject")]],
-        "year", "subject", "province",
-    ).agg(
-        F.grouping("province").alias("_national"),
-        F.count(F.lit(1)).alias("takers"),
-        F.avg("score").alias("mean_score"),
-        F.median("score").alias("median_score"),
+    per year and subject (NULL province is its own group). Rows are counted per score first; only
+    those counts are added up twice."""
+    counts = long.groupBy("year", "subject", "province", "score").agg(F.count(F.lit(1)).alias("_rows"))
+    levels = F.array(
+        F.struct(F.lit("province").alias("level"), F.col("province")),
+        F.struct(F.lit("national").alias("level"), F.lit(None).cast("string").alias("province")),
+    )
+    keys = ["year", "subject", "level", "province"]
+    h = score_histogram(counts.select("year", "subject", "score", "_rows", F.inline(levels)), keys, F.sum("_rows"))
+    return h.groupBy(*keys).agg(
+        F.max("takers").alias("takers"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
+        median_of_histogram().alias("median_score"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
     )
-    return g.select(
-        "year", "subject",
-        F.when(F.col("_national") == 1, "national").otherwise("province").alias("level"),
-        "province", "takers", "mean_score", "median_score", "min_score", "max_score",
-    )
 
 
 def score_distribution(long: DataFrame, width: float = 0.25) -> DataFrame:
@@ -132,15 +131,16 @@ def province_subject_pivot(clean: DataFrame) -> DataFrame:
     )
 
 
-def score_histogram(long: DataFrame, keys=("year", "subject")) -> DataFrame:
-    """Rows per distinct score within each group of ``keys``, with cumulative counts.
+def score_histogram(long: DataFrame, keys=("year", "subject"), rows: F.Column | None = None) -> DataFrame:
+    """Rows per distinct score within each group of ``keys``, with cumulative counts. ``rows`` is the
+    aggregate that counts them, where ``long`` is itself a table of counts.
 
     ``n`` counts rows with exactly the score, ``below`` rows with a lower score, ``at_most`` rows
     with the score or lower and ``takers`` all rows of the group. The histogram has one row per
     distinct score, so the windows over it are small.
     """
     keys = list(keys)
-    h = long.groupBy(*keys, "score").agg(F.count(F.lit(1)).alias("n"))
+    h = long.groupBy(*keys, "score").agg((F.count(F.lit(1)) if rows is None else rows).alias("n"))
     w = Window.partitionBy(*keys).orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         h.withColumn("at_most", F.sum("n").over(w))
@@ -149,6 +149,14 @@ def score_histogram(long: DataFrame, keys=("year", "subject")) -> DataFrame:
     )
 
 
+def median_of_histogram() -> F.Column:
+    """The median of each group of :func:`score_histogram`: its middle score, or the mean of the two."""
+    def at(position: F.Column) -> F.Column:
+        return F.min(F.when(F.col("at_most") >= position, F.col("score")))
+
+    return (at(F.floor((F.col("takers") + 1) / 2)) + at(F.floor(F.col("takers") / 2) + 1)) / 2
+
+
 def score_percentiles(long: DataFrame, percents=(10, 25, 50, 75, 90)) -> DataFrame:
     """Exact nearest-rank percentiles per year and subject: pX is the score at position
     ceil(X/100 * takers) in ascending order."""
@@ -328,19 +336,13 @@ def board_dashboard(clean: DataFrame, long: DataFrame, before: int = 2022, after
     up to a million scores apart), so boards with equal means tie whatever the order of their scores.
     """
     keys = ["year", "board_id", "province", "subject"]
-    h = score_histogram(long, keys)
-
-    def at(position) -> F.Column:
-        return F.min(F.when(F.col("at_most") >= position, F.col("score")))
-
-    takers = F.col("takers")
-    boards = h.groupBy(*keys).agg(
+    boards = score_histogram(long, keys).groupBy(*keys).agg(
         F.max("takers").alias("takers"),
         F.sum(F.col("score").cast("decimal(8,6)") * F.col("n")).cast("decimal(18,6)").alias("_total"),
-        ((at(F.floor((takers + 1) / 2)) + at(F.floor(takers / 2) + 1)) / 2).alias("median_score"),
+        median_of_histogram().alias("median_score"),
         F.sum(F.when(F.col("score") == 10.0, F.col("n")).otherwise(0)).alias("perfect"),
         F.sum(F.when(F.col("score") <= 1.0, F.col("n")).otherwise(0)).alias("failing"),
-    ).withColumn("_mean", F.col("_total") / takers.cast("decimal(12,0)"))
+    ).withColumn("_mean", F.col("_total") / F.col("takers").cast("decimal(12,0)"))
     nation = Window.partitionBy("year", "subject")
     listed = F.col("province").isNotNull()
     place = Window.partitionBy("year", "subject", listed).orderBy(F.col("_mean").desc(), "board_id")
