@@ -28,8 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         smaller = upper.join(least, "b").select("root", F.when(F.col("a") > F.col("root"), F.col("a")))
         done = smaller.toDF("a", "b").where("b is not null").union(least.select("root", "b"))
         after = materialize(done.distinct())
-        # Settled once no node is both below one node and above another.
-        if after.join(after.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
+        # Settled once no node is below two others, or both below one node and above another.
+        shared = after.groupBy("b").count().where("count > 1")
+        if shared.isEmpty() and after.join(after.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
             break
         pairs = after
     return after.select(F.col("b").alias("node"), F.col("a").alias("root")).union(

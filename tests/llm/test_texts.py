@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scorelake.llm import byte_pairs, languages, licenses, repeats, simhash, token_counts
+from scorelake.llm import byte_pairs, components, languages, licenses, repeats, simhash, token_counts
 from scorelake.llm.queries import document_languages, tokenizer_path
 from tests.llm.rows import documents, odd_texts, prose
 
@@ -94,6 +94,12 @@ def test_near_duplicates_are_all_linked(spark, monkeypatch, crowded):
     assert kept.count() == len(groups) and len(kept.columns) == 10
 
 
+def test_a_node_between_two_smaller_ones_joins_them(spark):
+    links = spark.createDataFrame([(1, 4), (4, 3), (3, 5), (5, 2), (8, 7)], "a long, b long")
+    found = components.components(links).collect()
+    assert sorted(map(tuple, found)) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (7, 7), (8, 7)]
+
+
 @pytest.mark.parametrize("crowded", [2000, 1])
 def test_repeated_passages_are_removed(spark, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
