@@ -20,8 +20,8 @@ HARMLESS = "commit|checksum|sha\\d*|md5|digest|hash|uuid|version|revision|build|
 VALUE = "[A-Za-z0-9_+/=.~-]"
 #: A string of 16 characters or more with a digit in it, or what follows a telling name.
 CANDIDATE = (
-    f"(?<!{VALUE})(?=[A-Za-z_+/=.~-]{{0,40}}[0-9]){VALUE}{{16,512}}+"
-    f"|(?i:{NAMES})[\"']?\\s{{0,3}}[:=]\\s{{0,3}}[\"']?[^\\s\"']{{6,512}}+"
+    f"(?<!{VALUE})(?=[A-Za-z_+/=.~-]*+[0-9]){VALUE}{{16,}}+"
+    f"|(?i:{NAMES})[\"']?\\s{{0,3}}[:=]\\s{{0,3}}[\"']?[^\\s\"']{{6,}}+"
 )
 WORDS = (
     "about access account admin after array before class client common config connect content"

@@ -51,6 +51,19 @@ def test_secrets_are_told_from_harmless_strings(spark):
     assert credentials.redact(docs.limit(0)).count() == 0
 
 
+def test_long_secrets_are_found_whole(spark):
+    draw = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-_"
+    token = ".".join("".join(draw.choices(letters, k=k)) for k in (40, 900, 342))  # made up for the test
+    late = "".join(draw.choices(letters[:52], k=60)) + "7"  # made up for the test
+    texts = [(1, f"Authorization: Bearer {token}\nHost: here"), (2, f'token = "{token}"'), (3, f"Bearer {late} ")]
+    docs = documents(spark, texts)
+    found = {r["doc_id"]: (r["start"], r["secret"], r["length"]) for r in credentials.find_secrets(docs).collect()}
+    assert found == {1: (22, token, 1284), 2: (9, token, 1284), 3: (7, late, 61)}
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact(docs).collect()}
+    assert clean == {1: "Authorization: Bearer [SECRET]\nHost: here", 2: 'token = "[SECRET]"', 3: "Bearer [SECRET] "}
+
+
 def test_forest_on_held_out_findings(spark):
     """Trained on some of the made-up findings, the forest judges the others."""
     rows = credentials.made_up_findings(spark, 80).withColumn("part", F.monotonically_increasing_id() % 4)
