@@ -39,25 +39,54 @@ FEATURES = [
 ]
 
 
+#: Walks through a text's candidates, each with the text between it and its neighbours, and keeps
+#: where each stands and the 40 characters before it.
+IN_TURN = """
+    aggregate(
+        arrays_zip(found, gap, next),
+        named_struct(
+            'at', 0, 'lead', '',
+            'places', cast(array() as array<struct<found: string, at: int, lead: string, after: string>>)
+        ),
+        (done, x) -> named_struct(
+            'at', done.at + length(x.gap) + length(x.found),
+            'lead', right(concat(done.lead, right(x.gap, 40), right(x.found, 40)), 40),
+            'places', array_append(done.places, named_struct(
+                'found', x.found,
+                'at', done.at + length(x.gap),
+                'lead', right(concat(done.lead, right(x.gap, 40)), 40),
+                'after', left(x.next, 20)
+            ))
+        ),
+        done -> done.places
+    )
+"""
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, and the ``secret``, ``start``, ``before`` and ``after`` of every
-    different candidate in a text."""
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    rows = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), "text", F.explode(found).alias("found")
+    candidate in a text, each time it stands there."""
+    parts = docs.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+        F.split("text", CANDIDATE, -1).alias("gaps"),
+    )
+    parts = parts.withColumns(
+        {"gap": F.expr("slice(gaps, 1, size(found))"), "next": F.expr("slice(gaps, 2, size(found))")}
     )
+    rows = parts.select("doc_id", "text_hash", F.inline(F.expr(IN_TURN)))
     # Of a name with its value, only the value is the secret.
     value = F.regexp_replace("found", f"^(?i:{NAMES})[\"']?\\s*[:=]\\s*[\"']?", "")
     rows = rows.withColumn("secret", value).where("secret != ''")
-    rows = rows.withColumn("at", F.expr("locate(found, text) + length(found) - length(secret)"))
-    return rows.select(
+    return rows.withColumn("name", F.expr("left(found, length(found) - length(secret))")).select(
         "doc_id",
         "text_hash",
         "secret",
-        (F.col("at") - 1).alias("start"),
-        F.expr("substring(text, greatest(at - 40, 1), least(at - 1, 40))").alias("before"),
-        F.expr("substring(text, at + length(secret), 20)").alias("after"),
-    ).dropDuplicates(["doc_id", "text_hash", "secret"])
+        (F.col("at") + F.length("name")).alias("start"),
+        F.expr("right(concat(lead, name), 40)").alias("before"),
+        "after",
+    )
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -141,14 +170,17 @@ def find_secrets(docs: DataFrame, model: PipelineModel | None = None, least: flo
     """Every secret in the texts of ``docs``, where it first stands and how sure the model is.
 
     Returns ``doc_id``, ``text_hash``, ``secret``, ``start`` (from 0), ``length`` and ``score``,
-    once for each different secret of a text. Repeated rows count once, and null or empty texts
-    have no secrets.
+    once for each different secret of a text. A string that stands in several places is judged in
+    each, and the highest score counts. Repeated rows count once, and null or empty texts have no
+    secrets.
     """
     model = model or train(made_up_findings(docs.sparkSession))
     judged = model.transform(with_features(candidates(docs)))
-    return judged.select(
-        "doc_id", "text_hash", "secret", "start", F.length("secret").alias("length"),
-        vector_to_array("probability")[1].alias("score"),
+    surest = judged.groupBy("doc_id", "text_hash", "secret").agg(
+        F.min("start").alias("start"), F.max(vector_to_array("probability")[1]).alias("score")
+    )
+    return surest.select(
+        "doc_id", "text_hash", "secret", "start", F.length("secret").alias("length"), "score"
     ).where(F.col("score") >= least)
 
 

@@ -64,6 +64,22 @@ def test_long_secrets_are_found_whole(spark):
     assert clean == {1: "Authorization: Bearer [SECRET]\nHost: here", 2: 'token = "[SECRET]"', 3: "Bearer [SECRET] "}
 
 
+def test_a_string_is_judged_wherever_it_stands(spark):
+    draw = random.Random(6)
+    token = "".join(draw.choices("0123456789abcdef", k=40))  # made up for the test
+    start, end = f"Ünï 🎉 fixed in commit {token} by us. ", "and then some. "
+    texts = [(1, f'{start}{end * 5}token = "{token}"'), (2, f'token = "{token}" {end * 5}{start}'), (3, start * 3)]
+    docs = documents(spark, texts)
+    found = {r["doc_id"]: (r["start"], r["secret"]) for r in credentials.find_secrets(docs).collect()}
+    assert found == {1: (start.index(token), token), 2: (9, token)}
+    clean = {r["doc_id"]: r["text"] for r in credentials.redact(docs).collect()}
+    assert clean == {i: t.replace(token, "[SECRET]") if i < 3 else t for i, t in texts}
+    for r in credentials.candidates(docs).collect():
+        text, stop = texts[r["doc_id"] - 1][1], r["start"] + len(r["secret"])
+        assert text[r["start"] : stop] == r["secret"] and text[stop:].startswith(r["after"])
+        assert r["before"] == text[max(r["start"] - 40, 0) : r["start"]]
+
+
 def test_forest_on_held_out_findings(spark):
     """Trained on some of the made-up findings, the forest judges the others."""
     rows = credentials.made_up_findings(spark, 80).withColumn("part", F.monotonically_increasing_id() % 4)
