@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -29,65 +31,89 @@ INLINE = set(
     " s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr p li dt dd".split())
-APART = set("nav footer aside form menu dialog button".split())
+APART = set("nav footer aside menu dialog button".split())
 MAIN = {"article", "main"}
-NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead"
-    r"|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*"
-    r"|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.I,
+
+
+def named(names: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{names})(?:$|[\s_-])", re.I)
+
+
+#: What readers write. It can be longer than the text, so its length says nothing.
+REPLIES = named(r"(?<!has-)(?<!with-)(?:comments?|disqus|replies)")
+NAMED = named(
+    r"ads?|advert\w*|breadcrumbs?|consent|cookies?|footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*"
+    r"|related|sponsor\w*|subscribe"
 )
+#: Names of parts of a layout, which page builders also give to what holds the text.
+LAYOUT = named("banner|header|share|sharing|sidebar|social|toolbar|widget")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 #: Blocks labelled by hand: words and percentage of them in links for the block, the one before and
-#: the one after; whether it stands in an element that is named as something else than the text;
-#: whether it stands in an article element; and whether it is main text.
+#: the one after; whether it stands in an element that is something else than the text; whether it
+#: stands in one named as a part of the layout; whether it stands in an article element; and whether
+#: it is main text.
 LABELLED = """
-  1   0    6 100    8   0  1 0  0
-  1 100    0   0    1 100  1 0  0
-  8   0    1 100    9   0  1 0  0
- 40   0   60   0   12   0  1 0  0
-120   0   80   0   90   0  1 0  0
- 30  10   25   5   20   0  1 0  0
- 25   0   90   0   30   0  1 1  0
-  9   0   70   0    0   0  1 0  0
- 60   0   20   0   40   0  1 1  0
-  2 100   50   0   30   0  1 1  0
-  1   0   90   0    1   0  0 1  1
-  1   0    1   0    1   0  0 1  1
-  1   0    9   0  200   0  0 1  1
-  9   0    8   0  300   0  0 1  1
-  5   0    0   0   40   0  0 1  1
- 12   0   60   0    7   0  0 1  1
- 80   0   70   0   60   0  0 1  1
-300   5   10   0   20   0  0 1  1
- 40  30   50   0   60  10  0 1  1
-  3 100   60   0   70   0  0 1  1
-  1   0    3   0    9   0  0 1  1
- 60   0   40   0    3 100  0 1  1
-  9   0   30   0    2 100  0 1  1
-  5   0    2 100   30   0  0 1  1
- 30   0    2 100    2 100  0 1  1
-  2   0    1 100    1 100  0 1  1
- 90   0   60   0   70   0  0 0  1
- 40   0   90   0   50   0  0 0  1
- 25   8   60   0   40   0  0 0  1
- 60  10    8   0   70   0  0 0  1
- 20   0   45   0    3 100  0 0  1
-  8   0   50   0   60   0  0 0  1
-  6   0   70   5   90   0  0 0  1
- 30   0    2 100   50   0  0 0  1
-  2   0    1 100   60   0  0 0  1
-  6   0    0   0   90   0  0 0  1
-  1 100    1 100    1 100  0 0  0
-  2 100   40   0    2 100  0 0  0
-  5  80    3 100    6  90  0 0  0
- 20  90   10  80   15 100  0 0  0
-  4   0    2 100    3 100  0 0  0
-  6   0    1 100    2   0  0 0  0
-  3   0    4   0    2 100  0 0  0
-  7  60   30   0    5  70  0 0  0
- 12  75    8 100    9   0  0 0  0
+  1   0    6 100    8   0  1 0 0  0
+  1 100    0   0    1 100  1 0 0  0
+  8   0    1 100    9   0  1 0 0  0
+ 40   0   60   0   12   0  1 0 0  0
+120   0   80   0   90   0  1 0 0  0
+ 30  10   25   5   20   0  1 0 0  0
+ 25   0   90   0   30   0  1 0 1  0
+  9   0   70   0    0   0  1 0 0  0
+ 60   0   20   0   40   0  1 0 1  0
+  2 100   50   0   30   0  1 0 1  0
+  1   0   90   0    1   0  0 0 1  1
+  1   0    1   0    1   0  0 0 1  1
+  1   0    9   0  200   0  0 0 1  1
+  9   0    8   0  300   0  0 0 1  1
+  5   0    0   0   40   0  0 0 1  1
+ 12   0   60   0    7   0  0 0 1  1
+ 80   0   70   0   60   0  0 0 1  1
+300   5   10   0   20   0  0 0 1  1
+ 40  30   50   0   60  10  0 0 1  1
+  3 100   60   0   70   0  0 0 1  1
+  1   0    3   0    9   0  0 0 1  1
+ 60   0   40   0    3 100  0 0 1  1
+  9   0   30   0    2 100  0 0 1  1
+  5   0    2 100   30   0  0 0 1  1
+ 30   0    2 100    2 100  0 0 1  1
+  2   0    1 100    1 100  0 0 1  1
+ 90   0   60   0   70   0  0 0 0  1
+ 40   0   90   0   50   0  0 0 0  1
+ 25   8   60   0   40   0  0 0 0  1
+ 60  10    8   0   70   0  0 0 0  1
+ 20   0   45   0    3 100  0 0 0  1
+  8   0   50   0   60   0  0 0 0  1
+  6   0   70   5   90   0  0 0 0  1
+ 30   0    2 100   50   0  0 0 0  1
+  2   0    1 100   60   0  0 0 0  1
+  6   0    0   0   90   0  0 0 0  1
+  1 100    1 100    1 100  0 0 0  0
+  2 100   40   0    2 100  0 0 0  0
+  5  80    3 100    6  90  0 0 0  0
+ 20  90   10  80   15 100  0 0 0  0
+  4   0    2 100    3 100  0 0 0  0
+  6   0    1 100    2   0  0 0 0  0
+  3   0    4   0    2 100  0 0 0  0
+  7  60   30   0    5  70  0 0 0  0
+ 12  75    8 100    9   0  0 0 0  0
+ 60   0    3   0   80   0  0 1 1  1
+  3   0   40   0   60   0  0 1 1  1
+ 90   0   70   0   40   0  0 1 0  1
+ 45   0    4   0   60   0  0 1 0  1
+  4   0   60   0   45   0  0 1 0  1
+ 30   5   50   0    2 100  0 1 0  1
+120   0    0   0    3   0  0 1 0  1
+  3   0   60   0    1 100  0 1 1  0
+  1 100    3   0    1 100  0 1 1  0
+  1 100    1 100   40   0  0 1 1  0
+  2   0    0   0    1 100  0 1 0  0
+  2   0    1 100    8   0  0 1 0  0
+  8   0    2   0    1 100  0 1 0  0
+  5  60    3   0    6  80  0 1 0  0
+ 10   0    3   0    2   0  0 1 0  0
 """
 
 
@@ -112,6 +138,10 @@ def grow(rows: np.ndarray, labels: np.ndarray, depth: int = 6):
 @lru_cache(maxsize=1)
 def trained_tree():
     table = np.array([line.split() for line in LABELLED.strip().splitlines()], float)
+    # The same blocks inside something else than the text are no main text.
+    elsewhere = table.copy()
+    elsewhere[:, 6], elsewhere[:, -1] = 1, 0
+    table = np.vstack([table, elsewhere])
     return grow(table[:, :-1], table[:, -1])
 
 
@@ -122,11 +152,40 @@ def is_main(tree, row: tuple) -> bool:
     return tree
 
 
-def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
+@dataclass
+class Wrapper:
+    """An element whose name says that it is not the text, and the blocks in it."""
+
+    kind: re.Pattern
+    first: int
+    stop: int | None = None
+    has_article: bool = False
+
+
+def inside(wrappers: list[Wrapper], plain: list[int]) -> tuple[list[bool], list[bool]]:
+    """Whether each block stands in something else than the text, and in a part of the layout, by
+    the names of what is around it. ``plain`` has each block's words outside links. What holds most
+    of the page's words, or its article, is no such part, whatever its name."""
+    before = [0, *accumulate(plain)]
+    edges = {kind: [0] * (len(plain) + 1) for kind in (True, False)}
+    for w in wrappers:
+        stop = len(plain) if w.stop is None else w.stop
+        most = 2 * (before[stop] - before[w.first]) > before[-1]
+        if w.has_article and (most or w.kind is LAYOUT) or most and w.kind is not REPLIES:
+            continue
+        edges[w.kind is LAYOUT][w.first] += 1
+        edges[w.kind is LAYOUT][stop] -= 1
+    apart, layout = ([n > 0 for n in accumulate(edges[kind][:-1])] for kind in (False, True))
+    return apart, layout
+
+
+def blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
     """A page's text blocks: text, words, percentage of them in links, and whether the block stands
-    in an element named as something else, and in an article."""
+    in something else than the text, in a part of the layout, and in an article."""
     out: list[tuple[str, int, float, bool, bool]] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, bool, Wrapper | None]] = [("", False, False, None)]
+    wrappers: list[Wrapper] = []
+    article_met = False
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -134,7 +193,7 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         nonlocal linked
         words = unescape("".join(parts)).split()
         if words:
-            out.append((" ".join(words), len(words), min(100, 100 * linked / len(words)), *stack[-1][1:]))
+            out.append((" ".join(words), len(words), min(100, 100 * linked / len(words)), *stack[-1][1:3]))
         parts.clear()
         linked = 0
 
@@ -161,29 +220,47 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool]]:
         in_link = False
         if closing:
             if any(name == open_[0] for open_ in stack[1:]):
-                while stack.pop()[0] != name:
-                    pass
+                closed = ""
+                while closed != name:
+                    closed, _, _, wrapper = stack.pop()
+                    if wrapper:
+                        wrapper.stop = len(out)
         elif name not in VOID and not attributes.endswith("/"):
             called = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(attributes))
-            _, apart, article = stack[-1]
-            apart = apart or name in APART or name == "header" and not article
-            apart = apart or name not in MAIN | {"body", "html"} and bool(NAMED.search(called))
-            stack.append((name, apart, article or name in MAIN))
+            _, apart, article, _ = stack[-1]
+            kind = next((k for k in (REPLIES, NAMED, LAYOUT) if k.search(called)), None)
+            if name in MAIN and not kind and not article_met:
+                article_met = True
+                for *_, wrapper in stack:
+                    if wrapper:
+                        wrapper.has_article = True
+            if name in MAIN | {"body", "html"}:
+                kind = None
+            elif name == "form" or name == "header" and not article:
+                kind = kind if kind is REPLIES else NAMED
+            wrapper = Wrapper(kind, len(out)) if kind else None
+            if wrapper:
+                wrappers.append(wrapper)
+            stack.append((name, apart or name in APART, article or name in MAIN, wrapper))
     if at < len(html):
         add(html[at:])
     end()
-    return out
+    plain = [round(words * (100 - links) / 100) for _, words, links, _, _ in out]
+    return [
+        (text, words, links, apart or other, layout, article)
+        for (text, words, links, apart, article), other, layout in zip(out, *inside(wrappers, plain))
+    ]
 
 
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, one on each line."""
     found = blocks(html or "")
-    around = [(0, 0.0), *((words, links) for _, words, links, _, _ in found), (0, 0.0)]
+    around = [(0, 0.0), *((words, links) for _, words, links, *_ in found), (0, 0.0)]
     tree = trained_tree()
     return "\n".join(
         text
-        for i, (text, words, links, apart, article) in enumerate(found)
-        if is_main(tree, (words, links, *around[i], *around[i + 2], apart, article))
+        for i, (text, words, links, *where) in enumerate(found)
+        if is_main(tree, (words, links, *around[i], *around[i + 2], *where))
     )
 
 

@@ -109,6 +109,26 @@ def test_article_text(spark, tag):
     assert articles.extract(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "around, each",
+    [
+        ('div class="content with-sidebar"', "div"),
+        ('form id="aspnetForm"', "div"),
+        ("div", 'div class="elementor-widget elementor-widget-text-editor"'),
+    ],
+)
+def test_text_in_wrappers_named_as_something_else(tag, around, each):
+    long = ("some words that say a little and go on for a while " * 3).strip()
+    part = f"<{each}><h2>A part</h2></{each.split()[0]}><{each}><p>{long}</p><p>{long}</p></{each.split()[0]}>"
+    share = '<div class="share"><p>Share this</p><p><a href="/s">Mail</a></p></div>'
+    page = (
+        f'<body><{around}><nav><a href="/a">Home</a></nav><{tag}>{part * 3}{share}</{tag}>'
+        f'<div class="comments"><p>{long}</p></div></{around.split()[0]}><footer>Site</footer></body>'
+    )
+    assert articles.main_text(page) == "\n".join(["A part", long, long] * 3)
+
+
 @pytest.mark.parametrize("cell", [50_000, 60])
 def test_nearest_vectors(spark, monkeypatch, cell):
     monkeypatch.setattr(neighbours, "CELL", cell)
