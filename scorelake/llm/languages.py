@@ -22,6 +22,9 @@ WORD = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 ROUNDS = 8
+#: How many times likelier chance has to make a text before it counts as in no known language. A
+#: single word that a small model has not met is too little to tell.
+SURE = 1000
 
 
 def trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -118,8 +121,9 @@ class Mixtures:
         total = (chances * np.repeat(shares, sizes, 0)).sum(1) + 1e-30
         return shares, np.add.reduceat(np.log(total) + top[:, 0], starts, dtype=np.float64)
 
-    def of(self, texts: list[str]) -> np.ndarray:
-        """Each text's proportions; all 0 for a text without letters."""
+    def of(self, texts: list[str], strict: bool = False) -> np.ndarray:
+        """Each text's proportions; all 0 for a text without letters and, if ``strict``, for one
+        that trigrams drawn at random surely explain better than its mixture."""
         split = [WORD.findall(t.lower()) for t in texts]
         out = np.zeros((len(texts), len(self.model.languages)), np.float32)
         full = np.flatnonzero([bool(s) for s in split])
@@ -150,19 +154,26 @@ class Mixtures:
             out[full[left[~drop]]] = shares[left[~drop]]
             shares[left[drop]], fit[left[drop]] = fewer[drop], worse[drop]
             left = left[drop]
+        if strict:
+            with np.errstate(divide="ignore"):
+                parts = logs + np.log(np.repeat(out[full], sizes, 0))
+            fit = np.add.reduceat(np.logaddexp.reduce(parts, 1), starts, dtype=np.float64)
+            letters = np.array([sum(map(len, split[i])) for i in full])
+            out[full[fit <= -np.log(BUCKETS) * letters - np.log(SURE)]] = 0
         return out
 
 
-def predict(text: Column, model: Model, penalty: float = 2.0) -> Column:
+def predict(text: Column, model: Model, penalty: float = 2.0, strict: bool = False) -> Column:
     """``lang_pred``, the main language of a text, ``score``, its share of the words, and
-    ``mixture``, the share of each language found."""
+    ``mixture``, the share of each language found. If ``strict``, a text in none of the model's
+    languages is ``und``; else it gets the nearest one."""
 
     @F.pandas_udf("lang_pred string, score double, mixture map<string,double>")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         mixtures = Mixtures(model, penalty)
         for texts in batches:
             shares = np.concatenate(
-                [np.zeros((0, len(model.languages)))] + [mixtures.of(p) for p in portions(texts)]
+                [np.zeros((0, len(model.languages)))] + [mixtures.of(p, strict) for p in portions(texts)]
             )
             found = [
                 {model.languages[i]: float(min(row[i], 1.0)) for i in np.flatnonzero(row)}
@@ -194,6 +205,7 @@ def identify(docs: DataFrame, per_language: int = 4000) -> DataFrame:
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in whose text some labelled language is found; mixed texts stay."""
+    """The rows of ``docs`` in whose text some labelled language is found; mixed texts stay.
+    Texts in other languages and letters at random go."""
     model = learn(docs.where(~held_out()))
-    return docs.where(predict(F.col("text"), model)["lang_pred"] != UNKNOWN)
+    return docs.where(predict(F.col("text"), model, strict=True)["lang_pred"] != UNKNOWN)

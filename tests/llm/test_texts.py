@@ -143,6 +143,17 @@ def test_mixed_and_wordless_texts(spark):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_texts_in_no_known_language_are_dropped(spark):
+    one, two = "the thing with that other", "der und nicht auch schon"
+    texts = [(i, " ".join([one, two][i % 2] for _ in range(20))) for i in range(40)]
+    lang = F.when(F.col("doc_id") >= 40, None).when(F.col("doc_id") % 2 == 0, "a").otherwise("b")
+    others = ["это просто текст на другом языке", "这是另一种语言的文字", "qzxv wkjq xqzz vvkq", "12 !"]
+    asked = [(50, f"{one} {two}"), (51, "that other thing und auch nicht"), *((60 + i, f"{t} " * 20) for i, t in enumerate(others))]
+    docs = documents(spark, texts + asked).withColumn("lang", lang)
+    kept = {r["doc_id"] for r in languages.in_known_languages(docs).collect()}
+    assert kept == {*range(40), 50, 51}
+
+
 def test_license_notices(spark):
     grant = licenses.TEMPLATES["MIT-grant"].replace("software", "program").replace("\n", " ")
     texts = [(1, f"İ: so it is. {grant} and more"), (2, "Licensed under CC BY-NC 4.0."), *odd_texts()[2:]]
