@@ -10,9 +10,10 @@ from scorelake.functions.text import decimal_or_null, whole_number_or_null
 
 # The score object of a lookup response is read as text values: a string keeps its text without
 # quotes, any other value becomes its JSON text as written (6.00 stays "6.00"). Spark rewrites
-# numbers that it reads as text, so those that follow a key are put in quotes first.
+# numbers that it reads as text, so those that follow a key are put in quotes first. Keys stand after a
+# brace or comma, so a quote inside a long string starts no search of its own.
 _NUMBER_VALUE = (
-    '("(?:[^"\\\\]|\\\\.)*"\\s*:\\s*)(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\\s*[,}])'
+    '([{,]\\s*+"(?:[^"\\\\]|\\\\.)*+"\\s*:\\s*)(-?(?:0|[1-9][0-9]*)(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\\s*[,}])'
 )
 
 # Keys left out of the score map besides null and empty values.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scorelake import schema as S
 from scorelake.operators.crawl import MAX_MISSES, annotate_runs, lookup_outcomes, numbered, request_url
-from scorelake.operators.extract import found_scores, latest_found
+from scorelake.operators.extract import latest_found
 
 
 def resume_crawl(log: DataFrame, boards: DataFrame, templates: dict[str, str], max_misses: int = MAX_MISSES) -> DataFrame:
@@ -56,8 +56,8 @@ def recrawl_priority(log: DataFrame) -> DataFrame:
     return per_board.select("source", "board_id", rank.alias("rank"), "unanswered", "dropped_hits", "missing_ordinals")
 
 
-def lost_candidates(html: DataFrame, api: DataFrame) -> DataFrame:
-    """Found candidates whose scores reach no score table, with the first reason that applies.
+def lost_candidates(answers: DataFrame) -> DataFrame:
+    """Found candidates of parsed lookups whose scores reach no score table, with the first reason that applies.
 
     ``past_end``: found after the board's range ended; ``unreadable``: the latest answer gives no
     record; ``no_scores``: its record holds no score. ``recoverable`` tells whether any stored answer
@@ -65,7 +65,7 @@ def lost_candidates(html: DataFrame, api: DataFrame) -> DataFrame:
     """
     readable = F.col("has_body") & F.col("scores").isNotNull()
     scored = readable & F.coalesce(*[F.col("scores").getField(s) for s in S.SUBJECTS]).isNotNull()
-    log = found_scores(html, api).select(
+    log = answers.select(
         "source", "candidate_no", "url", "status", "fetched_at", readable.alias("_readable"), scored.alias("_scored")
     )
     latest = latest_found(F.struct("fetched_at", "_readable", "_scored"))

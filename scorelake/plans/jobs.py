@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from scorelake.operators.boards import etl_boards
 from scorelake.config import materialize
 from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, scores_long, validate_feed
 from scorelake.operators.conform import conform_year, sort_by_id
-from scorelake.operators.extract import extract_api_scores, extract_html_scores, localized_feed, suffixed_feed
+from scorelake.operators.crawl import is_found
+from scorelake.operators.extract import LOOKUP, localized_feed, parse_lookups, suffixed_feed
 from scorelake.operators.reports import board_dashboard, score_distribution
 from scorelake.sources import publish_table
 from scorelake.sources.readers import feed_records
@@ -40,20 +43,42 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
     return feed_records(spark.read.text(path).withColumnRenamed("value", "record"))
 
 
-def refresh_scores_from_html(spark: SparkSession, fetches: DataFrame, feed_target: str, table_target: str) -> DataFrame:
-    """Stored result pages -> raw 2022 feed (JSON Lines keyed by the site's labels) -> published
+def refresh_scores_from_html(spark: SparkSession, scores: DataFrame, feed_target: str, table_target: str) -> DataFrame:
+    """Scores of kept candidates -> raw 2022 feed (JSON Lines keyed by the site's labels) -> published
     2022 score table. The table is built from the written feed, as a later run would read it."""
-    export_json_feed(localized_feed(extract_html_scores(fetches)), feed_target)
+    export_json_feed(localized_feed(scores), feed_target)
     return publish_scores(spark, read_text_feed(spark, feed_target), 2022, table_target)
 
 
-def refresh_scores_from_api(spark: SparkSession, fetches: DataFrame, feed_target: str, table_target: str) -> DataFrame:
-    """Stored API lookups -> raw 2023 feed (one JSON object per candidate) -> published 2023 score
-    table."""
-    suffixed_feed(extract_api_scores(fetches)).write.mode("overwrite").text(feed_target)
+def refresh_scores_from_api(spark: SparkSession, fields: DataFrame, feed_target: str, table_target: str) -> DataFrame:
+    """Score maps of kept candidates -> raw 2023 feed (one JSON object per candidate) -> published 2023
+    score table."""
+    suffixed_feed(fields).write.mode("overwrite").text(feed_target)
     return publish_scores(spark, read_text_feed(spark, feed_target), 2023, table_target)
 
 
+def take_in_lookups(log: DataFrame, target: str, name: str) -> DataFrame:
+    """The table ``name`` of parsed lookups under ``target``, after adding those of ``log`` that it lacks.
+
+    Only bodies of new lookups are read and parsed; without any, nothing is written. Known lookups are
+    told by their URL and time. One job at a time may add to a table.
+    """
+    spark, found = log.sparkSession, log.where(is_found())
+    known = read_current(spark, target, name)
+    if known is not None:
+        new = materialize(found.select(LOOKUP).distinct().join(known.select(LOOKUP), LOOKUP, "left_anti"))
+        time = F.unix_micros("fetched_at")
+        first, last = new.agg(F.min(time), F.max(time)).first()
+        if first is None:
+            return known
+        # Logs are roughly in time order, so the time range spares most of their bodies the join.
+        span = F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        found = found.where(span).join(new, LOOKUP, "left_semi")
+    batch = uuid.uuid4().hex
+    publish({name: parse_lookups(found).withColumn("batch", F.lit(batch))}, target, by="batch", parts=[batch])
+    return read_current(spark, target, name)
+
+
 def publish_clean_scores(spark: SparkSession, stacked: DataFrame, boards: DataFrame, target: str) -> DataFrame:
     """Publish the clean score table (``scores``) and the conflicting ids (``quarantine``) under
     ``target``, both partitioned by year and together. The per-candidate versions are computed

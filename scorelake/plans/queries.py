@@ -8,6 +8,7 @@ publish write under :func:`scorelake.config.dataset_path` and return what they p
 
 from __future__ import annotations
 
+import functools
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,18 @@ def _logs(spark: SparkSession, data_dir: str, cols=("source", "candidate_no", "u
     return crawl.both_logs(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir), cols)
 
 
+def _parsed(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """The table of parsed lookups of one log, brought up to date."""
+    log = crawl.html_log(read_html_fetches(spark, data_dir)) if source == "html" else crawl.api_log(read_api_fetches(spark, data_dir))
+    return jobs.take_in_lookups(log, dataset_path(spark, data_dir, "lookups"), source).drop("batch")
+
+
+def _answers(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+    """The lookups of the logs ``sources`` with their scores, read from the table of parsed lookups."""
+    parsed = functools.reduce(DataFrame.unionByName, [_parsed(spark, data_dir, s) for s in sources])
+    return extract.with_parsed(_logs(spark, data_dir).where(F.col("source").isin(*sources)), parsed)
+
+
 # ---- Board dimension and score tables -------------------------------------------------------
 
 
@@ -303,12 +316,12 @@ def recrawl_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates the sites know but whose scores reach no score table, and why."""
-    return follow_up.lost_candidates(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
+    return follow_up.lost_candidates(_answers(spark, data_dir, "html", "api"))
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each candidate's scores with the time it held."""
-    return extract.score_history(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
+    return extract.score_history(_answers(spark, data_dir, "html", "api"))
 
 
 def resolve_responses(spark: SparkSession, data_dir: str, max_ordinal: int = 1000) -> DataFrame:
@@ -361,12 +374,25 @@ def api_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recheck_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates whose scores changed between their first and last found lookup, per subject."""
-    return extract.recheck_changes(read_html_fetches(spark, data_dir), read_api_fetches(spark, data_dir))
+    return extract.recheck_changes(_answers(spark, data_dir, "html", "api"))
+
+
+def parsed_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every found lookup of both logs with its scores; bodies that the table holds aren't parsed again."""
+    return extract.lookup_results(_parsed(spark, data_dir, "html").unionByName(_parsed(spark, data_dir, "api")))
+
+
+def _kept_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.kept_scores(_answers(spark, data_dir, "html"))
+
+
+def _kept_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract.kept_fields(_answers(spark, data_dir, "api"))
 
 
 def extract_html_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored result pages to the raw 2022 feed, written as JSON Lines keyed by the site's labels."""
-    rows = extract.extract_html_scores(read_html_fetches(spark, data_dir))
+    rows = _kept_scores(spark, data_dir)
     target = dataset_path(spark, data_dir, "crawl", "feed_2022")
     export_json_feed(extract.localized_feed(rows), target)
     return _etl_localized(jobs.read_text_feed(spark, target)).drop("board_id")
@@ -374,7 +400,7 @@ def extract_html_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_api_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored API lookups to the raw 2023 feed of pruned score maps, written as JSON Lines."""
-    rows = extract.extract_api_scores(read_api_fetches(spark, data_dir))
+    rows = _kept_fields(spark, data_dir)
     target = dataset_path(spark, data_dir, "crawl", "feed_2023_fields")
     rows.write.mode("overwrite").parquet(target)
     extract.suffixed_feed(spark.read.parquet(target)).write.mode("overwrite").text(dataset_path(spark, data_dir, "crawl", "feed_2023"))
@@ -384,7 +410,7 @@ def extract_api_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_scores_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end for 2022: result pages, raw feed, published score table."""
     jobs.refresh_scores_from_html(
-        spark, read_html_fetches(spark, data_dir),
+        spark, _kept_scores(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2022"), dataset_path(spark, data_dir, "crawl", "scores_2022"),
     )
     return _read_sorted(spark, dataset_path(spark, data_dir, "crawl", "scores_2022"))
@@ -393,7 +419,7 @@ def refresh_scores_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_scores_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end for 2023: API lookups, raw feed, published score table."""
     jobs.refresh_scores_from_api(
-        spark, read_api_fetches(spark, data_dir),
+        spark, _kept_fields(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2023"), dataset_path(spark, data_dir, "crawl", "scores_2023"),
     )
     return _read_sorted(spark, dataset_path(spark, data_dir, "crawl", "scores_2023"))
@@ -416,8 +442,8 @@ def _crawl_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score rows yielded by the stored lookups of both years, with ``year``: the rows the two
     refresh jobs publish, conformed straight from the extraction (the JSON feed in between
     carries every value unchanged), without writing anything."""
-    h = extract.extract_html_scores(read_html_fetches(spark, data_dir)).withColumn("board_id", board_id_of("id"))
-    a = extract.extract_api_scores(read_api_fetches(spark, data_dir))
+    h = _kept_scores(spark, data_dir).withColumn("board_id", board_id_of("id"))
+    a = _kept_fields(spark, data_dir)
     a = a.select(*fields_scores(F.col("fields"))).withColumn("board_id", board_id_of("id"))
     return h.select(F.lit(2022).alias("year"), *S.SCORE_COLUMNS).unionByName(
         a.select(F.lit(2023).alias("year"), *S.SCORE_COLUMNS)

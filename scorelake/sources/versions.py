@@ -5,29 +5,53 @@ of their own. One small file appended to the log then makes all of them current
 then readers see the versions before it, so a write that fails half-way changes nothing, and a
 table can be read while its next version is written. Older versions stay until somebody removes
 them.
+
+The log is kept in spans of :data:`SPAN` publications. The first one of a span also writes down what
+was current before it, so readers need that span's files alone, however many publications came before.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
-from scorelake.config import materialize
-
 LOG = "commit long, name string, part string, version string, whole boolean, schema string"
+SPAN = 20
+
 
+def _span_of(file: str) -> int:
+    found = re.search("/span=([0-9]+)/", file)
+    return int(found[1]) if found else 0
 
-def _log(spark: SparkSession, root: str) -> list[Row]:
+
+def _log(spark: SparkSession, root: str) -> tuple[int, list[Row]]:
+    """The newest span of the log under ``root`` (-1 if nothing was published) and its rows."""
     try:
-        return spark.read.schema(LOG).parquet(f"{root}/log").collect()
+        files = spark.read.schema(LOG).parquet(f"{root}/log").inputFiles()
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
-            return []
+            return -1, []
         raise
+    span = max(map(_span_of, files), default=-1)
+    newest = [f for f in files if _span_of(f) == span]
+    return span, spark.read.schema(LOG).parquet(*newest).collect() if newest else []
+
+
+def _current(log: list[Row]) -> dict[str, tuple[str, dict[str | None, str]]]:
+    """Per table its schema and the version of each of its partitions (None: of the whole table)."""
+    tables: dict[str, tuple[str, dict]] = {}
+    for row in sorted(log, key=lambda r: (r["commit"], not r["whole"])):
+        parts = {} if row["whole"] or row["name"] not in tables else tables[row["name"]][1]
+        parts.pop(row["part"], None)
+        if row["version"]:
+            parts[row["part"]] = row["version"]
+        tables[row["name"]] = (row["schema"], parts)
+    return tables
 
 
 def publish(tables: dict[str, DataFrame], root: str, by: str | None = None, parts: list | None = None) -> None:
@@ -38,37 +62,37 @@ def publish(tables: dict[str, DataFrame], root: str, by: str | None = None, part
     tables are.
     """
     spark = next(iter(tables.values())).sparkSession
-    commit = max((r["commit"] for r in _log(spark, root)), default=0) + 1
+    span, log = _log(spark, root)
+    commit = max((r["commit"] for r in log), default=0) + 1
     version, rows = f"{commit}-{uuid.uuid4().hex[:8]}", []
+    if commit // SPAN > span:
+        for name, (schema, current) in _current(log).items():
+            rows.append((commit - 1, name, None, current.get(None), True, schema))
+            rows += [(commit - 1, name, part, v, False, schema) for part, v in current.items() if part]
     for name, df in tables.items():
         path, schema = f"{root}/{name}/version={version}", df.schema.json()
         if by is None:
             df.write.parquet(path)
             rows.append((commit, name, None, version, True, schema))
             continue
-        df = materialize(df)
-        filled = {str(r[0]) for r in df.select(by).distinct().collect()}
-        if filled:
-            df.write.partitionBy(by).parquet(path)
+        df.write.partitionBy(by).parquet(path)
+        filled = {str(r[0]) for r in spark.read.schema(df.schema).parquet(path).select(by).distinct().collect()}
         if parts is None:
             rows.append((commit, name, None, None, True, schema))
         for part in sorted(filled | {str(p) for p in parts or []}):
             rows.append((commit, name, f"{by}={part}", version if part in filled else None, False, schema))
-    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(f"{root}/log")
+    target = f"{root}/log/span={max(commit // SPAN, span)}"
+    spark.createDataFrame(rows, LOG).coalesce(1).write.mode("append").parquet(target)
 
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The current version of a table under ``root``; None if it was never published."""
-    log = sorted((r for r in _log(spark, root) if r["name"] == name), key=lambda r: (r["commit"], not r["whole"]))
-    if not log:
+    tables = _current(_log(spark, root)[1])
+    if name not in tables:
         return None
-    current: dict[str | None, str | None] = {}
-    for row in log:
-        if row["whole"]:
-            current = {}
-        current[row["part"]] = row["version"]
-    schema = T.StructType.fromJson(json.loads(log[-1]["schema"]))
-    paths = [f"{root}/{name}/version={v}" + (f"/{part}" if part else "") for part, v in current.items() if v]
+    text, current = tables[name]
+    schema = T.StructType.fromJson(json.loads(text))
+    paths = [f"{root}/{name}/version={v}" + (f"/{part}" if part else "") for part, v in current.items()]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", f"{root}/{name}").parquet(*paths).select(schema.names)
