@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorelake.config import table_path
 from scorelake.llm import (
+    alignments,
     articles,
     byte_pairs,
     credentials,
@@ -42,6 +43,14 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_counts.token_counts(read(spark, data_dir, "documents"), tokenizer)
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document."""
+    tokenizer = token_counts.read_tokenizer(tokenizer_path("byte_bpe_50k.json"))
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as f:
+        aligned = alignments.align(read(spark, data_dir, "documents"), tokenizer, f.read())
+    return alignments.with_corpus_counts(aligned)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
