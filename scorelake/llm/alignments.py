@@ -34,7 +34,7 @@ from scorelake.llm.token_counts import byte_letters
 #: Links of different cuts that a worker keeps; beyond that it starts afresh.
 REMEMBERED = 2_000_000
 #: Characters of text aligned together.
-PORTION = 2_000_000
+PORTION = 1_000_000
 #: At most so many pairs have a share of all links of one in this number or more.
 COMMON = 1 << 18
 

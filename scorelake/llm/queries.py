@@ -16,6 +16,7 @@ from scorelake.llm import (
     leaks,
     licenses,
     neighbours,
+    quality,
     repeats,
     simhash,
     token_counts,
@@ -51,6 +52,11 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignments.with_corpus_counts(aligned)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance of every document to be a good one, learnt from the labelled ones that are not held out."""
+    return quality.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and the smallest id among its near-duplicates."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
