@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +20,13 @@ from scorelake import schema as S
 PROFILE_AXES = ("mathematics", "literature", "foreign_language")
 
 
-def _centre_table(spark, centres: dict, previous: dict | None, group_col: str, axes, k: int) -> DataFrame:
-    """One row per group with the current and the previous centres as arrays of ``k`` structs; a
-    group with fewer distinct points has NULL for the missing ones. The
-    centres travel as data (a broadcast of a few rows), so every round runs the same plan and the
-    same compiled code."""
+def _centre_table(spark, centres: dict, group_col: str, axes, k: int) -> DataFrame:
+    """One row per group with its centres as an array of ``k`` structs; a group with fewer distinct
+    points has NULL for the missing ones. The centres travel as data (a broadcast of a few rows), so
+    every round runs the same plan and the same compiled code."""
     struct = ", ".join(f"{a}: double" for a in axes)
-
-    def padded(cs: list) -> list:
-        return [tuple(c) for c in cs] + [None] * (k - len(cs))
-
-    rows = [(g, padded(cs), padded((previous or centres)[g])) for g, cs in centres.items()]
-    return spark.createDataFrame(rows, f"{group_col} int, _cur array<struct<{struct}>>, _prevc array<struct<{struct}>>")
+    rows = [(g, [tuple(c) for c in cs] + [None] * (k - len(cs))) for g, cs in centres.items()]
+    return spark.createDataFrame(rows, f"{group_col} int, _centres array<struct<{struct}>>")
 
 
 def _with_nearest(df: DataFrame, centres: F.Column, k: int, axes, name: str) -> DataFrame:
@@ -65,7 +61,7 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
     Candidates with the same point always join the same cluster, so the rounds run over the
     distinct points weighted by their number of candidates: exactly the same clustering, on a
     table bounded by the score grid rather than by the number of candidates. Each round is one
-    aggregation that also counts the candidates whose cluster changed since the previous round.
+    aggregation. Sums are exact, so the rounds end when the centres stay as they are.
 
     Returns one row per group and cluster: ``cluster`` (numbered by initial centre, smallest id
     first), the centre coordinates ``centre_<axis>`` and ``size``.
@@ -76,32 +72,24 @@ def kmeans_profiles(clean: DataFrame, k: int = 5, max_rounds: int = 100, group_c
         clean.where(has_all)
         .groupBy(group_col, *axes)
         .agg(F.count(F.lit(1)).alias("_w"), F.min("id").alias("_first"))
-        .persist()
     )
+    # A year has at most as many distinct points as the score grid, so they fit into few partitions.
+    points = points.coalesce(max(1, spark.sparkContext.defaultParallelism // 2)).persist()
     centres = initial_centres(points, group_col, axes, k)
-    previous: dict | None = None
     sizes: dict = {}
     for _ in range(max_rounds):
-        table = _centre_table(spark, centres, previous, group_col, axes, k)
-        assigned = _with_nearest(points.join(F.broadcast(table), group_col), F.col("_cur"), k, axes, "_cluster")
-        if previous is None:
-            assigned = assigned.withColumn("_changed", F.lit(0))
-        else:
-            assigned = _with_nearest(assigned, F.col("_prevc"), k, axes, "_prev")
-            assigned = assigned.withColumn("_changed", (F.col("_cluster") != F.col("_prev")).cast("int") * F.col("_w"))
+        table = _centre_table(spark, centres, group_col, axes, k)
+        assigned = _with_nearest(points.join(F.broadcast(table), group_col), F.col("_centres"), k, axes, "_cluster")
         stats = assigned.groupBy(group_col, "_cluster").agg(
-            F.sum("_w").alias("_size"),
-            F.sum("_changed").alias("_changed"),
-            *[F.sum(F.col(a).cast("decimal(20,6)") * F.col("_w")).alias(f"_sum_{a}") for a in axes],
+            F.sum("_w").alias("_size"), *[F.sum(F.col(a).cast("decimal(20,6)") * F.col("_w")).alias(f"_sum_{a}") for a in axes]
         ).collect()
-        moved = sum(r["_changed"] for r in stats)
         sizes = {(r[group_col], r["_cluster"]): r["_size"] for r in stats}
-        if previous is not None and moved == 0:
-            break
         new = {g: list(cs) for g, cs in centres.items()}
         for r in stats:
             new[r[group_col]][r["_cluster"] - 1] = tuple(float(r[f"_sum_{a}"] / r["_size"]) for a in axes)
-        previous, centres = centres, new
+        if new == centres:
+            break
+        centres = new
     points.unpersist()
     rows = [
         (g, j + 1, *c, int(sizes.get((g, j + 1), 0)))
@@ -151,6 +139,43 @@ def ols_fit(clean: DataFrame, target: str = "foreign_language", features=("mathe
     )
 
 
+def subject_difficulty(clean: DataFrame) -> DataFrame:
+    """What each subject's mean would be if every candidate had sat it, per year.
+
+    A score is modelled as the candidate's ability plus the subject's ease, fitted by least squares.
+    Candidates who sat the same subjects add up to one row of sums, and these rows, at most 511 a year, hold
+    all that the fit needs. ``adjusted_mean`` is taken over all candidates with a score in the subject or in one
+    linked to it through candidates who sat both.
+    """
+    taken = F.array_compact(F.array(*[F.when(F.col(s).isNotNull(), F.lit(i)) for i, s in enumerate(S.SUBJECTS)]))
+    sheets = clean.groupBy("year", taken.alias("taken")).agg(F.count(F.lit(1)).alias("n"), *[F.sum(s).alias(s) for s in S.SUBJECTS])
+    by_year: dict = {}
+    for row in sheets.where(F.size("taken") > 0).collect():
+        by_year.setdefault(row["year"], []).append((row["taken"], row["n"], np.array([row[s] or 0.0 for s in S.SUBJECTS])))
+    out = []
+    for year, rows in sorted(by_year.items()):
+        # Without each candidate's own mean, only the eases are left to fit.
+        moments, sums, linked = np.zeros((9, 9)), np.zeros(9), np.eye(9, dtype=bool)
+        takers, totals = np.zeros(9, int), np.zeros(9)
+        for subjects, n, total in rows:
+            both = np.ix_(subjects, subjects)
+            moments[both] += n * (np.eye(len(subjects)) - 1 / len(subjects))
+            sums[subjects] += total[subjects] - total.sum() / len(subjects)
+            linked[both] = True
+            takers[subjects] += n
+            totals += total
+        for _ in S.SUBJECTS:
+            linked = linked @ linked
+        ease = np.linalg.lstsq(moments, sums, rcond=1e-12)[0]
+        for s in np.flatnonzero(takers):
+            own = [(n, total.sum() / len(t) - n * ease[t].mean()) for t, n, total in rows if linked[s, t[0]]]
+            candidates, ability = map(sum, zip(*own))
+            out.append((year, S.SUBJECTS[s], int(takers[s]), float(totals[s] / takers[s]), float(ability / candidates + ease[s])))
+    return clean.sparkSession.createDataFrame(
+        out, "year int, subject string, takers bigint, mean_score double, adjusted_mean double"
+    )
+
+
 def _holdout(id_col: str = "id", folds: int = 5) -> F.Column:
     """A reproducible 1-in-``folds`` hold-out flag from a hash of the id."""
     return F.pmod(F.xxhash64(F.col(id_col)), F.lit(folds)) == 0
@@ -162,7 +187,7 @@ def track_classifier(clean: DataFrame, features=("mathematics", "literature", "f
     and scoring the held-out fifth.
 
     Returns the held-out candidates: year, id, actual, predicted, probability (of natural) and
-    the year's held-out accuracy.
+    the year's held-out accuracy. A year without candidates to learn from is left out.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
@@ -178,8 +203,8 @@ def track_classifier(clean: DataFrame, features=("mathematics", "literature", "f
                 _holdout().alias("_test"))
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    out = None
-    years = [r["year"] for r in data.select("year").distinct().orderBy("year").collect()]
+    out = clean.sparkSession.createDataFrame([], "year int, id long, actual int, predicted int, probability double")
+    years = [r["year"] for r in data.where(~F.col("_test")).select("year").distinct().orderBy("year").collect()]
     for y in years:
         part = assembler.transform(data.where(F.col("year") == y))
         model = LogisticRegression(maxIter=50, regParam=0.0).fit(part.where(~F.col("_test")))
@@ -188,7 +213,7 @@ def track_classifier(clean: DataFrame, features=("mathematics", "literature", "f
             F.col("prediction").cast("int").alias("predicted"),
             vector_to_array("probability")[1].alias("probability"),
         )
-        out = scored if out is None else out.unionByName(scored)
+        out = out.unionByName(scored)
     accuracy = out.groupBy("year").agg(
         F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy")
     )
@@ -205,7 +230,7 @@ def impute_foreign_language(clean: DataFrame) -> DataFrame:
     taken. So no candidate is left out, whatever papers they sat. Returns year, id, board_id,
     predicted_foreign_language, a01_filled, d01_filled (NULL where another part of the total is
     missing), and the year's hold-out error ``holdout_rmse``, measured on a fifth of the
-    candidates who have the score.
+    candidates who have the score (NULL if they are too few). A year without candidates to learn from is left out.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -217,21 +242,25 @@ def impute_foreign_language(clean: DataFrame) -> DataFrame:
     )
     columns = [f"{prefix}{s}" for s in others for prefix in ("_", "_has_")]
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    out = None
-    years = [r["year"] for r in base.where("foreign_language is not null").select("year").distinct().orderBy("year").collect()]
+    out = clean.sparkSession.createDataFrame([], (
+        "year int, id long, board_id int, predicted_foreign_language double, a01_filled double, d01_filled double, holdout_rmse double"
+    ))
+    learnt = base.where(F.col("foreign_language").isNotNull() & ~_holdout())
+    years = [r["year"] for r in learnt.select("year").distinct().orderBy("year").collect()]
     for y in years:
         part = assembler.transform(base.where(F.col("year") == y))
         known = part.where(F.col("foreign_language").isNotNull()).withColumn("_test", _holdout())
         # Papers are taken in fixed groups, so some features repeat others; a slight penalty keeps
         # the solution unique.
         model = LinearRegression(labelCol="foreign_language", regParam=1e-4).fit(known.where(~F.col("_test")))
-        rmse = model.evaluate(known.where("_test")).rootMeanSquaredError
+        tested = known.where("_test")
+        rmse = None if tested.isEmpty() else float(model.evaluate(tested).rootMeanSquaredError)
         pred = F.least(F.greatest(F.col("prediction"), F.lit(0.0)), F.lit(10.0))
         filled = model.transform(part.where(F.col("foreign_language").isNull())).select(
             "year", "id", "board_id", pred.alias("predicted_foreign_language"),
             (F.col("mathematics") + F.col("physics") + pred).alias("a01_filled"),
             (F.col("mathematics") + F.col("literature") + pred).alias("d01_filled"),
-            F.lit(float(rmse)).alias("holdout_rmse"),
+            F.lit(rmse).cast("double").alias("holdout_rmse"),
         )
-        out = filled if out is None else out.unionByName(filled)
+        out = out.unionByName(filled)
     return out

@@ -24,11 +24,17 @@ def province_candidates_math(clean: DataFrame) -> DataFrame:
     )
 
 
+def takers(long: DataFrame) -> F.Column:
+    """How many candidates a row stands for. Reports by subject also take a table of counts, whose rows say it
+    in ``candidates``."""
+    return F.col("candidates") if "candidates" in long.columns else F.lit(1)
+
+
 def subject_summary(long: DataFrame) -> DataFrame:
     """Count, mean, exact median, min and max per year, subject and province, plus a national row
     per year and subject (NULL province is its own group). Rows are counted per score first; only
     those counts are added up twice."""
-    counts = long.groupBy("year", "subject", "province", "score").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = long.groupBy("year", "subject", "province", "score").agg(F.sum(takers(long)).alias("_rows"))
     levels = F.array(
         F.struct(F.lit("province").alias("level"), F.col("province")),
         F.struct(F.lit("national").alias("level"), F.lit(None).cast("string").alias("province")),
@@ -47,7 +53,7 @@ def subject_summary(long: DataFrame) -> DataFrame:
 def score_distribution(long: DataFrame, width: float = 0.25) -> DataFrame:
     """Histogram per year and subject: bins start at floor(score / width) * width."""
     bin_start = (F.floor(F.col("score") / F.lit(width)) * F.lit(width)).cast("double")
-    return long.groupBy("year", "subject", bin_start.alias("bin_start")).agg(F.count(F.lit(1)).alias("takers"))
+    return long.groupBy("year", "subject", bin_start.alias("bin_start")).agg(F.sum(takers(long)).alias("takers"))
 
 
 def province_ranking(long: DataFrame, k: int = 10) -> DataFrame:
@@ -55,7 +61,7 @@ def province_ranking(long: DataFrame, k: int = 10) -> DataFrame:
     per_board = (
         long.where(F.col("province").isNotNull())
         .groupBy("year", "subject", "board_id", "province")
-        .agg(F.sum(F.col("score").cast("decimal(20,6)")).alias("_total"), F.count(F.lit(1)).alias("takers"))
+        .agg(F.sum(F.col("score").cast("decimal(20,6)") * takers(long)).alias("_total"), F.sum(takers(long)).alias("takers"))
         # Exact sums, so that boards with equal means tie whatever order their scores are added in.
         .withColumn("_mean", F.col("_total") / F.col("takers"))
         .withColumn("mean_score", F.col("_mean").cast("double"))
@@ -70,14 +76,13 @@ def province_ranking(long: DataFrame, k: int = 10) -> DataFrame:
 
 def year_over_year(long: DataFrame, before: int = 2022, after: int = 2023) -> DataFrame:
     """Takers and mean per subject and board in two years, and the change of the mean."""
+    n = {year: F.when(F.col("year") == year, takers(long)).otherwise(0) for year in (before, after)}
     g = (
         long.where(F.col("province").isNotNull() & F.col("year").isin(before, after))
         .groupBy("subject", "board_id", "province")
         .agg(
-            F.count(F.when(F.col("year") == before, 1)).alias(f"takers_{before}"),
-            F.count(F.when(F.col("year") == after, 1)).alias(f"takers_{after}"),
-            F.avg(F.when(F.col("year") == before, F.col("score"))).alias(f"mean_{before}"),
-            F.avg(F.when(F.col("year") == after, F.col("score"))).alias(f"mean_{after}"),
+            *[F.sum(n[year]).alias(f"takers_{year}") for year in n],
+            *[F.try_divide(F.sum(F.col("score") * n[year]), F.sum(n[year])).alias(f"mean_{year}") for year in n],
         )
     )
     return g.withColumn("mean_change", F.col(f"mean_{after}") - F.col(f"mean_{before}"))

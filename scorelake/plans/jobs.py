@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from scorelake import schema as S
 from scorelake.operators.boards import etl_boards
 from scorelake.config import materialize
-from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, scores_long, validate_feed
+from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, scores_long, validate_feed, with_province
 from scorelake.operators.conform import conform_year, sort_by_id
 from scorelake.operators.crawl import is_found
 from scorelake.operators.extract import LOOKUP, localized_feed, parse_lookups, suffixed_feed
-from scorelake.operators.reports import board_dashboard, score_distribution
+from scorelake.operators.reports import board_dashboard, province_ranking, score_distribution, subject_summary, year_over_year
 from scorelake.sources import publish_table
 from scorelake.sources.readers import feed_records
 from scorelake.sources.sinks import export_json_feed
@@ -97,6 +97,13 @@ def publish_dashboard(published: DataFrame, target: str) -> DataFrame:
     return read_current(published.sparkSession, target, "dashboard")
 
 
+def publish_subject_reports(counts: DataFrame, boards: DataFrame, target: str) -> None:
+    """Replace the subject reports under ``target``, together, with figures of a table of score counts."""
+    counts = with_province(counts, boards)
+    reports = (subject_summary, score_distribution, province_ranking, year_over_year)
+    publish({report.__name__: report(counts) for report in reports}, target)
+
+
 def validate_and_quarantine(spark: SparkSession, feeds: dict[int, DataFrame], boards: DataFrame,
                             target: str) -> DataFrame:
     """Validate the raw feeds record by record. Under ``target``, failing records go to

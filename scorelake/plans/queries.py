@@ -23,6 +23,7 @@ from scorelake.operators.boards import clean_board_names as _clean_board_names
 from scorelake.operators.conform import etl_scores_localized as _etl_localized
 from scorelake.plans import inputs, jobs, refresh
 from scorelake.sources import export_json_feed, read_api_fetches, read_exam_boards, read_html_fetches, read_score_feed
+from scorelake.streaming import crawl_ranges, score_counts
 from scorelake.streaming import jobs as sj
 
 # The crawled sites: the 2022 result-page site and the 2023 lookup API.
@@ -281,6 +282,11 @@ def language_score_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ols_fit(inputs.clean(spark, data_dir))
 
 
+def subject_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each subject's mean would be if every candidate had sat it."""
+    return models.subject_difficulty(inputs.clean(spark, data_dir))
+
+
 def track_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression predicting the natural or social track, scored on held-out candidates."""
     return models.track_classifier(inputs.clean(spark, data_dir))
@@ -522,3 +528,18 @@ def board_completion_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and where each board's candidate range ended, per log, as lookups stream in."""
     out, ckpt = _stream_paths(spark, data_dir, "completion_events")
     return sj.board_completion_events(spark, *_log_paths(data_dir), out, ckpt)
+
+
+def stream_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidates have each score, kept current from both feeds, with the subject reports built from it."""
+    out, ckpt = _stream_paths(spark, data_dir, "score_counts")
+    feeds = {y: table_path(data_dir, f"score_feed_{y}") for y in (2022, 2023)}
+    counts = score_counts.stream_score_counts(spark, feeds, out, ckpt)
+    jobs.publish_subject_reports(counts, inputs.boards(spark, data_dir), f"{out}_reports")
+    return counts
+
+
+def stream_crawl_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of candidate numbers with the same outcome, per log and board, kept current as lookups stream in."""
+    out, ckpt = _stream_paths(spark, data_dir, "crawl_ranges")
+    return crawl_ranges.stream_crawl_ranges(spark, *_log_paths(data_dir), out, ckpt)

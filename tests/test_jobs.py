@@ -189,3 +189,16 @@ def test_clean_scores_quarantine_holds_exactly_the_conflicting_ids(spark, sf001)
     conflicting = {k for k, v in dups.items() if v > 1}
     assert {(r["year"], r["id"]) for r in quarantine} <= conflicting
     assert not ({(r["year"], r["id"]) for r in clean_rows} & {(r["year"], r["id"]) for r in quarantine})
+
+
+def test_subject_reports_from_counts_alone(spark, sf001):
+    from scorelake.plans.reference_sql import reference_sql
+    from scorelake.sources.versions import read_current
+    from tests.compare import diff, duckdb_over
+
+    queries.stream_score_counts(spark, sf001)
+    target = queries._stream_paths(spark, sf001, "score_counts")[0] + "_reports"
+    for name in ("subject_summary", "score_distribution", "province_ranking", "year_over_year"):
+        report = read_current(spark, target, name)
+        expected = duckdb_over(sf001).sql(f"SELECT {', '.join(report.columns)} FROM ({reference_sql()[name]})").fetchall()
+        assert not diff(report.collect(), expected), name

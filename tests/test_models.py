@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from scorelake import schema as S
 from scorelake.operators import approx, models, sampling
 from scorelake.plans import inputs, queries
 
@@ -174,3 +175,53 @@ def test_track_classifier_scores_only_held_out_candidates(spark, sf001):
         part = [r for r in rows if r["year"] == year]
         acc = sum(r["predicted"] == r["actual"] for r in part) / len(part)
         assert all(abs(r["accuracy"] - acc) < 1e-12 for r in part)
+
+
+def _difficulty(rows):
+    """{(year, subject): (takers, mean, adjusted mean)} by least squares over single scores."""
+    found = {}
+    for year in {r["year"] for r in rows}:
+        sheets = [{s: r[s] for s in S.SUBJECTS if r[s] is not None} for r in rows if r["year"] == year]
+        sheets = [sheet for sheet in sheets if sheet]
+        x, y = [], []
+        for c, sheet in enumerate(sheets):
+            for s, score in sheet.items():
+                x.append(np.eye(len(sheets) + 9)[c] + np.eye(len(sheets) + 9)[len(sheets) + S.SUBJECTS.index(s)])
+                y.append(score)
+        fit = np.linalg.lstsq(np.array(x), np.array(y), rcond=None)[0]
+        for s in S.SUBJECTS:
+            linked = {s}
+            for _ in S.SUBJECTS:
+                linked |= {t for sheet in sheets if linked & set(sheet) for t in sheet}
+            scores = [sheet[s] for sheet in sheets if s in sheet]
+            if scores:
+                ability = [fit[c] for c, sheet in enumerate(sheets) if linked & set(sheet)]
+                found[year, s] = len(scores), np.mean(scores), np.mean(ability) + fit[len(sheets) + S.SUBJECTS.index(s)]
+    return found
+
+
+def test_subject_difficulty_equals_least_squares_over_single_scores(spark):
+    rng = np.random.default_rng(4)
+    columns = ["year", "id", "board_id", "province", *S.SUBJECTS]
+    rows = []
+    for i in range(160):
+        # In the second year nobody sat a subject of both groups, so the groups can't be compared.
+        groups = [range(9)] if i % 2 else [range(4), range(4, 8)]
+        of = groups[i // 2 % len(groups)]
+        rows.append((2022 + (i + 1) % 2, i, 1, "P", *[float(rng.integers(0, 41)) / 4 if s in of and rng.random() < 0.5 else None for s in range(9)]))
+    frame = spark.createDataFrame(rows, "year int, id long, board_id int, province string, " + ", ".join(f"{s} double" for s in S.SUBJECTS))
+    got = {(r["year"], r["subject"]): tuple(r)[2:] for r in models.subject_difficulty(frame).collect()}
+    expected = _difficulty([dict(zip(columns, r)) for r in rows])
+    assert got.keys() == expected.keys()
+    for key, values in got.items():
+        assert np.allclose(values, expected[key]), key
+
+
+def test_models_of_few_or_no_candidates(spark):
+    schema = "year int, id long, board_id int, province string, " + ", ".join(f"{s} double" for s in S.SUBJECTS)
+    none = spark.createDataFrame([], schema)
+    few = spark.createDataFrame([(2022, i, 1, "P", 5.0, *[None] * 2, 4.0 if i < 4 else None, 6.0, *[None] * 4) for i in range(5)], schema)
+    for frame in (none, few):
+        assert models.track_classifier(frame).collect() == []
+        assert {r["id"] for r in models.impute_foreign_language(frame).collect()} <= {4}
+    assert models.subject_difficulty(none).collect() == [] and models.kmeans_profiles(none).collect() == []

@@ -157,3 +157,78 @@ def test_a_board_whose_hits_are_dropped_later_ends_up_empty(spark, tmp_path):
     pq.write_table(rows([(f"01{o:06d}", 404) for o in range(1, 22)]), live / "part-1.parquet")
     second = {r["id"] for r in sj.stream_html_scores(spark, str(live), out, ckpt).collect()}
     assert second == {2000001}
+
+
+def _ranges(log):
+    """The longest runs of ordinals with one outcome, by walking each board."""
+    from itertools import groupby
+
+    from tests.brute import outcomes
+
+    found = []
+    for source in ("html", "api"):
+        rows = outcomes((r["candidate_no"], r["status"]) for r in log if r["source"] == source)
+        numbers = sorted((int(c[:2]), int(c[-6:]), o) for c, o in rows.items())
+        for (board, outcome, _), run in groupby(enumerate(numbers), lambda x: (x[1][0], x[1][2], x[1][1] - x[0])):
+            ordinals = [n[1] for _, n in run]
+            found.append((source, board, ordinals[0], ordinals[-1], outcome))
+    return found
+
+
+def test_crawl_ranges_resume_and_hold_every_number_once(spark, sf0001, arriving):
+    from scorelake.operators import crawl
+    from scorelake.sources import read_api_fetches, read_html_fetches
+    from scorelake.streaming.crawl_ranges import stream_crawl_ranges
+
+    paths, deliver, tmp = arriving
+    logs = paths["html_fetches"], paths["api_fetches"]
+    deliver(1)
+    stream_crawl_ranges(spark, *logs, str(tmp / "r"), str(tmp / "cr"), 1)
+    deliver(3)
+    got = stream_crawl_ranges(spark, *logs, str(tmp / "r"), str(tmp / "cr"), 1).collect()
+    log = crawl.both_logs(read_html_fetches(spark, sf0001), read_api_fetches(spark, sf0001)).collect()
+    assert sorted(map(tuple, got)) == sorted(_ranges(log))
+
+
+def test_ranges_over_block_ends_and_late_answers(spark):
+    from scorelake.streaming import crawl_ranges as cr
+
+    # Made-up lookups: a run of misses over the end of a block, and a number that first fails and is then found.
+    rows = [("html", f"01{n:06d}", 404) for n in range(32_760, 32_780)]
+    rows += [("html", "01032790", None), ("html", "01032790", 200), ("html", "01032791", 500), ("api", "99999999", 200), ("api", "x", 200)]
+    log = spark.createDataFrame(rows, "source string, candidate_no string, status int")
+    blocks = cr.bitmaps(log).mapInPandas(cr.block_ranges, f"source string, board_id int, block int, {cr.RANGES}")
+    assert sorted(map(tuple, cr.joined(blocks.drop("block")).collect())) == [
+        ("api", 99, 999_999, 999_999, "hit"), ("html", 1, 32_760, 32_779, "miss"),
+        ("html", 1, 32_790, 32_790, "hit"), ("html", 1, 32_791, 32_791, "error"),
+    ]
+
+
+def test_score_counts_resume_and_match_the_clean_scores(spark, sf0001, arriving):
+    from scorelake.streaming.score_counts import stream_score_counts
+
+    paths, deliver, tmp = arriving
+    feeds = {2022: paths["score_feed_2022"], 2023: paths["score_feed_2023"]}
+    out = str(tmp / "counts")
+    for parts in (1, 3):
+        deliver(parts)
+        got = stream_score_counts(spark, feeds, out, str(tmp / "cc"), max_files=1).collect()
+    expected = queries.scores_long(spark, sf0001).groupBy("year", "board_id", "subject", "score").count().collect()
+    assert multiset(got) == multiset(expected)
+    # Without the stream's own notes, all records come again and change nothing.
+    again = stream_score_counts(spark, feeds, out, str(tmp / "other"), max_files=2)
+    assert multiset(again.collect()) == multiset(expected)
+
+
+def test_a_record_that_disagrees_takes_back_what_the_first_one_added(spark, tmp_path):
+    from scorelake.streaming.score_counts import stream_score_counts
+
+    # Made-up records, a batch each: the third one disagrees with the first, the fourth comes too late to count.
+    batches = [['{"id": 1000001, "Toán": 8}', '{"id": 1000002, "Toán": "8.0"}'], ['{"id": 1000001, "Toán": 8.0}'],
+               ['{"id": 1000001, "Toán": 9}'], ['{"id": 1000001, "Toán": 8}', '{"id": 6000001, "Văn": 11}']]
+    counts = []
+    for n, records in enumerate(batches):
+        spark.createDataFrame([(r,) for r in records], S.SCORE_FEED).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
+        found = stream_score_counts(spark, {2022: f"{tmp_path}/feed"}, f"{tmp_path}/out", f"{tmp_path}/progress")
+        counts.append([tuple(r)[1:] for r in found.collect()])
+    assert counts == [[(1, "mathematics", 8.0, 2)]] * 2 + [[(1, "mathematics", 8.0, 1)]] * 2
