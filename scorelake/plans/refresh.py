@@ -53,42 +53,42 @@ def refreshed_tables(spark: SparkSession, inputs: dict[str, str], target: str) -
 
 
 def crawl_versions(crawl: DataFrame) -> DataFrame:
-    """Crawl rows per year and id: whether they agree, and their scores (from the lowest)."""
+    """Crawl rows per year and id: their scores (from the lowest), the subjects in which they
+    ``disagree`` with each other, and whether they ``agree`` in all."""
     rows = crawl.where(F.col("id").isNotNull())
     aggs = [F.count(F.lit(1)).alias("_copies")]
     for s in S.SUBJECTS:
         aggs += [F.count(s).alias(f"_n_{s}"), F.min(s).alias(s), F.max(s).alias(f"_hi_{s}")]
     g = rows.groupBy("year", "id").agg(*aggs)
-    agree = F.lit(True)
-    for s in S.SUBJECTS:
-        agree = agree & ((F.col(f"_n_{s}") == 0) | ((F.col(f"_n_{s}") == F.col("_copies")) & (F.col(s) == F.col(f"_hi_{s}"))))
-    return g.select("year", "id", agree.alias("agree"), *S.SUBJECTS)
+    same = [(F.col(f"_n_{s}") == 0) | ((F.col(f"_n_{s}") == F.col("_copies")) & (F.col(s) == F.col(f"_hi_{s}"))) for s in S.SUBJECTS]
+    disagree = F.array_compact(F.array(*[F.when(~x, F.lit(s)) for x, s in zip(same, S.SUBJECTS)]))
+    return g.select("year", "id", disagree.alias("disagree"), (F.size(disagree) == 0).alias("agree"), *S.SUBJECTS)
 
 
 def feed_crawl_reconciliation(feed: DataFrame, crawl: DataFrame) -> DataFrame:
     """Per year and id on either side: 'feed_only', 'crawl_only', 'same' or 'different', with the
-    number of differing subjects (an id whose crawl rows disagree counts as different)."""
+    number of subjects in which at least one crawl row differs from the feed."""
     f = feed.select("year", "id", *[F.col(s).alias(f"f_{s}") for s in S.SUBJECTS], F.lit(True).alias("_f"))
-    c = crawl_versions(crawl).select("year", "id", "agree", *[F.col(s).alias(f"c_{s}") for s in S.SUBJECTS],
+    c = crawl_versions(crawl).select("year", "id", "disagree", *[F.col(s).alias(f"c_{s}") for s in S.SUBJECTS],
                                     F.lit(True).alias("_c"))
     j = f.join(c, ["year", "id"], "full")
-    differing = sum((~F.col(f"f_{s}").eqNullSafe(F.col(f"c_{s}"))).cast("int") for s in S.SUBJECTS)
+    differing = sum(
+        (~F.col(f"f_{s}").eqNullSafe(F.col(f"c_{s}")) | F.array_contains("disagree", s)).cast("int") for s in S.SUBJECTS
+    )
     status = (
         F.when(F.col("_c").isNull(), "feed_only")
         .when(F.col("_f").isNull(), "crawl_only")
-        .when(F.col("agree") & (differing == 0), "same")
+        .when(differing == 0, "same")
         .otherwise("different")
     )
-    n = F.when(F.col("_f").isNull() | F.col("_c").isNull(), F.lit(None)).when(
-        F.col("agree"), differing
-    ).otherwise(F.greatest(differing, F.lit(1)))
+    n = F.when(F.col("_f") & F.col("_c"), differing)
     return j.select("year", "id", status.alias("status"), n.cast("int").alias("differing_subjects"))
 
 
 def merge_updates(existing: DataFrame, crawl: DataFrame, boards: DataFrame) -> DataFrame:
     """Upsert: ids with a consistent crawl result take its scores (origin 'crawl'), other existing
     rows stay (origin kept, 'feed' by default)."""
-    updates = crawl_versions(crawl).where("agree").drop("agree")
+    updates = crawl_versions(crawl).where("agree")
     cur = existing.select(
         "year", "id", *S.SUBJECTS,
         (F.col("origin") if "origin" in existing.columns else F.lit("feed")).alias("origin"),
@@ -114,19 +114,27 @@ def _slice() -> F.Column:
 def merge_recrawl(spark: SparkSession, target: str, published: DataFrame, crawl: DataFrame, boards: DataFrame) -> DataFrame:
     """Merge crawl results into the table ``scores`` under ``target``.
 
-    The first merge starts from ``published``, the clean scores; later ones from what the merges
-    before them left. Only slices of ids that the crawl touches are rewritten, and they become
+    Rows that no crawl has updated follow ``published``, the clean scores; those of earlier merges stay until a
+    crawl updates them again. Only slices of ids with a change are rewritten, and they become
     current together, so a failure part way leaves the table unchanged. Merging the same crawl
     twice gives the same table as once.
     """
     columns = ["year", "id", "board_id", "province", *S.SUBJECTS, "origin"]
-    if read_current(spark, target, "scores") is None:
-        start = published.withColumn("origin", F.lit("feed")).select(*columns, _slice().alias("slice"))
-        publish({"scores": start.repartition("slice")}, target, by="slice")
-    existing = read_current(spark, target, "scores")
-    updates = materialize(crawl.where(F.col("id").isNotNull()).withColumn("slice", _slice()))
-    touched = [r["slice"] for r in updates.select("slice").distinct().collect()]
-    merged = merge_updates(existing.where(F.col("slice").isin(touched)), updates, boards)
-    merged = merged.select(*columns, _slice().alias("slice")).repartition("slice")
-    publish({"scores": merged}, target, by="slice", parts=touched)
+    existing = published.withColumn("origin", F.lit("feed")).select(*columns)
+    stored = read_current(spark, target, "scores")
+    if stored is not None:
+        crawled = stored.where("origin = 'crawl'").select(*columns)
+        existing = existing.join(crawled.select("year", "id"), ["year", "id"], "left_anti").select(*columns).unionByName(crawled)
+    merged = materialize(merge_updates(existing, crawl, boards).select(*columns, _slice().alias("slice")))
+
+    def contents(table: DataFrame) -> DataFrame:
+        row = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in columns])
+        return table.groupBy("slice").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("rows"))
+
+    changed = contents(merged)
+    if stored is not None:
+        changed = changed.exceptAll(contents(stored)).unionByName(contents(stored).exceptAll(changed))
+    touched = [r["slice"] for r in changed.select("slice").distinct().collect()]
+    if touched or stored is None:
+        publish({"scores": merged.where(F.col("slice").isin(touched)).repartition("slice")}, target, by="slice", parts=touched)
     return read_current(spark, target, "scores").select(*columns)

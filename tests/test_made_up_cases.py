@@ -147,10 +147,24 @@ def test_merges_one_after_another(spark, tmp_path):
 
     first = merged((2022, 1_000_001, 7.0))
     assert first == {(2022, 1_000_001): (7.0, "crawl"), (2023, 1_000_001): (6.0, "feed"), (2022, 1_900_001): (None, "feed")}
+    files = set(read_current(spark, root, "scores").inputFiles())
+    assert merged((2022, 1_000_001, 7.0)) == first and set(read_current(spark, root, "scores").inputFiles()) == files
+    start = start.unionByName(spark.createDataFrame([candidate(2022, 3_000_001, history=2.0)], CLEAN))  # a new feed record
+    first[2022, 3_000_001] = (2.0, "feed")
     second = merged((2023, 1_000_001, 8.0), (2022, 1_000_002, 1.0))
     assert second == first | {(2023, 1_000_001): (8.0, "crawl"), (2022, 1_000_002): (1.0, "crawl")}
 
 
+def test_subjects_in_which_any_crawl_row_differs(spark):
+    feed = spark.createDataFrame([candidate(2022, 1_000_001, history=5.0, physics=6.0, biology=7.0)], CLEAN)
+    crawl = spark.createDataFrame([
+        candidate(2022, 1_000_001, history=5.0, physics=6.0, biology=8.0),
+        candidate(2022, 1_000_001, history=5.5, physics=None, biology=7.0),
+        candidate(2022, 1_000_002, history=1.0), candidate(2022, 1_000_002, history=2.0)], CLEAN)
+    found = refresh.feed_crawl_reconciliation(feed, crawl).orderBy("id").collect()
+    assert [tuple(r) for r in found] == [(2022, 1_000_001, "different", 3), (2022, 1_000_002, "crawl_only", None)]
+
+
 def test_refresh_from_json_and_csv_files(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps([{"id": 1000002, "Toán": 5.8}, {"id": 1000001, "Văn": "9.75"}]), encoding="utf-8")
     (tmp_path / "b.json").write_text('{"id": "01000001", "history_score": 4}\n{"id": 2000001}\n', encoding="utf-8")
