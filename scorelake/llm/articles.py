@@ -8,6 +8,7 @@ trained on the small labelled table below.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -20,15 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements without readable text of their own, whatever they hold.
-SILENT = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title"
+SILENT = "script|style|noscript|template|svg|annotation(?:-xml)?|iframe|object|select|textarea|title"
+#: Only a quote right after an equals sign opens a value. A tag that isn't closed ends at the next one.
+ATTRIBUTES = r"(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+"
 TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^<>]*+>|<(/?)([a-zA-Z][\w:-]*+)({ATTRIBUTES})>",
     re.S | re.I,
 )
 INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q"
-    " s samp small span strike strong sub sup time tt u var wbr".split()
+    " s samp small span strike strong sub sup time tt u var wbr"
+    # formulas
+    " math semantics mrow mi mn mo ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder mover munderover"
+    " mfenced menclose mpadded mphantom mtable mtr mtd".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr p li dt dd".split())
 APART = set("nav footer aside menu dialog button".split())
@@ -186,6 +192,7 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
     stack: list[tuple[str, bool, bool, Wrapper | None]] = [("", False, False, None)]
     wrappers: list[Wrapper] = []
     article_met = False
+    open_now: Counter[str] = Counter()
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -219,10 +226,11 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
         end()
         in_link = False
         if closing:
-            if any(name == open_[0] for open_ in stack[1:]):
+            if open_now[name]:
                 closed = ""
                 while closed != name:
                     closed, _, _, wrapper = stack.pop()
+                    open_now[closed] -= 1
                     if wrapper:
                         wrapper.stop = len(out)
         elif name not in VOID and not attributes.endswith("/"):
@@ -241,6 +249,7 @@ def blocks(html: str) -> list[tuple[str, int, float, bool, bool, bool]]:
             wrapper = Wrapper(kind, len(out)) if kind else None
             if wrapper:
                 wrappers.append(wrapper)
+            open_now[name] += 1
             stack.append((name, apart or name in APART, article or name in MAIN, wrapper))
     if at < len(html):
         add(html[at:])
