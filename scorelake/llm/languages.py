@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from scorelake.llm.pretokens import portions
 
 WORD = re.compile(r"[^\W\d_]+")
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case. The pattern also takes signs such as a half for a letter, so words need one."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))]
+
 BUCKETS = 1 << 16
 UNKNOWN = "und"
 ROUNDS = 8
@@ -64,7 +70,7 @@ def learn(labelled: DataFrame, per_language: int = 4000, smoothing: float = 0.5)
                 for lang, rows in batch.groupby("lang"):
                     n = seen.setdefault(lang, np.zeros(BUCKETS, np.int64))
                     for part in portions(rows["text"]):
-                        words = WORD.findall("\n".join(part).lower())
+                        words = words_of("\n".join(part))
                         if words:
                             n += np.bincount(trigrams(words)[0], minlength=BUCKETS)
             for lang, n in seen.items():
@@ -124,7 +130,7 @@ class Mixtures:
     def of(self, texts: list[str], strict: bool = False) -> np.ndarray:
         """Each text's proportions; all 0 for a text without letters and, if ``strict``, for one
         that trigrams drawn at random surely explain better than its mixture."""
-        split = [WORD.findall(t.lower()) for t in texts]
+        split = [words_of(t) for t in texts]
         out = np.zeros((len(texts), len(self.model.languages)), np.float32)
         full = np.flatnonzero([bool(s) for s in split])
         if not len(full) or not self.model.languages:
