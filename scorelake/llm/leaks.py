@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from scorelake.llm.pretokens import portions
 
 WORD = re.compile(r"\w+")
-#: Items in one index. More items take several indexes, each with a pass of its own.
+#: Items in one index. More items take several, which are searched one after another.
 ITEMS = 500
 BLOCK = 4
 SHINGLE = 5
@@ -48,38 +48,46 @@ def question_and_answer(text: str) -> tuple[list[str], list[str]]:
     return question, words_of(parts[-1])
 
 
+class Statistics:
+    """What the weight of a word depends on, over all items of a benchmark."""
+
+    def __init__(self, texts: list[str]):
+        words = [words_of(t) for t in texts]
+        self.longest = max(map(len, words), default=1)
+        self.mean = sum(map(len, words)) / max(len(words), 1)
+        within = Counter(w for item in words for w in set(item))
+        self.rarity = {w: log(1 + (len(texts) - n + 0.5) / (n + 0.5)) for w, n in within.items()}
+
+    def weights(self, text: str, k1: float = 1.2, b: float = 0.75) -> dict[str, float]:
+        """The share of each word in an item's BM25 weight."""
+        counts = Counter(words_of(text))
+        norm = k1 * (1 - b + b * sum(counts.values()) / self.mean)
+        score = {w: self.rarity[w] * n * (k1 + 1) / (n + norm) for w, n in counts.items()}
+        total = sum(score.values())
+        return {w: weight / total for w, weight in score.items()}
+
+
 class Index:
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
-        items = sorted(((i, t) for i, t in items if words_of(t or "")), key=lambda x: len(x[1]))
+    """Some of the items, with what their words weigh in the whole benchmark."""
+
+    def __init__(self, items: list[tuple[int, str]], statistics: Statistics):
         self.ids = [i for i, _ in items]
         self.parts = [question_and_answer(t) for _, t in items]
-        counts = [Counter(words_of(t)) for _, t in items]
-        sizes = [sum(c.values()) for c in counts]
-        self.longest = max(sizes, default=1)
-        mean = sum(sizes) / max(len(sizes), 1)
-        within = Counter(w for c in counts for w in c)
-        rarity = {w: log(1 + (len(items) - n + 0.5) / (n + 0.5)) for w, n in within.items()}
-        self.terms = {w: i for i, w in enumerate(within)}
-        blocks = ceil(len(items) / BLOCK)
-        self.weights = np.zeros((len(within), blocks * BLOCK), np.float32)
-        for i, (count, size) in enumerate(zip(counts, sizes)):
-            norm = k1 * (1 - b + b * size / mean)
-            score = {w: rarity[w] * n * (k1 + 1) / (n + norm) for w, n in count.items()}
-            total = sum(score.values())
-            for word, weight in score.items():
-                self.weights[self.terms[word], i] = weight / total
-        self.most = self.weights.reshape(len(within), blocks, BLOCK).max(2) if items else None
-
-    def search(self, texts: list[str], threshold: float, overlap: float) -> list[list[tuple]]:
-        """The leaks in each text, the best passage of each item."""
+        self.longest = statistics.longest
+        weights = [statistics.weights(t) for _, t in items]
+        self.terms = {w: i for i, w in enumerate(dict.fromkeys(w for item in weights for w in item))}
+        self.weights = np.zeros((len(self.terms), ceil(len(items) / BLOCK) * BLOCK), np.float32)
+        for i, item in enumerate(weights):
+            self.weights[[self.terms[w] for w in item], i] = list(item.values())
+        self.most = self.weights.reshape(len(self.terms), -1, BLOCK).max(2)
+
+    def search(self, texts: list[list[str]], threshold: float, overlap: float) -> list[list[tuple]]:
+        """The leaks in each text, given as its words, the best passage of each item."""
         found: list[dict[int, tuple]] = [{} for _ in texts]
-        if not self.ids:
-            return [[] for _ in texts]
         size, get = len(self.terms), self.terms.get
         # Passages of twice the longest item, half overlapping, have every occurrence whole.
         half = self.longest
-        for at, text in enumerate(texts):
-            words = words_of(text)
+        for at, words in enumerate(texts):
             terms = np.array([get(w, -1) for w in words], np.int64)
             known = np.flatnonzero(terms >= 0)
             if not len(known):
@@ -109,22 +117,27 @@ class Index:
 
 
 def indexes(benchmark: DataFrame) -> list[Index]:
-    """The items in indexes of about ``ITEMS`` each; only one index's items are read at a time."""
-    parts = ceil(benchmark.count() / ITEMS)
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1)))
-    rows = benchmark.where("text is not null").select("item_id", "text")
-    return [Index([tuple(r) for r in rows.where(part == i).collect()]) for i in range(parts)]
+    """The items in indexes of at most ``ITEMS`` each. All have to fit into the memory of a worker, which takes
+    about 50 kB an item."""
+    rows = [tuple(r) for r in benchmark.where("text is not null").select("item_id", "text").collect()]
+    items = sorted((r for r in rows if words_of(r[1])), key=lambda r: (len(r[1]), r[1]))
+    statistics = Statistics([t for _, t in items])
+    return [Index(items[i : i + ITEMS], statistics) for i in range(0, len(items), ITEMS)]
 
 
-def leaks(text: Column, index: Index, threshold: float = 0.6, overlap: float = 0.8) -> Column:
+def leaks(text: Column, benchmark: list[Index], threshold: float = 0.6, overlap: float = 0.8) -> Column:
     """The items found in a text, as an array; empty for a null text."""
 
     @F.pandas_udf(FOUND)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("item_id", "score", "question", "answer")
         for texts in batches:
-            found = [f for part in portions(texts) for f in index.search(part, threshold, overlap)]
-            yield pd.Series([[dict(zip(names, row)) for row in f] for f in found])
+            found = []
+            for part in portions(texts):
+                words = [words_of(t) for t in part]
+                by_index = [index.search(words, threshold, overlap) for index in benchmark]
+                found += [[dict(zip(names, row)) for rows in each for row in rows] for each in zip(*by_index)] or [[]] * len(part)
+            yield pd.Series(found)
 
     return of(text)
 
@@ -137,20 +150,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     of its answer's words found), once for each row of ``docs`` and item. Letter case, punctuation
     and line breaks make no difference. Null or wordless texts and items match nothing.
     """
-    found = [
-        docs.select("doc_id", F.explode(leaks(F.col("text"), i)).alias("r")).select("doc_id", "r.*")
-        for i in indexes(benchmark)
-    ]
-    if not found:
-        return docs.select("doc_id", F.explode(F.lit(None).cast(FOUND)).alias("r")).select("doc_id", "r.*")
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    found = F.explode(leaks(F.col("text"), indexes(benchmark)))
+    return docs.select("doc_id", found.alias("r")).select("doc_id", "r.*")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
-    for index in indexes(benchmark):
-        docs = docs.where(F.size(leaks(F.col("text"), index)) == 0)
-    return docs
+    """The rows of ``docs`` that contain no benchmark item. Null texts and repeated rows stay."""
+    return docs.where(F.size(leaks(F.col("text"), indexes(benchmark))) == 0)
