@@ -39,28 +39,20 @@ FEATURES = [
 ]
 
 
-#: Walks through a text's candidates, each with the text between it and its neighbours, and keeps
-#: where each stands and the 40 characters before it.
-IN_TURN = """
-    aggregate(
-        arrays_zip(found, gap, next),
-        named_struct(
-            'at', 0, 'lead', '',
-            'places', cast(array() as array<struct<found: string, at: int, lead: string, after: string>>)
-        ),
-        (done, x) -> named_struct(
-            'at', done.at + length(x.gap) + length(x.found),
-            'lead', right(concat(done.lead, right(x.gap, 40), right(x.found, 40)), 40),
-            'places', array_append(done.places, named_struct(
-                'found', x.found,
-                'at', done.at + length(x.gap),
-                'lead', right(concat(done.lead, right(x.gap, 40)), 40),
-                'after', left(x.next, 20)
-            ))
-        ),
-        done -> done.places
-    )
-"""
+#: Candidates whose places are added up in one go. Arrays grow by copying, so long ones are put together from parts.
+STRIDE = 256
+
+
+def running_sum(sizes: Column) -> Column:
+    """The sum of the sizes before each item of an array."""
+
+    def grown(items: Column, start: Column) -> Column:
+        sums = F.aggregate(items, F.array(start), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+        return F.slice(sums, 1, F.size(items))
+
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size(sizes), F.lit(1)), F.lit(STRIDE)), lambda i: F.slice(sizes, i, STRIDE))
+    starts = grown(F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda a, b: a + b)), F.lit(0))
+    return F.flatten(F.zip_with(parts, starts, grown))
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -72,10 +64,23 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
         F.split("text", CANDIDATE, -1).alias("gaps"),
     )
-    parts = parts.withColumns(
-        {"gap": F.expr("slice(gaps, 1, size(found))"), "next": F.expr("slice(gaps, 2, size(found))")}
-    )
-    rows = parts.select("doc_id", "text_hash", F.inline(F.expr(IN_TURN)))
+    # Each candidate has six characters or more, so it and the 40 before it lie in the last seven pieces.
+    parts = parts.select(
+        "doc_id", "text_hash", "found", F.transform("gaps", lambda g: F.length(g)).alias("gap_sizes"),
+        F.transform("gaps", lambda g: F.right(g, F.lit(40))).alias("gap_ends"),
+        F.transform("gaps", lambda g: F.left(g, F.lit(20))).alias("gap_starts"),
+    ).withColumn("sizes", F.expr("transform(found, (x, i) -> gap_sizes[i] + length(x))"))
+    rows = parts.withColumn("sums", running_sum(F.col("sizes"))).select("doc_id", "text_hash", F.inline(F.expr("""
+        transform(found, (x, i) -> named_struct(
+            'found', x,
+            'at', sums[i] + gap_sizes[i],
+            'lead', right(concat(
+                array_join(zip_with(
+                    slice(gap_ends, greatest(i - 6, 1), least(i, 7)), slice(found, greatest(i - 6, 1), least(i, 7)), (g, f) -> concat(g, f)
+                ), ''), gap_ends[i]), 40),
+            'after', gap_starts[i + 1]
+        ))
+    """)))
     # Of a name with its value, only the value is the secret.
     value = F.regexp_replace("found", f"^(?i:{NAMES})[\"']?\\s*[:=]\\s*[\"']?", "")
     rows = rows.withColumn("secret", value).where("secret != ''")
