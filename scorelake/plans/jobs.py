@@ -1,4 +1,5 @@
-"""Jobs that publish tables. Each writes with overwrite semantics, so reruns are idempotent."""
+"""Jobs that publish tables. Each replaces what it published before, in one step, so reruns are idempotent
+and a run that fails leaves the earlier tables."""
 
 from __future__ import annotations
 
@@ -7,7 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelake import schema as S
 from scorelake.operators.boards import etl_boards
 from scorelake.config import materialize
 from scorelake.operators.clean import clean_from_versions, clean_versions, conflicts_from_versions, scores_long, validate_feed, with_province
@@ -15,11 +15,12 @@ from scorelake.operators.conform import conform_year, sort_by_id
 from scorelake.operators.crawl import is_found
 from scorelake.operators.extract import LOOKUP, localized_feed, parse_lookups, suffixed_feed
 from scorelake.operators.reports import board_dashboard, province_ranking, score_distribution, subject_summary, year_over_year
-from scorelake.sources import publish_table
 from scorelake.sources.readers import feed_records
 from scorelake.sources.sinks import export_json_feed
 from scorelake.sources.versions import publish, read_current
 
+SCORES, BOARDS = "scores", "boards"
+
 
 def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str) -> DataFrame:
     """Conform a raw feed of ``year`` and replace the published score table at ``target``.
@@ -28,14 +29,14 @@ def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str)
     choose id ranges, and would otherwise parse every JSON record twice.
     """
     conformed = materialize(conform_year(raw, year))
-    publish_table(sort_by_id(conformed), target)
-    return spark.read.schema(S.SCORE_TABLE).parquet(target)
+    publish({SCORES: sort_by_id(conformed)}, target)
+    return read_current(spark, target, SCORES)
 
 
 def publish_boards(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
     """Replace the published board table (legacy layout) at ``target``."""
-    publish_table(etl_boards(raw), target)
-    return spark.read.schema(S.BOARD_TABLE).parquet(target)
+    publish({BOARDS: etl_boards(raw)}, target)
+    return read_current(spark, target, BOARDS)
 
 
 def read_text_feed(spark: SparkSession, path: str) -> DataFrame:

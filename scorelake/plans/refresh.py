@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,10 @@ from scorelake.functions import board_id_of
 from scorelake.operators.boards import etl_boards
 from scorelake.operators.clean import with_province
 from scorelake.operators.conform import conform_localized, conform_suffixed, sort_by_id
+from scorelake.operators.crawl import annotate_runs, lookup_outcomes
+from scorelake.operators.extract import latest_found, localized_feed, suffixed_feed
 from scorelake.sources.readers import read_any
+from scorelake.sources.sinks import export_json_arrays
 from scorelake.sources.versions import publish, read_current
 
 
@@ -138,3 +143,58 @@ def merge_recrawl(spark: SparkSession, target: str, published: DataFrame, crawl:
     if touched or stored is None:
         publish({"scores": merged.where(F.col("slice").isin(touched)).repartition("slice")}, target, by="slice", parts=touched)
     return read_current(spark, target, "scores").select(*columns)
+
+
+def rebuild(spark: SparkSession, answers: DataFrame, boards: DataFrame, board_list: str, folder: str, target: str) -> DataFrame:
+    """The whole run from stored lookups to published tables.
+
+    Writes the raw feeds of both years as JSON arrays into ``folder`` and publishes the tables of
+    :func:`gated_refresh` under ``target`` from these files and the board list at ``board_list``. Returns, per year and
+    board, the candidates looked up, found, kept by the stopping rule and having a score, and whether
+    the tables were published. ``answers`` are the lookups of both logs with their parsed scores.
+    """
+    outcomes = lookup_outcomes(answers, extra_aggs=[latest_found(F.struct("scores", "fields")).alias("_latest")])
+    hit = F.col("outcome") == "hit"
+    rows = materialize(annotate_runs(outcomes).select(
+        "source", "board_id", "candidate_no", hit.alias("found"), (hit & F.col("kept")).alias("kept"), "_latest.*"))
+    kept = rows.where("kept and scores is not null")
+    ids = kept.where("source = 'html'").select(F.col("candidate_no").try_cast("bigint").alias("id"), "scores.*")
+    inputs = {"scores_2022": f"{folder}/2022.json", "scores_2023": f"{folder}/2023.json", "boards": board_list}
+    labelled = localized_feed(ids)
+    export_json_arrays(labelled.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in labelled.columns]))), inputs["scores_2022"])
+    export_json_arrays(suffixed_feed(rows.where("kept and source = 'api' and fields is not null")), inputs["scores_2023"])
+    published = gated_refresh(spark, inputs, target).first()["published"]
+    scored = F.col("kept") & F.coalesce(*[F.col(f"scores.{s}") for s in S.SUBJECTS]).isNotNull()
+    counts = rows.groupBy(F.when(F.col("source") == "html", 2022).otherwise(2023).alias("year"), "board_id").agg(
+        F.count(F.lit(1)).alias("looked_up"), F.count_if("found").alias("found"), F.count_if("kept").alias("kept"),
+        F.count_if(scored).alias("scored"),
+    )
+    return with_province(counts, boards).select(
+        "year", "board_id", "province", "looked_up", "found", "kept", "scored", F.lit(published).alias("published"))
+
+
+def guarded_refresh(spark: SparkSession, old: DataFrame, new: DataFrame, target: str, max_loss: float = 0.1) -> DataFrame:
+    """Replace the table ``scores`` under ``target`` by ``new`` only if no board loses too much.
+
+    ``old`` is published first, and ``new`` beside it as ``proposed``, where it stays for inspection if refused. A
+    board passes if it loses at most the share ``max_loss`` of its candidates, and of its scores. Returns both
+    versions' figures per year and board. All years are replaced, or none.
+    """
+    publish({"scores": old}, target, by="year")
+    publish({"proposed": new}, target, by="year")
+    versions = {name: read_current(spark, target, table) for name, table in (("old", "scores"), ("new", "proposed"))}
+    scores = sum(F.col(s).isNotNull().cast("int") for s in S.SUBJECTS)
+    sides = [v.select("year", "board_id", "id", scores.alias(f"{name}_scores"), F.lit(1).alias(f"_{name}")) for name, v in versions.items()]
+    both = sides[0].join(sides[1], ["year", "board_id", "id"], "full")
+    share = F.lit(Decimal(str(max_loss)))
+    report = both.groupBy("year", "board_id").agg(
+        F.count("_old").alias("old_candidates"), F.count("_new").alias("new_candidates"),
+        F.count_if(F.col("_new").isNull()).alias("lost_candidates"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("old_scores", "new_scores")],
+    ).withColumn("passed", (F.col("lost_candidates") <= share * F.col("old_candidates"))
+                 & (F.col("old_scores") - F.col("new_scores") <= share * F.col("old_scores")))
+    report = materialize(report)
+    published = report.where("not passed").isEmpty()
+    if published:
+        publish({"scores": versions["new"]}, target, by="year")
+    return report.withColumn("published", F.lit(published))

@@ -8,6 +8,7 @@ import re
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelake import schema as S
 from scorelake.config import table_path
@@ -56,9 +57,9 @@ def scan_json(spark: SparkSession, path: str, schema=None, multiline: bool = Fal
     """Read JSON records; absent keys are NULL.
 
     Pass a ``schema`` (the jobs always do): inference costs an extra pass and fails on a field
-    absent from every record. ``multiline=True`` reads one JSON array per file (a file is then one
-    split); the default reads JSON Lines, which Spark splits across tasks. A file that is not JSON
-    fails the read.
+    absent from every record. The default reads JSON Lines, which Spark splits across tasks;
+    ``multiline=True`` reads one JSON array per file, a task for each (see also :func:`scan_json_array`).
+    A file that is not JSON fails the read.
     """
     reader = spark.read.options(multiLine=multiline, mode="FAILFAST")
     if schema is not None:
@@ -66,6 +67,32 @@ def scan_json(spark: SparkSession, path: str, schema=None, multiline: bool = Fal
     return reader.json(path)
 
 
+def scan_json_array(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read files that hold one JSON array each.
+
+    Writers mostly put every record on a line of its own. Such files are read line by line, by as many
+    tasks as their size asks for. A first pass checks that all lines hold whole records and that brackets and
+    commas stand where they should; files laid out in any other way are read by one task each, with the same rows.
+    """
+    text = F.regexp_replace("value", "^\\s+|\\s+$", "")
+    lines = spark.read.text(path).select(F.input_file_name().alias("file"), text.alias("line")).where("line != ''")
+    inner = F.regexp_replace("line", "^[\\[,]\\s*|\\s*[,\\]]$", "")
+    lines = lines.select("file", "line", inner.alias("inner")).withColumn(
+        "records", F.from_json(F.concat(F.lit("["), F.col("inner"), F.lit("]")), T.ArrayType(schema))
+    )
+    filled = F.col("inner") != ""
+    whole = F.coalesce((F.size("records") > 0) & ~F.exists("records", lambda r: r.isNull()), F.lit(False))
+    commas = F.col("line").startswith(",").cast("int") + (F.col("line").endswith(",") & (F.length("line") > 1)).cast("int")
+    files = lines.groupBy("file").agg(
+        F.count_if(F.col("line").startswith("[")).alias("opened"), F.count_if(F.col("line").endswith("]")).alias("closed"),
+        F.sum(commas).alias("commas"), F.count_if(filled).alias("filled"), F.count_if(filled & ~whole).alias("broken"),
+    )
+    in_lines = "opened = 1 and closed = 1 and broken = 0 and commas = greatest(filled - 1, 0)"
+    if not files.where(f"not ({in_lines})").isEmpty():
+        return scan_json(spark, path, schema, multiline=True)
+    return lines.where(filled).select(F.inline("records"))
+
+
 def feed_records(df: DataFrame) -> DataFrame:
     """Feed rows as text records, whatever form they were read in."""
     return df.select(F.col("record").cast("string").alias("record"))
@@ -80,7 +107,8 @@ def read_any(spark: SparkSession, path: str, schema, json_schema=None) -> DataFr
             return scan_csv(spark, path)
         if path.endswith(".json"):
             first = spark.read.text(path).where("trim(value) != ''").first()
-            return scan_json(spark, path, json_schema, multiline=bool(first) and first[0].lstrip().startswith("["))
+            in_array = bool(first) and first[0].lstrip().startswith("[")
+            return (scan_json_array if in_array else scan_json)(spark, path, json_schema)
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if e.getCondition() == "PATH_NOT_FOUND":
