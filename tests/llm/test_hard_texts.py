@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import time
 
-from scorelake.llm import articles, credentials, languages, leaks
+from scorelake.llm import articles, credentials, languages, leaks, licenses
 from tests.llm.rows import documents, prose
 
 
@@ -50,3 +51,25 @@ def test_the_number_of_indexes_changes_no_score(spark, monkeypatch):
         return sorted((r["doc_id"], r["item_id"], round(r["score"], 5)) for r in leaks.find_leaks(docs, benchmark).collect())
 
     assert found(3) == found(500) and {r[:2] for r in found(500)} == {(1, 3), (2, 4)}
+
+
+def test_licenses_are_told_from_their_relatives():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+
+    def found(text):
+        return [name for name, *_ in scanner.scan(f"{prose(1, 30)} {text} {prose(2, 30)}", 0.8)]
+
+    assert found("Licensed under CC BY-ND 4.0.") == ["CC-BY-ND-4.0"]
+    assert found("Licensed under CC BY-NC-SA 4.0.") == ["CC-BY-NC-SA-4.0"]
+    assert found("Licensed under CC BY 9.0.") == []
+    for name, license in (("Lesser ", "LGPL"), ("Affero ", "AGPL"), ("", "GPL")):
+        assert found(f"This work is licensed under the GNU {name}General Public License, version 3.") == [f"{license}-3.0"]
+    assert found("This work is licensed under the GNU General Public License, version 2.") == ["GPL-2.0"]
+    assert found("Licensed under the ISC License.") == ["ISC"] and found("Released under the MIT License.") == ["MIT"]
+
+
+def test_every_template_finds_itself_whole():
+    scanner = licenses.Scanner(licenses.TEMPLATES)
+    for name, template in licenses.TEMPLATES.items():
+        text = re.sub(r"[][]", "", template)
+        assert [hit[:2] for hit in scanner.scan(f"{prose(3, 9)}\n{text}\n{prose(4, 9)}", 0.8)] == [(name, 1.0)]
