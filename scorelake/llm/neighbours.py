@@ -94,12 +94,15 @@ class Cell:
             best, scores, at, step = np.zeros(0, int), np.zeros(0), 0, 4
             while at < len(order) and far[order[at]] <= limit * max(fixed - 2 * bound, 0):
                 rows = np.concatenate([self.leaves[i] for i in order[at : at + step]])
-                best, scores = np.append(best, rows), np.append(scores, self.vectors[rows] @ query)
+                products = self.vectors[rows] @ query
+                good = products >= bound
+                best, scores = np.append(best, rows[good]), np.append(scores, products[good])
                 top = np.lexsort([self.ids[best], -scores])[:k]
                 best, scores = best[top], scores[top]
                 if len(best) == k:
                     bound = max(bound, scores[-1])
-                at += step
+                # Portions grow, so that a long search takes few steps.
+                at, step = at + step, 2 * step
             yield best, scores
 
 
