@@ -89,21 +89,35 @@ class Cell:
         """For each query its ``k`` best rows and their inner products. ``bounds`` holds products
         that ``k`` rows elsewhere reach already."""
         away = gaps(self.projection.queries(queries), self.low, self.high)
-        for query, bound, far, order in zip(queries, bounds, away, np.argsort(away, 1)):
-            fixed = self.projection.longest**2 + (query**2).sum()
-            best, scores, at, step = np.zeros(0, int), np.zeros(0), 0, 4
-            while at < len(order) and far[order[at]] <= limit * max(fixed - 2 * bound, 0):
-                rows = np.concatenate([self.leaves[i] for i in order[at : at + step]])
-                products = self.vectors[rows] @ query
-                good = products >= bound
-                best, scores = np.append(best, rows[good]), np.append(scores, products[good])
-                top = np.lexsort([self.ids[best], -scores])[:k]
-                best, scores = best[top], scores[top]
-                if len(best) == k:
-                    bound = max(bound, scores[-1])
-                # Portions grow, so that a long search takes few steps.
-                at, step = at + step, 2 * step
-            yield best, scores
+        order = np.argsort(away, 1)
+        away = np.take_along_axis(away, order, 1)
+        fixed, bounds = self.projection.longest**2 + (queries**2).sum(1), bounds.astype(float)
+        who, rows, scores = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        at, step = 0, 2
+        while at < order.shape[1]:
+            # Every query goes on to its next leaves until the test holds; those at the same leaf are verified together.
+            reach = limit * np.maximum(fixed - 2 * bounds, 0)
+            asking, place = np.nonzero(away[:, at : at + step] <= reach[:, None])
+            if not len(asking):
+                break
+            leaf = order[asking, at + place]
+            by_leaf = np.argsort(leaf, kind="stable")
+            found = [(who, rows, scores)]
+            for same in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
+                own, here = asking[same], self.leaves[leaf[same[0]]]
+                products = queries[own] @ self.vectors[here].T
+                i, j = np.nonzero(products >= bounds[own, None])
+                found.append((own[i], here[j], products[i, j]))
+            who, rows, scores = map(np.concatenate, zip(*found))
+            best = np.lexsort([self.ids[rows], -scores, who])
+            who, rows, scores = who[best], rows[best], scores[best]
+            rank = np.arange(len(who)) - np.searchsorted(who, who)
+            last = rank == k - 1
+            bounds[who[last]] = np.maximum(bounds[who[last]], scores[last])
+            who, rows, scores = who[rank < k], rows[rank < k], scores[rank < k]
+            at, step = at + step, 2 * step
+        ends = np.searchsorted(who, np.arange(1, len(queries)))
+        yield from zip(np.split(rows, ends), np.split(scores, ends))
 
 
 def usable(vectors: DataFrame) -> DataFrame:
