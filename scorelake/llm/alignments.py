@@ -32,7 +32,7 @@ from scorelake.llm.pretokens import SPACE, cuts, portions
 from scorelake.llm.token_counts import byte_letters
 
 #: Links of different cuts that a worker keeps; beyond that it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_700_000
 #: Characters of text aligned together.
 PORTION = 1_000_000
 #: At most so many pairs have a share of all links of one in this number or more.
@@ -86,13 +86,15 @@ class Aligner:
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.counts = np.zeros((0, 4), np.int64)  # tokens of A and B, groups, links
+        self.counts = np.zeros((0, 4), np.int32)  # tokens of A and B, groups, links
         self.sound = np.zeros(0, bool)
         self.groups: list[str] = []
         self.links = np.zeros(0, np.int64)
 
     def learn(self, new: list[str]) -> None:
-        ids_a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        # In parts, as the library's results hold much more than the ids.
+        parts = (new[i : i + 5000] for i in range(0, len(new), 5000))
+        ids_a = [e.ids for part in parts for e in self.a.encode_batch_fast(part, add_special_tokens=False)]
         # A line break before the cut keeps the model from adding a space to it; both come back as two pieces.
         ids_b = [i[2:] for i in self.b.encode(["\n" + cut for cut in new], num_threads=1)]
         sound = np.zeros(len(new), bool)
@@ -109,7 +111,7 @@ class Aligner:
         opened = np.append(True, group_a[1:] != group_a[:-1])[: len(group_a)]
         self.counts = np.vstack([self.counts, np.stack([
             sizes_a, sizes_b, np.bincount(owner[opened], minlength=len(new)), np.bincount(owner[link_a], minlength=len(new)),
-        ], 1)])
+        ], 1).astype(np.int32)])
         self.links = np.concatenate([self.links, flat_a[link_a] << 32 | flat_b[link_b]])
         self.sound = np.concatenate([self.sound, sound])
         # Tokens in the order in which they are written, each with what comes after it.
@@ -134,7 +136,7 @@ class Aligner:
             fresh = list(new)
             self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
             self.learn(fresh)
-        first = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+        first = np.cumsum(self.counts[:, 3], dtype=np.int64) - self.counts[:, 3]
         for parts in split:
             at = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
             if not parts or not self.sound[at].all():
@@ -144,7 +146,7 @@ class Aligner:
             inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             pairs, times = np.unique(self.links[np.repeat(first[at], sizes) + inside], return_counts=True)
             digest = hashlib.sha256(";".join([self.groups[i] for i in at.tolist()]).encode()).hexdigest()
-            yield *self.counts[at].sum(0).tolist(), digest, pairs, times
+            yield *self.counts[at].sum(0).tolist(), digest, pairs, times.astype(np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -170,7 +172,7 @@ def align(docs: DataFrame, tokenizer_json: str, model: bytes) -> DataFrame:
     """
 
     @F.pandas_udf(
-        ", ".join(f"{c} long" for c in COLUMNS) + ", groups_sha256 string, pairs array<long>, times array<long>"
+        ", ".join(f"{c} long" for c in COLUMNS) + ", groups_sha256 string, pairs array<long>, times array<int>"
     )
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens = aligner(tokenizer_json, model)
