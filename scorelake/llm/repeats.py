@@ -7,8 +7,8 @@ bucket, where the rows are sorted by document and each window is looked up exact
 
 Three measures keep the travelling rows few and the buckets small, and none changes the result:
 
-- A first pass counts minimisers into a bit table of fixed size. Strings whose minimiser occurs in
-  one document only stay at home.
+- Minimisers are counted first, without their words. Strings whose minimiser occurs in one document
+  only stay at home.
 - A task that has seen a string in an earlier document settles later copies itself.
 - Where a minimiser is very common, each window travels alone as a 128-bit digest that is also its
   bucket, so that no bucket gathers all surroundings of a common passage.
@@ -25,15 +25,18 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelake.config import materialize
+
 #: Words in the runs whose hashes give the minimiser.
 RUN = 5
-#: Bits of the table of minimisers: 8 MB for each of its two halves, whatever the input's size.
-SLOTS = 1 << 26
+#: Windows in one string at most, as a text of one repeated word has the same minimiser throughout.
+LONGEST = 1000
 #: Strings of one minimiser beyond which their windows travel alone.
 CROWDED = 2000
 #: Strings that a task remembers to settle copies itself.
 REMEMBERED = 300_000
 
+STRINGS = "minimiser long, doc_id long, text_hash long, start int, stop int"
 ROWS = "bucket long, packed binary, doc_id long, text_hash long, start int, windows int"
 FOUND = "doc_id long, text_hash long, start int, windows int"
 
@@ -60,6 +63,8 @@ def strings(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np
         return none, none, none.astype(np.uint64)
     least = minimisers(words, window)
     starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+    inside = np.arange(len(least)) - np.repeat(starts, np.diff(np.append(starts, len(least))))
+    starts = np.flatnonzero(inside % LONGEST == 0)
     return starts, np.append(starts[1:], len(least)), least[starts]
 
 
@@ -71,50 +76,49 @@ def spans(hit: list[int]) -> Iterator[tuple[int, int]]:
         yield from zip(at[first].tolist(), np.diff(np.append(first, len(at))).tolist())
 
 
-def minimiser_table(docs: DataFrame, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit tables over hashed minimisers: in more than one document, and very common."""
+def shared_strings(docs: DataFrame, window: int) -> DataFrame:
+    """Per document, its strings whose minimiser other documents have too, as arrays of equal length:
+    ``starts``, ``stops``, ``minimisers`` and whether each is very common (``crowded``).
 
-    def slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [strings(t.encode().split(), window)[2] % SLOTS for t in batch["text"]]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
-            slot = np.concatenate([np.zeros(0, np.int64), *found]).astype(np.int64)
-            yield pd.DataFrame({"slot": slot, "doc_id": ids})
+    The counts are written before they are joined, so that the join can split a common minimiser.
+    """
 
-    counted = docs.mapInPandas(slots, "slot long, doc_id long").groupBy("slot").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.count("*") > CROWDED).alias("crowded")
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [strings(t.encode().split(), window) for t in batch["text"]]
+            sizes = [len(starts) for starts, _, _ in found]
+            starts, stops, least = (np.concatenate(part) for part in zip(*found)) if found else strings([], window)
+            yield pd.DataFrame({
+                "minimiser": least.view(np.int64),
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(np.int64), sizes),
+                "text_hash": np.repeat(batch["text_hash"].to_numpy(np.int64), sizes),
+                "start": starts.astype(np.int32),
+                "stop": stops.astype(np.int32),
+            })
+
+    found = docs.mapInPandas(cut, STRINGS)
+    counts = found.groupBy("minimiser").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.count("*") > CROWDED).alias("crowded")
     )
-    bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
-    words = counted.where("shared").groupBy(F.expr("cast(slot >> 6 as int)").alias("word")).agg(
-        F.bit_or(bit).alias("shared"), F.bit_or(F.when(F.col("crowded"), bit).otherwise(0)).alias("crowded")
+    shared = materialize(counts.where("first < last").select("minimiser", "crowded"))
+    each = F.struct("start", "stop", "minimiser", "crowded")
+    grouped = found.join(shared, "minimiser").groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set(each)).alias("s"))
+    return grouped.select(
+        "doc_id", "text_hash", F.col("s.start").alias("starts"), F.col("s.stop").alias("stops"),
+        F.col("s.minimiser").alias("minimisers"), F.col("s.crowded").alias("crowded"),
     )
-    rows = words.toArrow()
-    tables = np.zeros((2, SLOTS // 64), np.int64)
-    tables[:, rows["word"].to_numpy()] = rows["shared"].to_numpy(), rows["crowded"].to_numpy()
-    return tuple(tables.view(np.uint64))
 
 
 def pack(docs: DataFrame, window: int) -> DataFrame:
     """The strings that travel. Rows without a string are windows already known to be repeats."""
-    tables = docs.sparkSession.sparkContext.broadcast(minimiser_table(docs, window))
-
-    def has(table: np.ndarray, slot: np.ndarray) -> np.ndarray:
-        return table[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) > 0
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shared, crowded = tables.value
         seen: dict[bytes, int] = {}
         for batch in batches:
             out = []
-            for doc, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"]):
-                words = text.encode().split()
-                starts, stops, least = strings(words, window)
-                slot = least % np.uint64(SLOTS)
-                some = np.flatnonzero(has(shared, slot))
-                alone = has(crowded, slot[some]).tolist()
-                known = []
-                for i, single in zip(some.tolist(), alone):
-                    start, stop = int(starts[i]), int(stops[i])
+            for doc, text_hash, text, *found in zip(*(batch[c] for c in batch.columns)):
+                words, known = text.encode().split(), []
+                for start, stop, minimiser, single in zip(*(f.tolist() for f in found)):
                     step = 1 if single else stop - start
                     for at in range(start, stop, step):
                         packed = b" ".join(words[at : at + step + window - 1])
@@ -125,14 +129,13 @@ def pack(docs: DataFrame, window: int) -> DataFrame:
                         if len(seen) >= REMEMBERED:
                             seen.clear()
                         seen[digest] = doc
-                        bucket = int.from_bytes(digest[:8], "little", signed=True) if single else (
-                            int(least[i].astype(np.int64))
-                        )
+                        bucket = int.from_bytes(digest[:8], "little", signed=True) if single else minimiser
                         out.append((bucket, digest if single else packed, doc, text_hash, at, step))
                 out += [(text_hash, None, doc, text_hash, *span) for span in spans(known)]
             yield pd.DataFrame(out, columns=[c.split()[0] for c in ROWS.split(", ")])
 
-    return docs.mapInPandas(rows, ROWS)
+    marked = docs.join(shared_strings(docs, window), ["doc_id", "text_hash"])
+    return marked.select("doc_id", "text_hash", "text", "starts", "stops", "minimisers", "crowded").mapInPandas(rows, ROWS)
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
@@ -181,6 +184,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     loses words nor takes them from others.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Both joins below shuffle the same rows by the same columns, which Spark does once.
     usable = texts.where("doc_id is not null and text is not null")
     runs = repeated_windows(usable, window).groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("start", "windows")).alias("runs")
@@ -201,5 +205,7 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             rows.append((len(words), len(words) - len(kept), digest))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
 
-    joined = texts.join(runs, ["doc_id", "text_hash"], "left")
+    joined = usable.join(runs, ["doc_id", "text_hash"], "left").unionByName(
+        texts.where("doc_id is null or text is null"), allowMissingColumns=True
+    )
     return joined.select("doc_id", keep("text", "runs").alias("r")).select("doc_id", "r.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import time
 
-from scorelake.llm import articles, credentials, languages, leaks, licenses
+from scorelake.llm import articles, credentials, languages, leaks, licenses, repeats
 from tests.llm.rows import documents, prose
 
 
@@ -73,3 +73,9 @@ def test_every_template_finds_itself_whole():
     for name, template in licenses.TEMPLATES.items():
         text = re.sub(r"[][]", "", template)
         assert [hit[:2] for hit in scanner.scan(f"{prose(3, 9)}\n{text}\n{prose(4, 9)}", 0.8)] == [(name, 1.0)]
+
+
+def test_long_texts_of_one_repeated_word(spark):
+    docs = documents(spark, [(1, "so " * 60), (2, "so " * 500_000), (3, "so " * 49), (4, "so " * 70 + prose(4, 60))])
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in repeats.without_repeats(docs).collect()}
+    assert found == {1: (60, 0), 2: (500_000, 500_000), 3: (49, 0), 4: (130, 70)}
