@@ -3,12 +3,14 @@
 Jobs never invent a machine-local folder. Outputs go under the session setting
 ``scorelake.output.dir`` when it is set, else under ``spark.sql.warehouse.dir``, the shared
 table location a cluster already names. Streaming progress (checkpoints) goes under the
-session's ``spark.checkpoint.dir`` when it is set, else next to the outputs.
+session's ``spark.checkpoint.dir`` when it is set, else next to the outputs. On a cluster that
+names none of them, jobs stop: Spark's own choice is a folder that only one machine sees.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import SparkSession
 
@@ -18,7 +20,14 @@ OUTPUT_DIR_KEY = "scorelake.output.dir"
 def output_root(spark: SparkSession) -> str:
     """The root under which scorelake writes: ``scorelake.output.dir`` or the warehouse folder."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None) or spark.conf.get("spark.sql.warehouse.dir")
-    return root.rstrip("/")
+    return shared(root, spark.sparkContext.master).rstrip("/")
+
+
+def shared(root: str, master: str) -> str:
+    """``root``, unless it is the folder that Spark makes up where none is named and other machines need it."""
+    if not master.startswith("local") and root.removeprefix("file:").rstrip("/") == f"{os.getcwd()}/spark-warehouse":
+        raise ValueError(f"name a folder that all machines share in {OUTPUT_DIR_KEY} or spark.sql.warehouse.dir")
+    return root
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:

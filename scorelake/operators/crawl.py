@@ -22,6 +22,8 @@ from scorelake.functions.api import candidate_from_url
 
 BLOCK = 1024
 MAX_MISSES = 20
+#: Candidates asked for again whose latest answers may be broadcast: about 100 MB.
+REFETCHED = 1_000_000
 
 
 def is_found(status: Column | str = "status") -> Column:
@@ -294,6 +296,23 @@ def candidate_grid(boards: DataFrame, url_template: str, max_ordinal: int = 1000
     return request_urls(grid.select("board_id", "ordinal", "candidate_no"), url_template)
 
 
+def without_superseded(fetches: DataFrame) -> DataFrame:
+    """The fetches less most answers that a later one replaces.
+
+    Which answers are replaced is found without reading a body, and they are dropped where they are
+    read, so their bodies are never shuffled. Beyond :data:`REFETCHED` candidates with several answers
+    all fetches are returned; whoever reads them still has to pick the latest.
+    """
+    times = fetches.where(F.col("status").isNotNull()).groupBy("candidate_no").agg(
+        F.min("fetched_at").alias("_first"), F.max("fetched_at").alias("_last")
+    )
+    again = materialize(times.where("_first < _last").drop("_first"))
+    if not 0 < again.count() <= REFETCHED:
+        return fetches
+    replaced = F.col("status").isNotNull() & (F.col("fetched_at") < F.col("_last"))
+    return fetches.join(F.broadcast(again), "candidate_no", "left").where(~F.coalesce(replaced, F.lit(False))).drop("_last")
+
+
 def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: int | None = 404) -> DataFrame:
     """Pair each request with its stored response by candidate number: the answered fetch (non-NULL
     status) with the latest time. A request without any fetch gets ``missing_status``; one with
@@ -303,7 +322,7 @@ def resolve_responses(requests: DataFrame, fetches: DataFrame, missing_status: i
         F.struct("status", "fetched_at", "body"),
         F.when(answered, F.struct("fetched_at", "url")),
     )
-    g = fetches.groupBy("candidate_no").agg(
+    g = without_superseded(fetches).groupBy("candidate_no").agg(
         F.count(F.lit(1)).alias("_rows"), F.max(answered).alias("_answered"), latest.alias("_latest")
     )
     j = requests.join(g, "candidate_no", "left")

@@ -22,15 +22,17 @@ from scorelake.sources.versions import publish, read_current
 SCORES, BOARDS = "scores", "boards"
 
 
-def publish_scores(spark: SparkSession, raw: DataFrame, year: int, target: str) -> DataFrame:
-    """Conform a raw feed of ``year`` and replace the published score table at ``target``.
+def publish_scores(raw: DataFrame, year: int, target: str) -> DataFrame:
+    """Conform a raw feed of ``year``, replace the published score table at ``target`` and return its
+    rows in the order of their ids.
 
     The conformed rows are materialised before the global sort: the sort samples its input to
-    choose id ranges, and would otherwise parse every JSON record twice.
+    choose id ranges, and would otherwise parse every JSON record twice. The sorted rows are too, as
+    files of a table are read in any order and would have to be sorted again.
     """
-    conformed = materialize(conform_year(raw, year))
-    publish({SCORES: sort_by_id(conformed)}, target)
-    return read_current(spark, target, SCORES)
+    ordered = materialize(sort_by_id(materialize(conform_year(raw, year))))
+    publish({SCORES: ordered}, target)
+    return ordered
 
 
 def publish_boards(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
@@ -48,14 +50,14 @@ def refresh_scores_from_html(spark: SparkSession, scores: DataFrame, feed_target
     """Scores of kept candidates -> raw 2022 feed (JSON Lines keyed by the site's labels) -> published
     2022 score table. The table is built from the written feed, as a later run would read it."""
     export_json_feed(localized_feed(scores), feed_target)
-    return publish_scores(spark, read_text_feed(spark, feed_target), 2022, table_target)
+    return publish_scores(read_text_feed(spark, feed_target), 2022, table_target)
 
 
 def refresh_scores_from_api(spark: SparkSession, fields: DataFrame, feed_target: str, table_target: str) -> DataFrame:
     """Score maps of kept candidates -> raw 2023 feed (one JSON object per candidate) -> published 2023
     score table."""
     suffixed_feed(fields).write.mode("overwrite").text(feed_target)
-    return publish_scores(spark, read_text_feed(spark, feed_target), 2023, table_target)
+    return publish_scores(read_text_feed(spark, feed_target), 2023, table_target)
 
 
 def take_in_lookups(log: DataFrame, target: str, name: str) -> DataFrame:

@@ -21,7 +21,6 @@ from scorelake.functions.api import fields_scores
 from scorelake.operators import approx, blocks, clean, crawl, extract, follow_up, models, reports, sampling
 from scorelake.operators.boards import clean_board_names as _clean_board_names
 from scorelake.operators.conform import etl_scores_localized as _etl_localized
-from scorelake.operators.conform import sort_by_id
 from scorelake.plans import inputs, jobs, refresh
 from scorelake.sources import export_json_feed, read_api_fetches, read_exam_boards, read_html_fetches, read_score_feed
 from scorelake.streaming import crawl_ranges, score_counts
@@ -68,13 +67,13 @@ def etl_boards(spark: SparkSession, data_dir: str) -> DataFrame:
 def etl_scores_localized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 2022 feed conformed and published as the 2022 score table, sorted by id."""
     feed = read_score_feed(spark, data_dir, 2022)
-    return sort_by_id(jobs.publish_scores(spark, feed, 2022, dataset_path(spark, data_dir, "scores_2022")))
+    return jobs.publish_scores(feed, 2022, dataset_path(spark, data_dir, "scores_2022"))
 
 
 def etl_scores_suffixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 2023 feed conformed and published as the 2023 score table, sorted by id."""
     feed = read_score_feed(spark, data_dir, 2023)
-    return sort_by_id(jobs.publish_scores(spark, feed, 2023, dataset_path(spark, data_dir, "scores_2023")))
+    return jobs.publish_scores(feed, 2023, dataset_path(spark, data_dir, "scores_2023"))
 
 
 def union_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -412,18 +411,18 @@ def extract_api_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_scores_from_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end for 2022: result pages, raw feed, published score table."""
-    return sort_by_id(jobs.refresh_scores_from_html(
+    return jobs.refresh_scores_from_html(
         spark, _kept_scores(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2022"), dataset_path(spark, data_dir, "crawl", "scores_2022"),
-    ))
+    )
 
 
 def refresh_scores_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end for 2023: API lookups, raw feed, published score table."""
-    return sort_by_id(jobs.refresh_scores_from_api(
+    return jobs.refresh_scores_from_api(
         spark, _kept_fields(spark, data_dir),
         dataset_path(spark, data_dir, "crawl", "feed_2023"), dataset_path(spark, data_dir, "crawl", "scores_2023"),
-    ))
+    )
 
 
 # ---- Refresh, reconciliation and merge --------------------------------------------------------

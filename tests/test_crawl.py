@@ -282,3 +282,24 @@ def test_second_table_and_other_envelope_paths(spark):
     r = df.first()
     assert r["pairs"][0]["value"] == "9" and r["page"]["mathematics"] == 9.0
     assert dict(r["fields"]) == {"id": "01", "m": "6.0"}
+
+
+@pytest.mark.parametrize("refetched", [0, 2, 1000])
+def test_latest_answers_with_and_without_early_dropping(spark, monkeypatch, refetched):
+    monkeypatch.setattr(crawl, "REFETCHED", refetched)
+    rows = [  # made-up fetches: candidate, status, second, page
+        ("01000001", 200, 1, "old"), ("01000001", 200, 5, "new"), ("01000001", 200, 5, "new"), ("01000001", None, 9, None),
+        ("01000002", 404, 2, "none"), ("01000002", 200, 3, "late"), ("01000003", None, 1, None), ("01000003", None, 2, None),
+        ("01000004", 200, None, "undated"), ("01000004", 200, 1, "dated"), ("01000005", 500, 1, "only"),
+        ("01000007", 200, 1, "a"), ("01000007", 404, 2, "b"), (None, 200, 1, "a"), (None, 200, 2, "b"),
+    ]
+    time = dt.datetime(2022, 7, 1)
+    fetches = spark.createDataFrame(
+        [(c, f"u{c}", s, None if t is None else time + dt.timedelta(seconds=t), b) for c, s, t, b in rows],
+        "candidate_no string, url string, status int, fetched_at timestamp, body string",
+    )
+    grid = spark.range(1, 7).selectExpr("1 AS board_id", "int(id) AS ordinal", "format_string('01%06d', id) AS candidate_no")
+    found = {r["ordinal"]: (r["status"], r["body"]) for r in crawl.resolve_responses(grid, fetches).collect()}
+    assert found == {1: (200, "new"), 2: (200, "late"), 3: (None, None), 4: (200, "dated"), 5: (500, "only"), 6: (404, None)}
+    left = {r["body"] for r in crawl.without_superseded(fetches).where("candidate_no is not null").collect()}
+    assert ("old" in left) == (refetched < 1000)

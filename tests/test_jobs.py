@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake import schema as S
-from scorelake.plans import queries, refresh
+from scorelake.config import shared
+from scorelake.plans import jobs, queries, refresh
 from scorelake.sources.versions import read_current
 from tests import brute
 from tests.compare import multiset
@@ -202,3 +203,19 @@ def test_subject_reports_from_counts_alone(spark, sf001):
         report = read_current(spark, target, name)
         expected = duckdb_over(sf001).sql(f"SELECT {', '.join(report.columns)} FROM ({reference_sql()[name]})").fetchall()
         assert not diff(report.collect(), expected), name
+
+
+def test_published_scores_come_in_order_from_one_sort(spark, tmp_path):
+    records = [(f'{{"id": {i * 7919 % 5000 + 1000000}, "Toán": 5}}',) for i in range(5000)] + [('{"id": "x"}',)] * 2
+    scores = jobs.publish_scores(spark.createDataFrame(records, "record string").repartition(7), 2022, _target(tmp_path))
+    ids = [r["id"] for r in scores.collect()]
+    assert ids == [None, None, *range(1_000_000, 1_005_000)]
+    assert "Sort" not in scores._jdf.queryExecution().executedPlan().toString()
+    assert multiset(read_current(spark, _target(tmp_path), "scores").collect()) == multiset(scores.collect())
+
+
+def test_a_cluster_has_to_name_a_shared_folder():
+    made_up = f"file:{os.getcwd()}/spark-warehouse"
+    assert shared(made_up, "local[4]") == made_up and shared("s3a://tables", "yarn") == "s3a://tables"
+    with pytest.raises(ValueError, match="scorelake.output.dir"):
+        shared(made_up, "yarn")
