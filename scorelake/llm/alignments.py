@@ -18,6 +18,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from scorelake.config import checkpoint_root
 from scorelake.llm.pretokens import SPACE, cuts, portions
 from scorelake.llm.token_counts import byte_letters
 
-#: Links of different cuts that a worker keeps; beyond that it starts afresh.
+#: Links of different cuts that a worker keeps; beyond that it keeps only the cuts of the texts at hand.
 REMEMBERED = 1_700_000
 #: Characters of text aligned together.
 PORTION = 1_000_000
@@ -59,6 +60,23 @@ def intervals(lengths_a: np.ndarray, lengths_b: np.ndarray) -> tuple[np.ndarray,
     return group[kind == 0], group[kind == 1], at_a[last], at_b[last]
 
 
+def runs(values: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``values``, each given by the place of its first item and its size, one after the other."""
+    return values[np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)]
+
+
+class Spelling:
+    """The bytes of every token of a vocabulary."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(t) for t in tokens])
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        return runs(self.bytes, self.firsts[ids], self.sizes[ids])
+
+
 class Aligner:
     """Aligns cuts and remembers them by number: token and group counts, groups as text, and links."""
 
@@ -69,44 +87,60 @@ class Aligner:
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         letters = byte_letters()
         vocabulary = json.loads(tokenizer_json)["model"]["vocab"]
-        self.bytes_a = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        bytes_a = {i: bytes(letters[c] for c in token) for token, i in vocabulary.items()}
+        self.spelling_a = Spelling([bytes_a.get(i, b"") for i in range(max(bytes_a) + 1)])
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.bytes_b = [
+        self.spelling_b = Spelling([
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
-        ]
-        self.sizes_a = np.array([len(self.bytes_a.get(i, b"")) for i in range(max(self.bytes_a) + 1)])
-        self.sizes_b = np.array([len(t) for t in self.bytes_b])
+        ])
         #: White space that the model joins to the word before it. Texts that hold it aren't cut.
         self.joined = {p[-1:] for piece in pieces for p in regex.findall(rf"[^▁](?=([▁{SPACE}]))", piece)}
         if self.joined & {"▁", "\n"}:
             raise ValueError("the sentencepiece model has pieces that reach into the next word or line")
-        ids = [*range(len(self.sizes_a)), *range(len(self.sizes_b))]
+        ids = [*range(len(self.spelling_a.sizes)), *range(len(self.spelling_b.sizes))]
         self.written = [f"{i}{mark}" for mark in (",", "|", ";", "") for i in ids]
-        self.forget()
-
-    def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.counts = np.zeros((0, 4), np.int32)  # tokens of A and B, groups, links
         self.sound = np.zeros(0, bool)
         self.groups: list[str] = []
         self.links = np.zeros(0, np.int64)
 
+    def firsts(self) -> np.ndarray:
+        """Where the links of each cut start."""
+        return np.cumsum(self.counts[:, 3], dtype=np.int64) - self.counts[:, 3]
+
+    def forget_all_but(self, cuts: list[str]) -> None:
+        at = np.array([self.numbers[c] for c in cuts], np.int64)
+        self.links = runs(self.links, self.firsts()[at], self.counts[at, 3])
+        self.counts, self.sound = self.counts[at], self.sound[at]
+        self.groups = [self.groups[i] for i in at.tolist()]
+        self.numbers = dict(zip(cuts, range(len(cuts))))
+
     def learn(self, new: list[str]) -> None:
+        def flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            return np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum()), sizes
+
         # In parts, as the library's results hold much more than the ids.
         parts = (new[i : i + 5000] for i in range(0, len(new), 5000))
-        ids_a = [e.ids for part in parts for e in self.a.encode_batch_fast(part, add_special_tokens=False)]
+        flat_a, sizes_a = flat([e.ids for part in parts for e in self.a.encode_batch_fast(part, add_special_tokens=False)])
         # A line break before the cut keeps the model from adding a space to it; both come back as two pieces.
-        ids_b = [i[2:] for i in self.b.encode(["\n" + cut for cut in new], num_threads=1)]
-        sound = np.zeros(len(new), bool)
-        for n, (cut, a, b) in enumerate(zip(new, ids_a, ids_b)):
-            text = cut.encode()
-            sound[n] = b"".join([self.bytes_a[i] for i in a]) == text == b"".join([self.bytes_b[i] for i in b])
-            if not sound[n]:
-                ids_a[n] = ids_b[n] = []
-        flat_a = np.array([i for ids in ids_a for i in ids], np.int64)
-        flat_b = np.array([i for ids in ids_b for i in ids], np.int64)
-        sizes_a, sizes_b = np.array([len(i) for i in ids_a]), np.array([len(i) for i in ids_b])
-        group_a, group_b, link_a, link_b = intervals(self.sizes_a[flat_a], self.sizes_b[flat_b])
+        flat_b, sizes_b = flat([i[2:] for i in self.b.encode(["\n" + cut for cut in new], num_threads=1)])
+        # Only cuts that both tokenizers give back byte by byte have tokens.
+        texts = [cut.encode() for cut in new]
+        length = np.fromiter(map(len, texts), np.int64, len(new))
+        cut = np.arange(len(new))
+        sound = np.ones(len(new), bool)
+        for ids, sizes, spelling in ((flat_a, sizes_a, self.spelling_a), (flat_b, sizes_b, self.spelling_b)):
+            sound &= np.bincount(np.repeat(cut, sizes), spelling.sizes[ids], len(new)) == length
+        text = np.frombuffer(b"".join(texts), np.uint8)[np.repeat(sound, length)]
+        owner, alike = np.repeat(cut[sound], length[sound]), sound.copy()
+        for ids, sizes, spelling in ((flat_a, sizes_a, self.spelling_a), (flat_b, sizes_b, self.spelling_b)):
+            alike[owner[spelling.of(ids[np.repeat(sound, sizes)]) != text]] = False
+        sound = alike
+        flat_a, flat_b = flat_a[np.repeat(sound, sizes_a)], flat_b[np.repeat(sound, sizes_b)]
+        sizes_a, sizes_b = sizes_a * sound, sizes_b * sound
+        group_a, group_b, link_a, link_b = intervals(self.spelling_a.sizes[flat_a], self.spelling_b.sizes[flat_b])
         owner = np.repeat(np.arange(len(new)), sizes_a)
         opened = np.append(True, group_a[1:] != group_a[:-1])[: len(group_a)]
         self.counts = np.vstack([self.counts, np.stack([
@@ -115,7 +149,7 @@ class Aligner:
         self.links = np.concatenate([self.links, flat_a[link_a] << 32 | flat_b[link_b]])
         self.sound = np.concatenate([self.sound, sound])
         # Tokens in the order in which they are written, each with what comes after it.
-        ids = np.concatenate([flat_a, flat_b + len(self.sizes_a)])
+        ids = np.concatenate([flat_a, flat_b + len(self.spelling_a.sizes)])
         key = np.concatenate([2 * group_a, 2 * group_b + 1])
         order = np.argsort(key, kind="stable")
         ids, key, sizes = ids[order], np.append(key[order], -2), sizes_a + sizes_b
@@ -128,23 +162,21 @@ class Aligner:
     def align(self, texts: list[str]) -> Iterator[tuple]:
         """Per text its counts, the digest of its groups, and its different links with how often each stands."""
         split = [[] if not t else [" " + t] if self.joined.intersection(t) else cuts(" " + t) for t in texts]
-        new = set().union(*split).difference(self.numbers)
+        here = set().union(*split)
+        new = here.difference(self.numbers)
         if len(self.links) > REMEMBERED:
-            self.forget()
-            new = set().union(*split)
+            self.forget_all_but(list(here - new))
         if new:
             fresh = list(new)
             self.numbers.update(zip(fresh, range(len(self.numbers), len(self.numbers) + len(fresh))))
             self.learn(fresh)
-        first = np.cumsum(self.counts[:, 3], dtype=np.int64) - self.counts[:, 3]
+        firsts = self.firsts()
         for parts in split:
             at = np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts))
             if not parts or not self.sound[at].all():
                 yield 0, 0, 0, 0, "", [], []
                 continue
-            sizes = self.counts[at, 3]
-            inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            pairs, times = np.unique(self.links[np.repeat(first[at], sizes) + inside], return_counts=True)
+            pairs, times = np.unique(runs(self.links, firsts[at], self.counts[at, 3]), return_counts=True)
             digest = hashlib.sha256(";".join([self.groups[i] for i in at.tolist()]).encode()).hexdigest()
             yield *self.counts[at].sum(0).tolist(), digest, pairs, times.astype(np.int32)
 
