@@ -11,6 +11,7 @@ from scorelake.plans import queries
 
 PUBLISHING = [
     "board_completion_events",
+    "crawl_sessions",
 ]
 
 
