@@ -12,6 +12,7 @@ from scorelake.plans import queries
 PUBLISHING = [
     "board_completion_events",
     "crawl_sessions",
+    "crawl_throughput_windows",
 ]
 
 
