@@ -13,6 +13,7 @@ PUBLISHING = [
     "board_completion_events",
     "crawl_sessions",
     "crawl_throughput_windows",
+    "clean_scores",
 ]
 
 
