@@ -14,6 +14,7 @@ PUBLISHING = [
     "crawl_sessions",
     "crawl_throughput_windows",
     "clean_scores",
+    "etl_boards",
 ]
 
 
