@@ -15,6 +15,7 @@ PUBLISHING = [
     "crawl_throughput_windows",
     "clean_scores",
     "etl_boards",
+    "dashboard_refresh",
 ]
 
 
