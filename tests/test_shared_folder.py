@@ -16,6 +16,7 @@ PUBLISHING = [
     "clean_scores",
     "etl_boards",
     "dashboard_refresh",
+    "etl_scores_localized",
 ]
 
 
