@@ -17,6 +17,7 @@ PUBLISHING = [
     "etl_boards",
     "dashboard_refresh",
     "etl_scores_localized",
+    "etl_scores_suffixed",
 ]
 
 
