@@ -18,6 +18,7 @@ PUBLISHING = [
     "dashboard_refresh",
     "etl_scores_localized",
     "etl_scores_suffixed",
+    "extract_api_scores",
 ]
 
 
