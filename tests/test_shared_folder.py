@@ -19,6 +19,7 @@ PUBLISHING = [
     "etl_scores_localized",
     "etl_scores_suffixed",
     "extract_api_scores",
+    "extract_html_scores",
 ]
 
 
