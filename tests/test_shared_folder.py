@@ -20,6 +20,7 @@ PUBLISHING = [
     "etl_scores_suffixed",
     "extract_api_scores",
     "extract_html_scores",
+    "feed_crawl_reconciliation",
 ]
 
 
