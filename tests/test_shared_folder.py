@@ -21,6 +21,7 @@ PUBLISHING = [
     "extract_api_scores",
     "extract_html_scores",
     "feed_crawl_reconciliation",
+    "merge_recrawl_into_scores",
 ]
 
 
