@@ -22,6 +22,7 @@ PUBLISHING = [
     "extract_html_scores",
     "feed_crawl_reconciliation",
     "merge_recrawl_into_scores",
+    "gated_refresh",
 ]
 
 
