@@ -23,6 +23,7 @@ PUBLISHING = [
     "feed_crawl_reconciliation",
     "merge_recrawl_into_scores",
     "gated_refresh",
+    "guarded_refresh",
 ]
 
 
