@@ -24,6 +24,7 @@ PUBLISHING = [
     "merge_recrawl_into_scores",
     "gated_refresh",
     "guarded_refresh",
+    "lost_candidates",
 ]
 
 
