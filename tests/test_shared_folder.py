@@ -25,6 +25,7 @@ PUBLISHING = [
     "gated_refresh",
     "guarded_refresh",
     "lost_candidates",
+    "parsed_lookups",
 ]
 
 
