@@ -26,6 +26,7 @@ PUBLISHING = [
     "guarded_refresh",
     "lost_candidates",
     "parsed_lookups",
+    "rebuild_from_lookups",
 ]
 
 
