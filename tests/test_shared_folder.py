@@ -27,6 +27,7 @@ PUBLISHING = [
     "lost_candidates",
     "parsed_lookups",
     "rebuild_from_lookups",
+    "recheck_changes",
 ]
 
 
