@@ -30,6 +30,7 @@ PUBLISHING = [
     "recheck_changes",
     "refresh_scores_from_api",
     "stream_board_progress",
+    "score_history",
 ]
 
 
