@@ -32,6 +32,7 @@ PUBLISHING = [
     "stream_board_progress",
     "score_history",
     "refresh_scores_from_html",
+    "stream_clean_scores",
 ]
 
 
