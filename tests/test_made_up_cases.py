@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,29 @@ def test_partitions_are_replaced_also_by_nothing(spark, tmp_path):
     assert read_current(spark, root, "a").columns == ["id", "part"] and not ids(read_current(spark, root, "a"))
 
 
+def test_jobs_may_publish_at_the_same_time(spark, tmp_path):
+    root = str(tmp_path / "t")
+    publish({"a": spark.range(1).withColumn("part", F.lit(0))}, root, by="part")
+
+    def add(part):
+        publish({"a": spark.range(part, part + 1).withColumn("part", F.lit(part))}, root, by="part", parts=[part])
+
+    with ThreadPoolExecutor(8) as jobs:
+        list(jobs.map(add, range(1, 9)))
+    assert ids(read_current(spark, root, "a")) == list(range(9))
+
+
+def test_of_two_whole_tables_published_at_the_same_time_one_stays(spark, tmp_path):
+    root = str(tmp_path / "t")
+
+    def replace(first):
+        publish({"a": spark.range(first, first + 2).withColumn("part", F.col("id"))}, root, by="part")
+
+    with ThreadPoolExecutor(4) as jobs:
+        list(jobs.map(replace, (0, 10, 20, 30)))
+    assert ids(read_current(spark, root, "a")) in [[n, n + 1] for n in (0, 10, 20, 30)]
+
+
 def test_every_reason_for_a_failed_record(spark):
     records = {
         '{"id": 1000001, "Toán": 8.5, "Văn": " "}': None,
