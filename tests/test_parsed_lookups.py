@@ -48,6 +48,17 @@ def test_only_new_lookups_are_parsed(spark, tmp_path, sf0001):
     assert set(third.inputFiles()) == set(second.inputFiles())
 
 
+def test_lookups_that_two_jobs_added_count_once(spark, tmp_path, sf0001):
+    log, root = crawl.html_log(read_html_fetches(spark, sf0001)), str(tmp_path / "lookups")
+    parsed = extract.parse_lookups(log)
+    late = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
+    for batch in ("one", "other"):  # as jobs leave it that both began before either had added its lookups
+        publish({"html": parsed.where(~late).withColumn("batch", F.lit(batch))}, root, by="batch", parts=[batch])
+    for _ in range(2):  # with new lookups, then without
+        table = jobs.take_in_lookups(log, root, "html")
+        assert multiset(table.drop("batch", "fields").collect()) == multiset(parsed.drop("fields").collect())
+
+
 def test_jobs_read_the_table_instead_of_the_pages(spark, sf0001):
     queries.parsed_lookups(spark, sf0001)
     for job in (queries.score_history, queries.recheck_changes, queries.lost_candidates):
