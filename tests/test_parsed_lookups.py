@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,18 @@ def test_lookups_that_two_jobs_added_count_once(spark, tmp_path, sf0001):
         assert multiset(table.drop("batch", "fields").collect()) == multiset(parsed.drop("fields").collect())
 
 
+def test_both_logs_are_taken_in_at_the_same_time(spark, tmp_path, sf0001):
+    logs = {"html": crawl.html_log(read_html_fetches(spark, sf0001)), "api": crawl.api_log(read_api_fetches(spark, sf0001))}
+    for n in range(3):  # jobs meet only by chance
+
+        def found(name):
+            return jobs.take_in_lookups(logs[name], str(tmp_path / f"lookups{n}"), name).count()
+
+        with ThreadPoolExecutor(2) as both:
+            counts = list(both.map(found, logs))
+        assert counts == [log.where(crawl.is_found()).select(extract.LOOKUP).distinct().count() for log in logs.values()]
+
+
 def test_jobs_read_the_table_instead_of_the_pages(spark, sf0001):
     queries.parsed_lookups(spark, sf0001)
     for job in (queries.score_history, queries.recheck_changes, queries.lost_candidates):
