@@ -5,8 +5,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from scorelake import schema as S
-from scorelake.plans import jobs
+from scorelake.plans import jobs, queries
 from scorelake.sources.versions import current_files
+from tests.compare import multiset
 
 
 def _scores(spark, ids):
@@ -30,3 +31,9 @@ def test_2022_refreshes_run_at_the_same_time(spark, tmp_path):
 
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(refresh, [10, 20, 30, 40])) == [10, 20, 30, 40]
+
+
+def test_extracted_2022_scores_can_be_read_after_the_next_run(spark, sf0001):
+    first = queries.extract_html_scores(spark, sf0001)
+    second = queries.extract_html_scores(spark, sf0001)
+    assert multiset(first.collect()) == multiset(second.collect()) and not first.isEmpty()
