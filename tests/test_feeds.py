@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.sql import functions as F
+
 from scorelake import schema as S
 from scorelake.plans import jobs, queries
 from scorelake.sources.versions import current_files
@@ -37,3 +39,12 @@ def test_extracted_2022_scores_can_be_read_after_the_next_run(spark, sf0001):
     first = queries.extract_html_scores(spark, sf0001)
     second = queries.extract_html_scores(spark, sf0001)
     assert multiset(first.collect()) == multiset(second.collect()) and not first.isEmpty()
+
+
+def test_2023_refreshes_run_at_the_same_time(spark, tmp_path):
+    def refresh(n):
+        rows = spark.range(1000001, 1000001 + n).select(F.create_map(F.lit("id"), F.col("id").cast("string")).alias("fields"))
+        return jobs.refresh_scores_from_api(spark, rows, f"{tmp_path}/feed", f"{tmp_path}/table").count()
+
+    with ThreadPoolExecutor(4) as pool:
+        assert list(pool.map(refresh, [10, 20, 30, 40])) == [10, 20, 30, 40]
