@@ -48,3 +48,9 @@ def test_2023_refreshes_run_at_the_same_time(spark, tmp_path):
 
     with ThreadPoolExecutor(4) as pool:
         assert list(pool.map(refresh, [10, 20, 30, 40])) == [10, 20, 30, 40]
+
+
+def test_extracted_2023_fields_can_be_read_after_the_next_run(spark, sf0001):
+    first = queries.extract_api_scores(spark, sf0001)
+    second = queries.extract_api_scores(spark, sf0001)
+    assert first.count() == second.count() > 0
