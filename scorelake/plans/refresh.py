@@ -18,7 +18,7 @@ from scorelake.operators.crawl import annotate_runs, lookup_outcomes
 from scorelake.operators.extract import latest_found, localized_feed, suffixed_feed
 from scorelake.sources.readers import read_any
 from scorelake.sources.sinks import export_json_arrays
-from scorelake.sources.versions import publish, read_current
+from scorelake.sources.versions import publish, publish_files, read_current
 
 
 def gated_refresh(spark: SparkSession, inputs: dict[str, str], target: str) -> DataFrame:
@@ -148,7 +148,7 @@ def merge_recrawl(spark: SparkSession, target: str, published: DataFrame, crawl:
 def rebuild(spark: SparkSession, answers: DataFrame, boards: DataFrame, board_list: str, folder: str, target: str) -> DataFrame:
     """The whole run from stored lookups to published tables.
 
-    Writes the raw feeds of both years as JSON arrays into ``folder`` and publishes the tables of
+    Writes the raw feeds of both years as JSON arrays under ``folder``, current together, and publishes the tables of
     :func:`gated_refresh` under ``target`` from these files and the board list at ``board_list``. Returns, per year and
     board, the candidates looked up, found, kept by the stopping rule and having a score, and whether
     the tables were published. ``answers`` are the lookups of both logs with their parsed scores.
@@ -159,10 +159,14 @@ def rebuild(spark: SparkSession, answers: DataFrame, boards: DataFrame, board_li
         "source", "board_id", "candidate_no", hit.alias("found"), (hit & F.col("kept")).alias("kept"), "_latest.*"))
     kept = rows.where("kept and scores is not null")
     ids = kept.where("source = 'html'").select(F.col("candidate_no").try_cast("bigint").alias("id"), "scores.*")
-    inputs = {"scores_2022": f"{folder}/2022.json", "scores_2023": f"{folder}/2023.json", "boards": board_list}
     labelled = localized_feed(ids)
-    export_json_arrays(labelled.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in labelled.columns]))), inputs["scores_2022"])
-    export_json_arrays(suffixed_feed(rows.where("kept and source = 'api' and fields is not null")), inputs["scores_2023"])
+
+    def write(path: str) -> None:
+        export_json_arrays(labelled.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in labelled.columns]))), f"{path}/2022.json")
+        export_json_arrays(suffixed_feed(rows.where("kept and source = 'api' and fields is not null")), f"{path}/2023.json")
+
+    feeds = publish_files(spark, folder, "feeds", write)
+    inputs = {"scores_2022": f"{feeds}/2022.json", "scores_2023": f"{feeds}/2023.json", "boards": board_list}
     published = gated_refresh(spark, inputs, target).first()["published"]
     scored = F.col("kept") & F.coalesce(*[F.col(f"scores.{s}") for s in S.SUBJECTS]).isNotNull()
     counts = rows.groupBy(F.when(F.col("source") == "html", 2022).otherwise(2023).alias("year"), "board_id").agg(

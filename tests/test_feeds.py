@@ -54,3 +54,15 @@ def test_extracted_2023_fields_can_be_read_after_the_next_run(spark, sf0001):
     first = queries.extract_api_scores(spark, sf0001)
     second = queries.extract_api_scores(spark, sf0001)
     assert first.count() == second.count() > 0
+
+
+def test_a_rebuild_leaves_the_feeds_that_another_one_reads(spark, sf0001):
+    folder = queries.dataset_path(spark, sf0001, "rebuild") + "/feeds"
+    feeds = []
+    for _ in range(2):
+        queries.rebuild_from_lookups(spark, sf0001)
+        feeds.append(current_files(spark, folder, "feeds"))
+    assert feeds[0] != feeds[1]
+    for year in (2022, 2023):
+        first, second = (spark.read.text(f"{feed}/{year}.json").count() for feed in feeds)
+        assert first == second > 1
