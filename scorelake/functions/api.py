@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,21 +30,24 @@ def _envelope(path: str) -> str:
     return schema
 
 
-def _sole_object(body: Column, schema: str) -> Column:
-    """``body`` parsed as exactly one JSON object, of whose repeated keys the last counts; NULL for
-    anything else. Parsed as the sole item of an array, so text after the object is seen too."""
+def _sole_object(body: Column, schema: str, path: str, read: Callable[[Column], Column] = lambda found: found) -> Column:
+    """What ``read`` makes of the value at ``path`` of ``body``, parsed as exactly one JSON object, of whose repeated
+    keys the last counts; NULL for anything else. Parsed as the sole item of an array, so text after the
+    object is seen too.
+
+    ``read`` works on the parsed value, so a body isn't parsed again for each field that is read from it.
+    """
     items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{schema}>", {"allowSingleQuotes": "false"})
-    return F.when(F.size(items) == 1, items[0])
+    found = F.transform(items, lambda item: read(functools.reduce(Column.getField, path.split("."), item)))
+    # Not a condition around the item: Spark computes an expression once only where all its uses are always needed.
+    return F.get(found, F.when(F.size(found) == 1, 0))
 
 
 def score_object(body: Column | str, path: str = "data.scores") -> Column:
     """The object at ``path`` as ``map<string,string>``; NULL when the body is not valid JSON or
     holds no object there."""
     b = F.col(body) if isinstance(body, str) else body
-    m = _sole_object(F.regexp_replace(b, _NUMBER_VALUE, '$1"$2"'), _envelope(path))
-    for part in path.split("."):
-        m = m.getField(part)
-    return m
+    return _sole_object(F.regexp_replace(b, _NUMBER_VALUE, '$1"$2"'), _envelope(path), path)
 
 
 def json_envelope(df, body: str = "body", path: str = "data.scores", name: str = "fields"):
@@ -82,11 +88,11 @@ def score_values(body: Column | str, path: str = "data.scores") -> Column:
     schema = f"struct<{fields}>"
     for part in reversed(path.split(".")):
         schema = f"struct<`{part}`: {schema}>"
-    obj = _sole_object(b, schema)
-    for part in path.split("."):
-        obj = obj.getField(part)
-    values = F.struct(
-        whole_number_or_null(obj.getField("id")).alias("id"),
-        *[decimal_or_null(obj.getField(k)).alias(s) for k, s in zip(S.SUFFIXED_KEYS, S.SUBJECTS)],
-    )
-    return F.when(obj.isNotNull(), values)
+
+    def values(obj: Column) -> Column:
+        return F.when(obj.isNotNull(), F.struct(
+            whole_number_or_null(obj.getField("id")).alias("id"),
+            *[decimal_or_null(obj.getField(k)).alias(s) for k, s in zip(S.SUFFIXED_KEYS, S.SUBJECTS)],
+        ))
+
+    return _sole_object(b, schema, path, values)

@@ -110,6 +110,26 @@ def test_api_values_keep_their_text(spark):
     assert found[1]["a"] == "2.50" and found[2] is None and found[3] is None
 
 
+def test_an_answer_is_parsed_once_for_all_its_scores(spark):
+    answers = {  # made up for this test
+        '{"data": {"scores": {"id": "01000001", "mathematics_score": 7.50, "physics_score": " 8 ", "biology_score": "x"}}}': (1000001, 7.5, 8.0),
+        '{"data": {"scores": {"mathematics_score": 1, "mathematics_score": 2}}}': (None, 2.0, None),
+        '{"data": {"scores": {}}}': (None, None, None),
+        '{"data": {"scores": {"id": 1}}}, {"data": {"scores": {"id": 2}}}': None,
+        '{"data": {"scores": {"id": 1}}} x': None,
+        '{"data": {"scores": null}}': None,
+        '{"data": null}': None,
+        "[]": None,
+        "": None,
+        None: None,
+    }
+    rows = spark.createDataFrame([(a,) for a in answers], "body string").select("body", api.score_values("body").alias("v"))
+    found = {r["body"]: r["v"] and (r["v"]["id"], r["v"]["mathematics"], r["v"]["physics"]) for r in rows.collect()}
+    assert found == answers
+    # Equal expressions that are always needed are computed once; this one has two uses, its size and its item.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 2
+
+
 def test_a_table_inside_a_script_is_not_the_score_table(spark):
     table = "<table><tbody><tr><td>Toán</td><td>{}</td></tr></tbody></table>"
     page = f"<script>var t = '{table.format('x')}';</script><!-- {table.format(1)} -->{table.format('8.2')}"
