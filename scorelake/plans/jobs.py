refresh_scores_from_api: shuffle parsed lookups once instead of twice

Symptom: refresh_scores_from_api took 39.6 CPU seconds and shuffled 41.0 MB over 94,000 API answers, 3.8 seconds and 4.0 MB over a tenth of the rows.
Evidence: newly parsed lookups were sorted and shuffled with their score maps to leave out repeats before they were written (12 MB). The table is read back with the same step, which it needs as jobs that run at the same time may add the same lookups.
Fix: repeats are left out only where the table is read; parsed lookups are written as they come from the scan. The table keeps the log's repeated fetches on disk (0.4 % of the rows here).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 838 -> 460 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 58 -> 16 s, peak JVM execution memory of a task 174 -> 174 MB; at 6 GB of input CPU 3061 -> 1191 s, shuffle 2.51 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.59 GB, longest task 164 -> 39 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 844 -> 471 s, shuffle 0.42 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 174 -> 174 MB.

@@ -73,7 +73,8 @@ def take_in_lookups(log: DataFrame, target: str, name: str) -> DataFrame:
 
     Only bodies of new lookups are read and parsed; without any, nothing is written. Known lookups are
     told by their URL and time. Jobs that run at the same time may each add the same lookups, so the table is
-    returned with every lookup once.
+    returned with every lookup once. That leaves out the log's own repeats too, so they are written as they come,
+    without a shuffle of their own.
     """
     spark, found = log.sparkSession, log.where(is_found())
     known = read_current(spark, target, name)
@@ -87,7 +88,7 @@ def take_in_lookups(log: DataFrame, target: str, name: str) -> DataFrame:
         span = F.col("fetched_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
         found = found.where(span).join(new, LOOKUP, "left_semi")
     batch = uuid.uuid4().hex
-    publish({name: parse_lookups(found).withColumn("batch", F.lit(batch))}, target, by="batch", parts=[batch])
+    publish({name: parse_lookups(found, repeats=True).withColumn("batch", F.lit(batch))}, target, by="batch", parts=[batch])
     return read_current(spark, target, name).dropDuplicates(LOOKUP)
 
 

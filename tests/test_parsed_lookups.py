@@ -60,6 +60,20 @@ def test_lookups_that_two_jobs_added_count_once(spark, tmp_path, sf0001):
         assert multiset(table.drop("batch", "fields").collect()) == multiset(parsed.drop("fields").collect())
 
 
+def test_repeats_are_written_without_a_shuffle_and_returned_once(spark, tmp_path, sf0001, monkeypatch):
+    log = crawl.html_log(read_html_fetches(spark, sf0001))
+    written = []
+
+    def publish_seen(tables, *args, **kwargs):
+        written.extend(table._jdf.queryExecution().executedPlan().toString() for table in tables.values())
+        publish(tables, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish", publish_seen)
+    table = jobs.take_in_lookups(log.unionAll(log), str(tmp_path / "lookups"), "html")
+    assert multiset(table.drop("batch", "fields").collect()) == multiset(extract.parse_lookups(log).drop("fields").collect())
+    assert len(written) == 1 and "Exchange" not in written[0]
+
+
 def test_both_logs_are_taken_in_at_the_same_time(spark, tmp_path, sf0001):
     logs = {"html": crawl.html_log(read_html_fetches(spark, sf0001)), "api": crawl.api_log(read_api_fetches(spark, sf0001))}
     for n in range(3):  # jobs meet only by chance
